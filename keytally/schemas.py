@@ -56,3 +56,18 @@ BY_NAME = {
     "topic_dump": TOPIC_DUMP,
     "offset_commits": OFFSET_COMMITS,
 }
+
+# Compacted current state of the changelogs: one row per key, with the winning seq.
+WINDOW_STATE = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
+COUNT_STATE = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])

@@ -2,15 +2,15 @@
 
 Layout under a table root::
 
-    _commits/<version>.json   manifest: the data folder of every date partition
-    data/<write id>/dt=<date>/part-*.parquet
+    _commits/<version>.json   manifest: the data folder of every partition
+    data/<write id>/part=<value>/part-*.parquet
 
 A writer puts new partition folders under a fresh ``data/<write id>`` and then
 publishes the next manifest with an atomic create-by-rename. Readers take the
 highest committed manifest and read exactly the folders it lists, so they see
 the old or the new table, never a mix, and a failed writer leaves no trace
-visible to them. An upsert rewrites only the date partitions it touches; the
-manifest keeps pointing at the untouched ones.
+visible to them. An upsert rewrites only the partitions it touches (a date,
+or a key-hash bucket); the manifest keeps pointing at the untouched ones.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, dict[str, str]
 
 def read_versioned(spark: SparkSession, root: str, schema: T.StructType,
                    partitions: list[str] | None = None) -> DataFrame:
-    """The current content of a versioned table; ``partitions`` limits it to some dates."""
+    """The current content of a versioned table; ``partitions`` limits it to some partitions."""
     _, parts = current_version(spark, root)
     folders = [f"{root}/{p}" for d, p in sorted(parts.items()) if partitions is None or d in partitions]
     if not folders:
@@ -51,14 +51,14 @@ def read_versioned(spark: SparkSession, root: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _write_partitions(df: DataFrame, root: str, date_col: Column) -> tuple[str, list[str]]:
+def _write_partitions(df: DataFrame, root: str, part_col: Column) -> tuple[str, list[str]]:
     write_id = uuid.uuid4().hex
     folder = f"data/{write_id}"
     spark = df.sparkSession
-    (df.withColumn("dt", date_col)
-       .write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/{folder}"))
-    dates = [n[len("dt="):] for n in fs.list_names(spark, f"{root}/{folder}") if n.startswith("dt=")]
-    return folder, dates
+    (df.withColumn("part", part_col.cast("string"))
+       .write.mode("errorifexists").partitionBy("part").parquet(f"{root}/{folder}"))
+    parts = [n[len("part="):] for n in fs.list_names(spark, f"{root}/{folder}") if n.startswith("part=")]
+    return folder, parts
 
 
 def _commit(spark: SparkSession, root: str, version: int, parts: dict[str, str]) -> None:
@@ -67,26 +67,27 @@ def _commit(spark: SparkSession, root: str, version: int, parts: dict[str, str])
         raise RuntimeError(f"concurrent commit to {root} at version {version}")
 
 
-def replace_table(df: DataFrame, root: str, date_col: Column) -> int:
-    """Atomically replace the whole table with ``df``, partitioned by ``date_col``."""
+def replace_table(df: DataFrame, root: str, part_col: Column) -> int:
+    """Atomically replace the whole table with ``df``, partitioned by ``part_col``."""
     spark = df.sparkSession
     version, _ = current_version(spark, root)
-    folder, dates = _write_partitions(df, root, date_col)
-    _commit(spark, root, version + 1, {d: f"{folder}/dt={d}" for d in dates})
+    folder, written = _write_partitions(df, root, part_col)
+    _commit(spark, root, version + 1, {p: f"{folder}/part={p}" for p in written})
     return version + 1
 
 
-def replace_partitions(df: DataFrame, root: str, date_col: Column, touched: list[str]) -> int:
-    """Atomically replace the ``touched`` date partitions with the rows of ``df``.
+def replace_partitions(df: DataFrame, root: str, part_col: Column, touched: list[str]) -> int:
+    """Atomically replace the ``touched`` partitions with the rows of ``df``.
 
     ``df`` must hold the complete new content of every touched partition;
     partitions not touched keep their current folders.
     """
     spark = df.sparkSession
     version, parts = current_version(spark, root)
-    folder, dates = _write_partitions(df, root, date_col)
-    new_parts = {d: p for d, p in parts.items() if d not in set(touched)}
-    new_parts.update({d: f"{folder}/dt={d}" for d in dates})
+    folder, written = _write_partitions(df, root, part_col)
+    gone = set(touched)
+    new_parts = {p: f for p, f in parts.items() if p not in gone}
+    new_parts.update({p: f"{folder}/part={p}" for p in written})
     _commit(spark, root, version + 1, new_parts)
     return version + 1
 
@@ -94,3 +95,8 @@ def replace_partitions(df: DataFrame, root: str, date_col: Column, touched: list
 def date_text(c: Column) -> Column:
     """Partition value text (``yyyy-MM-dd``) of a date column."""
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def hash_bucket(c: Column, buckets: int) -> Column:
+    """Partition value of a key-hash bucket, for tables keyed without a time column."""
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("string")

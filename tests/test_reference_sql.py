@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keytally.plans import ingest, leaderboards
+from keytally.plans import dumps, ingest, leaderboards, reconcile, state_tables, topic_health
 from tests.conftest import assert_same_rows, duck_for
 
 # (job, reference SQL, whether row order is part of the result)
@@ -42,6 +42,29 @@ CASES = {
     "partials_lookback_leaderboard": (leaderboards.partials_lookback_leaderboard,
                                       leaderboards.PARTIALS_LOOKBACK_LEADERBOARD_SQL, True),
     "lookback_distinct_keys": (leaderboards.lookback_distinct_keys, leaderboards.LOOKBACK_DISTINCT_KEYS_SQL, False),
+    "offsets_for_time": (topic_health.offsets_for_time, topic_health.OFFSETS_FOR_TIME_SQL, False),
+    "replay_from_time": (topic_health.replay_from_time, topic_health.REPLAY_FROM_TIME_SQL, False),
+    "late_record_split": (topic_health.late_record_split, topic_health.LATE_RECORD_SPLIT_SQL, False),
+    "partition_summary": (topic_health.partition_summary, topic_health.PARTITION_SUMMARY_SQL, False),
+    "offset_gap_report": (topic_health.offset_gap_report, topic_health.OFFSET_GAP_REPORT_SQL, False),
+    "idle_gap_report": (topic_health.idle_gap_report, topic_health.IDLE_GAP_REPORT_SQL, False),
+    "watermark_delay_loss": (topic_health.watermark_delay_loss, topic_health.WATERMARK_DELAY_LOSS_SQL, False),
+    "late_records_by_key": (topic_health.late_records_by_key, topic_health.LATE_RECORDS_BY_KEY_SQL, False),
+    "offset_reset_report": (topic_health.offset_reset_report, topic_health.OFFSET_RESET_REPORT_SQL, False),
+    "resume_from_commits": (topic_health.resume_from_commits, topic_health.RESUME_FROM_COMMITS_SQL, False),
+    "consumer_lag": (topic_health.consumer_lag, topic_health.CONSUMER_LAG_SQL, False),
+    "dump_partition_summary": (dumps.dump_partition_summary, dumps.DUMP_PARTITION_SUMMARY_SQL, False),
+    "corrupt_record_report": (dumps.corrupt_record_report, dumps.CORRUPT_RECORD_REPORT_SQL, False),
+    "encode_partials_wire": (dumps.encode_partials_wire, dumps.ENCODE_PARTIALS_WIRE_SQL, False),
+    "encode_window_changelog_wire": (dumps.encode_window_changelog_wire, dumps.ENCODE_WINDOW_CHANGELOG_WIRE_SQL,
+                                     False),
+    "partials_reconcile": (reconcile.partials_reconcile, reconcile.PARTIALS_RECONCILE_SQL, False),
+    "window_log_reconcile": (reconcile.window_log_reconcile, reconcile.WINDOW_LOG_RECONCILE_SQL, False),
+    "count_log_reconcile": (reconcile.count_log_reconcile, reconcile.COUNT_LOG_RECONCILE_SQL, False),
+    "window_log_compaction_write": (state_tables.window_log_compaction_write,
+                                    state_tables.WINDOW_LOG_COMPACTION_WRITE_SQL, False),
+    "window_state_upsert": (state_tables.window_state_upsert, state_tables.WINDOW_STATE_UPSERT_SQL, False),
+    "count_state_upsert": (state_tables.count_state_upsert, state_tables.COUNT_STATE_UPSERT_SQL, False),
 }
 
 
