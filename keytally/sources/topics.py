@@ -51,3 +51,17 @@ def append_topic(df: DataFrame, location: str, time_col: str = "ts") -> None:
     """
     (df.withColumn("dt", utc_date(time_col))
        .write.mode("append").partitionBy("dt").parquet(location))
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True,
+               starting: str = "earliest") -> DataFrame:
+    """A Kafka topic as ingest records (partition, offset, ts, key, value); needs the Kafka connector.
+
+    Offsets start at the beginning unless ``starting`` says otherwise.
+    """
+    use_utc(spark)
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+                .option("startingOffsets", starting).load())
+    return df.selectExpr("partition", "offset", "timestamp AS ts", "CAST(key AS STRING) AS key",
+                         "CAST(value AS STRING) AS value")
