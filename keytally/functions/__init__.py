@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all built-in Spark functions."""
 
-from keytally.functions.keys import DELIMITER, last_field, malformed_reason, normal_form
+from keytally.functions.keys import DELIMITER, last_field, malformed_reason, names_client, normal_form
 from keytally.functions.timefmt import (
     epoch_ms,
     floor_time,
@@ -18,7 +18,7 @@ from keytally.functions.wire import (
 )
 
 __all__ = [
-    "DELIMITER", "last_field", "malformed_reason", "normal_form",
+    "DELIMITER", "last_field", "malformed_reason", "names_client", "normal_form",
     "epoch_ms", "floor_time", "format_utc", "parse_duration", "shift_micros", "utc_date",
     "bytes_to_long", "long_to_bytes", "utf8_text", "utf8_valid", "window_key_bytes",
 ]

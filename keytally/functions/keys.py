@@ -36,6 +36,12 @@ def last_field(value: str | Column = "value", delimiter: str = DELIMITER) -> Col
     )
 
 
+def names_client(value: str | Column = "value", delimiter: str = DELIMITER) -> Column:
+    """Predicate: the line names a client (``last_field`` is not null). Cheap: no split."""
+    v = _col(value)
+    return v.isNotNull() & ((v == F.lit("")) | (_strip_trailing(v, delimiter) != F.lit("")))
+
+
 def malformed_reason(value: str | Column = "value", delimiter: str = DELIMITER) -> Column:
     """Why a line names no client: 'null_value', 'only_delimiters', or null if it names one."""
     v = _col(value)

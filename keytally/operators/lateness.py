@@ -12,6 +12,10 @@ hold a large share of all rows. Instead offsets are cut into chunks of
    the chunks of each partition, gives what came before each chunk;
 4. a join on (partition, chunk) combines the two.
 
+The chunk summary is aggregated straight from the records, so it combines
+map-side and only a few rows per chunk cross the network; copies change
+none of its maxima.
+
 The result is the same for any chunk size.
 """
 
@@ -48,9 +52,11 @@ def partition_history(records: DataFrame, *cols: str, chunk: int = DEFAULT_CHUNK
     inner = (base.withColumn("_lag_off", F.lag("offset").over(w_in))
                  .withColumn("_lag_ts", F.lag("ts").over(w_in))
                  .withColumn("_run_max", F.max("ts").over(w_in.rowsBetween(Window.unboundedPreceding, -1))))
-    chunks = base.groupBy("partition", "_chunk").agg(
+    chunks = (records.select("partition", "offset", "ts")
+                     .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)).cast("long"))
+                     .groupBy("partition", "_chunk").agg(
         F.max("offset").alias("_last_off"), F.max_by("ts", "offset").alias("_last_ts"),
-        F.max("ts").alias("_cmax"))
+        F.max("ts").alias("_cmax")))
     w_c = Window.partitionBy("partition").orderBy("_chunk")
     carry = chunks.select(
         "partition", "_chunk",

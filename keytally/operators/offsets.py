@@ -25,12 +25,14 @@ def replay_from_time(raw: DataFrame, start) -> DataFrame:
     """Distinct records from each partition's first offset at or after ``start`` on.
 
     Older records that arrived after that offset are kept, unlike a time filter.
+    Records are filtered before copies are collapsed, so only the replayed
+    range is shuffled.
     """
     first = offsets_for_time(raw, start).where(F.col("first_offset").isNotNull())
-    records = raw.distinct()
-    return (records.join(first, "partition", "inner")
-                   .where(F.col("offset") >= F.col("first_offset"))
-                   .select("partition", "offset", "ts", "key", "value"))
+    return (raw.join(first, "partition", "inner")
+               .where(F.col("offset") >= F.col("first_offset"))
+               .select("partition", "offset", "ts", "key", "value")
+               .distinct())
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -57,10 +59,10 @@ def resume_from_commits(raw: DataFrame, commits: DataFrame, group: str = "bucket
     A partition the group never committed is read from its start.
     """
     cur = current_commits(commits.where(F.col("group_id") == F.lit(group))).drop("group_id")
-    records = raw.distinct()
-    return (records.join(cur, "partition", "left")
-                   .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-                   .select("partition", "offset", "ts", "key", "value"))
+    return (raw.join(cur, "partition", "left")
+               .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
+               .select("partition", "offset", "ts", "key", "value")
+               .distinct())
 
 
 def consumer_lag(raw: DataFrame, commits: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.keys import DELIMITER, last_field, malformed_reason
+from keytally.functions.keys import DELIMITER, last_field, malformed_reason, names_client
 from keytally.functions.timefmt import epoch_ms, format_utc
 
 RECORD_ID = ["partition", "offset"]
@@ -32,16 +32,15 @@ def key_by_last_field(raw: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
 
     A projection: copies stay, and lines that name no client are dropped.
     """
-    return (raw.withColumn("key", last_field("value", delimiter))
-               .where(F.col("key").isNotNull())
-               .select("partition", "offset", "ts", "key", "value"))
+    return (raw.where(names_client("value", delimiter))
+               .select("partition", "offset", "ts", last_field("value", delimiter).alias("key"), "value"))
 
 
 def keyed_records(raw: DataFrame, *cols: str, delimiter: str = DELIMITER) -> DataFrame:
     """Distinct keyed records: (partition, offset, key, *cols), one row per record with a key."""
-    keyed = (raw.select(*RECORD_ID, *[c for c in cols if c not in ("key", "value")],
-                        last_field("value", delimiter).alias("key"))
-                .where(F.col("key").isNotNull()))
+    keyed = (raw.where(names_client("value", delimiter))
+                .select(*RECORD_ID, *[c for c in cols if c not in ("key", "value")],
+                        last_field("value", delimiter).alias("key")))
     return keyed.distinct()
 
 

@@ -68,23 +68,20 @@ def window_count(keyed: DataFrame, size: str = "1 minute") -> DataFrame:
 def multi_level_rollup(keyed: DataFrame, levels: list[tuple[str, str]] = LEVELS) -> DataFrame:
     """Counts per key at several nested grains from one pass over the records.
 
-    Records are counted once at the finest grain; coarser grains re-aggregate
-    those counts, so the large shuffle happens once.
+    Records are counted once at the finest grain; each of those counts is
+    then sent to its window at every level and summed in one grouped
+    aggregate, so the records are shuffled once.
     """
     sizes = [(name, parse_duration(size)) for name, size in levels]
     finest = min(s for _, s in sizes)
     if any(s % finest for _, s in sizes):
         raise ValueError("every level must be a multiple of the finest one")
-    base = keyed.groupBy(floor_time("ts", finest).alias("window_start"), "key").agg(
-        F.count(F.lit(1)).alias("count"))
-    out = None
-    for name, size_us in sizes:
-        level = (base if size_us == finest else
-                 base.groupBy(floor_time("window_start", size_us).alias("window_start"), "key")
-                     .agg(F.sum("count").alias("count")))
-        level = level.select(F.lit(name).alias("level"), "window_start", "key", "count")
-        out = level if out is None else out.unionByName(level)
-    return out
+    base = keyed.groupBy(floor_time("ts", finest).alias("_w"), "key").agg(F.count(F.lit(1)).alias("_n"))
+    per_level = F.array(*[F.struct(F.lit(name).alias("level"), floor_time("_w", size_us).alias("window_start"))
+                          for name, size_us in sizes])
+    exploded = base.select("key", "_n", F.explode(per_level).alias("_l"))
+    return (exploded.groupBy(F.col("_l.level").alias("level"), F.col("_l.window_start").alias("window_start"), "key")
+                    .agg(F.sum("_n").alias("count")))
 
 
 def distinct_keys_per_window(keyed: DataFrame, size: str = "1 minute") -> DataFrame:

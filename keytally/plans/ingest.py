@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.keys import DELIMITER, last_field
+from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import records as rec
 from keytally.operators import rollup
 from keytally.operators.lateness import DEFAULT_CHUNK, late_record_split as _late_split
@@ -85,7 +85,7 @@ def key_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 def new_keys_per_day(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
     """Per UTC day: clients seen for the first time and clients active."""
     raw = table(spark, root, "raw_records")
-    rows = raw.select(last_field("value", delimiter).alias("key"), "ts").where(F.col("key").isNotNull())
+    rows = raw.where(names_client("value", delimiter)).select(last_field("value", delimiter).alias("key"), "ts")
     return rollup.new_keys_per_day(rows)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.keys import DELIMITER, last_field
+from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.functions.timefmt import floor_time
 from keytally.operators import changelog as cl
 from keytally.operators import leaderboard as lb
@@ -102,9 +102,9 @@ def raw_lookback_leaderboard(spark: SparkSession, root: str, as_of=None, n: int
     """Busiest clients over the lookback range, counted straight from the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(_as_of(raw, "ts", as_of), n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng))
+    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
-               .where(F.col("key").isNotNull()).distinct())
+               .distinct())
     return lb.order_by_total(recs.groupBy("key").agg(F.count(F.lit(1)).alias("total")), limit)
 
 
@@ -123,9 +123,9 @@ def lookback_distinct_keys(spark: SparkSession, root: str, as_of=None, n: int =
     """Exact distinct clients and keyed records in the lookback range of the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(_as_of(raw, "ts", as_of), n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng))
+    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
-               .where(F.col("key").isNotNull()).distinct())
+               .distinct())
     per_key = recs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.count(F.lit(1)).alias("keys"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("records"))

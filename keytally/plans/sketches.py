@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.keys import DELIMITER, last_field
+from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import leaderboard as lb
 from keytally.operators import rollup, sketches
 from keytally.operators.records import keyed_records
@@ -17,7 +17,7 @@ def approx_distinct_keys_per_window(spark: SparkSession, root: str, size: str =
                                     k: int = sketches.BOTTOM_K, delimiter: str = DELIMITER) -> DataFrame:
     """Approximate distinct clients per window, exact for windows with fewer than k clients."""
     raw = table(spark, root, "raw_records")
-    rows = raw.select("ts", last_field("value", delimiter).alias("key")).where(F.col("key").isNotNull())
+    rows = raw.where(names_client("value", delimiter)).select("ts", last_field("value", delimiter).alias("key"))
     return sketches.approx_distinct_per_window(rows, size, k)
 
 
@@ -33,9 +33,9 @@ def approx_lookback_top_k(spark: SparkSession, root: str, as_of=None, n: int = 6
     """Approximate k busiest clients of the lookback range, from the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(latest(raw, "ts") if as_of is None else as_of, n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng))
+    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
-               .where(F.col("key").isNotNull()).distinct())
+               .distinct())
     return sketches.approx_top_k(recs, k, eps)
 
 
