@@ -37,6 +37,9 @@ from pyspark.sql import functions as F
 
 from keytally.functions.timefmt import parse_duration
 from keytally.operators.leaderboard import Lookback, order_by_total
+from keytally.session import ship_by_value
+
+ship_by_value(__name__)
 
 STAMP_OFFSET_US = 100_000
 DEFAULT_CHUNK = 1 << 16

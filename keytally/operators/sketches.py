@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.timefmt import floor_time, parse_duration
+from keytally.session import ship_by_value
+
+ship_by_value(__name__)
 
 BOTTOM_K = 16384
 _TWO_64 = 18446744073709551616.0

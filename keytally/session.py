@@ -44,3 +44,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the state root for one run of ``job``."""
     return f"{state_root(spark)}/keytally/{job}/{uuid.uuid4().hex}"
 
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Pandas UDFs defined in this package then run on executors where the
+    package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass

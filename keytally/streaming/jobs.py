@@ -38,6 +38,9 @@ from keytally.streaming.common import (
     run,
     topic_stream,
 )
+from keytally.session import ship_by_value
+
+ship_by_value(__name__)
 
 COUNT_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                                 T.StructField("total", T.LongType())])
