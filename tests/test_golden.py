@@ -163,3 +163,19 @@ def test_hourly_series_matches_single_boards(spark, sf):
         as_of = dt.datetime(2026, 3, 3, h)
         board = lb.lookback_leaderboard(log, lb.Lookback.of(as_of, 90), limit=5).collect()
         assert [(r.key, r.total) for r in board] == [(r.key, r.total) for r in series if r.as_of == as_of]
+
+
+def test_generated_events(spark):
+    from keytally.sources.generate import generate_events
+
+    df = generate_events(spark, 20000, step="1 second", seed=7, partitions=4)
+    rows = df.collect()
+    assert len(rows) == 20000 and {r.partition for r in rows} == {0, 1, 2, 3}
+    assert all(len(r.value) == 3 and r.value[1] == "|" and r.key == str(int(r.ts.replace(
+        tzinfo=dt.timezone.utc).timestamp() * 1000)) for r in rows[:50])
+    letters = [c for r in rows for c in (r.value[0], r.value[2])]
+    share_a = letters.count("a") / len(letters)
+    share_z = letters.count("z") / len(letters)
+    assert abs(share_a - 5 / 122) < 0.006 and abs(share_z - 4 / 122) < 0.006
+    again = generate_events(spark, 20000, step="1 second", seed=7, partitions=4).collect()
+    assert rows == again
