@@ -6,7 +6,9 @@ a whole topic partition would put it in one task, and one partition may
 hold a large share of all rows. Instead offsets are cut into chunks of
 ``chunk`` offsets:
 
-1. records are shuffled once by (partition, chunk) and deduplicated there;
+1. copies are collapsed by a hash aggregate (combined map-side, so even a
+   record delivered very many times costs one row per task), and the
+   distinct records are shuffled by (partition, chunk);
 2. within a chunk, a window gives the previous row and the running max;
 3. a small per-chunk summary (last offset, its ts, max ts), windowed over
    the chunks of each partition, gives what came before each chunk;
@@ -39,15 +41,13 @@ def partition_history(records: DataFrame, *cols: str, chunk: int = DEFAULT_CHUNK
     delivered copies of each record.
     """
     extra = [c for c in cols if c not in ("partition", "offset", "ts")]
-    shuffled = (records.select("partition", "offset", "ts", *extra)
-                       .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)).cast("long"))
-                       .repartition("partition", "_chunk"))
+    narrow = records.select("partition", "offset", "ts", *extra)
     if copies:
-        base = shuffled.groupBy("partition", "_chunk", "offset", "ts", *extra).agg(
-            F.count(F.lit(1)).alias("copies"))
+        distinct = narrow.groupBy("partition", "offset", "ts", *extra).agg(F.count(F.lit(1)).alias("copies"))
         extra = extra + ["copies"]
     else:
-        base = shuffled.distinct()
+        distinct = narrow.distinct()
+    base = distinct.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)).cast("long"))
     w_in = Window.partitionBy("partition", "_chunk").orderBy("offset")
     inner = (base.withColumn("_lag_off", F.lag("offset").over(w_in))
                  .withColumn("_lag_ts", F.lag("ts").over(w_in))
