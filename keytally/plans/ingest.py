@@ -10,6 +10,7 @@ from keytally.operators import records as rec
 from keytally.operators import rollup
 from keytally.operators.lateness import DEFAULT_CHUNK, late_record_split as _late_split
 from keytally.plans._common import table
+from keytally.session import run_folder
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, key_of, plus_ms, utc_day, utc_text
 
 
@@ -22,9 +23,20 @@ def key_by_last_field(spark: SparkSession, root: str, delimiter: str = DELIMITER
     return rec.key_by_last_field(table(spark, root, "raw_records"), delimiter)
 
 
-def malformed_line_quarantine(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
-    """Ingest rows whose line names no client, with the reason."""
-    return rec.malformed_lines(table(spark, root, "raw_records"), delimiter)
+def malformed_line_quarantine(spark: SparkSession, root: str, quarantine: str | None = None,
+                              delimiter: str = DELIMITER) -> DataFrame:
+    """Divert ingest rows whose line names no client to a quarantine table; return that table.
+
+    Writes ``<quarantine>/rows`` (the diverted rows with their reason,
+    partitioned by reason) and ``<quarantine>/counts`` (rows per reason);
+    :func:`keytally.operators.records.split_malformed` also hands back the
+    rows that pass on unchanged.
+    """
+    folder = quarantine or run_folder(spark, "quarantine")
+    _, counts = rec.split_malformed(table(spark, root, "raw_records"), f"{folder}/rows", delimiter)
+    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    schema = "partition int, offset bigint, ts timestamp, key string, value string, reason string"
+    return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
 def redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -179,3 +179,15 @@ def test_generated_events(spark):
     assert abs(share_a - 5 / 122) < 0.006 and abs(share_z - 4 / 122) < 0.006
     again = generate_events(spark, 20000, step="1 second", seed=7, partitions=4).collect()
     assert rows == again
+
+
+def test_quarantine_writes_side_table_and_counts(spark, sf, tmp_path):
+    from keytally.plans import ingest
+    from keytally.sources.topics import read_table
+
+    folder = str(tmp_path / "q")
+    rows = ingest.malformed_line_quarantine(spark, sf, quarantine=folder)
+    counts = {r.reason: r.rows for r in spark.read.parquet(f"{folder}/counts").collect()}
+    assert counts == {r.reason: r["count"] for r in rows.groupBy("reason").count().collect()}
+    good, _ = rec.split_malformed(read_table(spark, sf, "raw_records"), str(tmp_path / "q2"))
+    assert good.count() + rows.count() == read_table(spark, sf, "raw_records").count()
