@@ -43,3 +43,19 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return (both.groupBy(*keys)
                 .agg(*[F.max_by(c, "seq").alias(c) for c in cols], F.max("seq").alias("seq"))
                 .select(*current.columns))
+
+
+def window_revisions(log: DataFrame) -> DataFrame:
+    """Per window: clients updated, updates, clients revised more than once, and revision span.
+
+    Copies of an update (same window, key and seq) count once. ``seq_span``
+    is the largest gap in batches between a client's first and last update
+    of the window: how long after first publication the window still changed.
+    """
+    per_key = (log.select("window_start", "key", "seq").distinct()
+                  .groupBy("window_start", "key")
+                  .agg(F.count(F.lit(1)).alias("_u"), (F.max("seq") - F.min("seq")).alias("_span")))
+    return per_key.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("_u").alias("updates"),
+        F.sum((F.col("_u") >= 2).cast("long")).alias("revised_keys"),
+        F.max("_u").alias("max_updates"), F.max("_span").alias("seq_span"))

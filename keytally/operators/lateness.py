@@ -148,3 +148,24 @@ def partition_summary(raw: DataFrame, size: str = "30 seconds", chunk: int = DEF
             .select("partition", "rows", "records", "first_offset", "last_offset",
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
                     "min_ts", "max_ts", "late"))
+
+
+def late_lag_quantiles(raw: DataFrame, size: str = "30 seconds", probabilities=(0.5, 0.9, 0.99, 1.0),
+                       accuracy: int = 10000, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """How far behind its partition's newest earlier record each late record is, as quantiles.
+
+    Lag is ``prev_max_ts - ts`` in seconds over records flagged late with
+    ``size`` buckets; ``percentile_approx`` gives each quantile within a rank
+    error of about 1/accuracy. A delay at the q-quantile keeps that share of
+    late records from being dropped by a per-partition watermark.
+    """
+    size_us = parse_duration(size)
+    hist = partition_history(raw, chunk=chunk)
+    lag = ((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)).alias("lag")
+    probs = [float(p) for p in probabilities]
+    values = (hist.where(late_flag(size_us)).select(lag)
+                  .agg(F.percentile_approx("lag", probs, accuracy).alias("_v")))
+    return (values.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"),
+                                                 F.col("_v").alias("lag_seconds"))).alias("_z"))
+                  .select(F.col("_z.q").cast("double").alias("q"),
+                          F.col("_z.lag_seconds").cast("double").alias("lag_seconds")))

@@ -90,6 +90,11 @@ def hourly_leaderboard_series(spark: SparkSession, root: str, start=None, stop=N
     return lb.hourly_leaderboard_series(cl.latest_per_window(log), start, stop, k, n, unit, include_current)
 
 
+def window_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per window of the changelog: clients, updates, clients revised, and how long revisions went on."""
+    return cl.window_revisions(_window_log(spark, root))
+
+
 def _minute_in_range(rng: lb.Lookback, ts: str = "ts"):
     """A record is in range when its one-minute window is; a ts prefilter reaches the scan."""
     pre = (F.col(ts) >= F.lit(rng.start)) & (F.col(ts) < F.lit(lb.datetime_of(rng.end_us + MINUTE_US)))
@@ -200,3 +205,10 @@ GROUP BY key ORDER BY total DESC, key"""
 
 LOOKBACK_DISTINCT_KEYS_SQL = f"""SELECT count(DISTINCT key) AS keys, count(*) AS records FROM ({KEYED_RECORDS})
 WHERE epoch_ms(ts) // 60000 * 60000 BETWEEN {_RAW_END_MS} - 3600000 AND {_RAW_END_MS}"""
+
+WINDOW_REVISION_REPORT_SQL = """SELECT window_start, count(*) AS keys, CAST(sum(u) AS BIGINT) AS updates,
+  CAST(sum(CASE WHEN u >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS revised_keys, max(u) AS max_updates,
+  max(span) AS seq_span
+FROM (SELECT window_start, key, count(*) AS u, max(seq) - min(seq) AS span
+      FROM (SELECT DISTINCT window_start, key, seq FROM window_log) GROUP BY ALL)
+GROUP BY window_start"""

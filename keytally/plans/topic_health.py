@@ -83,6 +83,12 @@ def late_records_by_key(spark: SparkSession, root: str, chunk: int = late.DEFAUL
                    .select("key", "late", "records", (F.col("late") / F.col("records")).cast("double").alias("share")))
 
 
+def late_lag_quantiles(spark: SparkSession, root: str, probabilities=(0.5, 0.9, 0.99, 1.0),
+                       chunk: int = late.DEFAULT_CHUNK) -> DataFrame:
+    """Quantiles of how far behind late ingest records arrive, for sizing watermark delays."""
+    return late.late_lag_quantiles(_raw(spark, root), probabilities=probabilities, chunk=chunk)
+
+
 def offset_reset_report(spark: SparkSession, root: str) -> DataFrame:
     """Consumer-group commits that moved a partition's position backwards."""
     return off.offset_resets(table(spark, root, "offset_commits"))

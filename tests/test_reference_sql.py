@@ -42,6 +42,7 @@ CASES = {
     "partials_lookback_leaderboard": (leaderboards.partials_lookback_leaderboard,
                                       leaderboards.PARTIALS_LOOKBACK_LEADERBOARD_SQL, True),
     "lookback_distinct_keys": (leaderboards.lookback_distinct_keys, leaderboards.LOOKBACK_DISTINCT_KEYS_SQL, False),
+    "window_revision_report": (leaderboards.window_revision_report, leaderboards.WINDOW_REVISION_REPORT_SQL, False),
     "offsets_for_time": (topic_health.offsets_for_time, topic_health.OFFSETS_FOR_TIME_SQL, False),
     "replay_from_time": (topic_health.replay_from_time, topic_health.REPLAY_FROM_TIME_SQL, False),
     "late_record_split": (topic_health.late_record_split, topic_health.LATE_RECORD_SPLIT_SQL, False),

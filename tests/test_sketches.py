@@ -90,3 +90,18 @@ def test_client_activity_quantiles(spark, sf, duck):
         hi = sum(1 for c in counts if c <= value)
         target = q * kk
         assert lo - 0.01 * kk <= target <= hi + 0.01 * kk or math.isclose(target, lo)
+
+
+def test_late_lag_quantiles(spark, sf, duck):
+    from keytally.plans import topic_health
+
+    lags = sorted(r[0] for r in duck_rows(duck, f"""SELECT (epoch_us(prev_max) - epoch_us(ts)) / 1e6
+        FROM {topic_health._HISTORY} WHERE {topic_health._IS_LATE}"""))
+    got = topic_health.late_lag_quantiles(spark, sf).collect()
+    assert [r.q for r in got] == [0.5, 0.9, 0.99, 1.0]
+    n = len(lags)
+    for q, value in got:
+        lo = sum(1 for x in lags if x < value - 1e-9)
+        hi = sum(1 for x in lags if x <= value + 1e-9)
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    assert got[-1].lag_seconds == lags[-1]
