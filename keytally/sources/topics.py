@@ -65,3 +65,23 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
                 .option("startingOffsets", starting).load())
     return df.selectExpr("partition", "offset", "timestamp AS ts", "CAST(key AS STRING) AS key",
                          "CAST(value AS STRING) AS value")
+
+
+def topic_sink(df: DataFrame, location: str, layout: str | None = None, key: str = "key", value: str = "n",
+               time_col: str = "ts") -> None:
+    """Append records to a topic location with their own event time, optionally in wire form.
+
+    ``layout='long'`` writes the string/long wire layout (key bytes, 8-byte
+    value) with ``timestamp`` and ``dt`` from ``time_col``; without a layout
+    the typed columns are written as they are.
+    """
+    if layout is None:
+        append_topic(df, location, time_col)
+        return
+    if layout != "long":
+        raise ValueError("layout must be None or 'long'")
+    from keytally.sources.dump import encode_string_long
+
+    wire = encode_string_long(df, key, value, time_col)
+    (wire.withColumn("dt", utc_date("timestamp"))
+         .write.mode("append").partitionBy("dt").parquet(location))

@@ -70,3 +70,16 @@ def read_changelog(spark: SparkSession, location: str, schema: T.StructType) ->
     if not fs.exists(spark, location):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+
+
+def changelog_sink(agg: DataFrame, location: str, checkpoint: str, columns: list[str] | None = None,
+                   trigger: dict | None = None):
+    """Publish the changed rows of a streaming aggregate as a changelog, one folder per batch.
+
+    Each micro-batch's updated rows replace ``<location>/seq=<batch>``, so a
+    replayed batch rewrites its own rows and ``seq`` orders all updates.
+    """
+    cols = columns or agg.columns
+    writer = (agg.writeStream.outputMode("update").foreachBatch(per_batch_changelog(location, cols))
+                 .option("checkpointLocation", checkpoint))
+    return run(writer, trigger)

@@ -32,6 +32,7 @@ from keytally.sources import tables as vt
 from keytally.sources.topics import read_table, table_path
 from keytally.streaming.common import (
     Folders,
+    changelog_sink,
     drop_redeliveries,
     per_batch_changelog,
     read_changelog,
@@ -56,6 +57,12 @@ def _raw_stream(spark, root, max_files_per_trigger):
 
 # ---- all-time count -------------------------------------------------------------------------
 
+def running_counts(stream: DataFrame, retention: str = "1 hour", delimiter: str = DELIMITER) -> DataFrame:
+    """Unbounded count of distinct records per key (null key: records naming no client), for update mode."""
+    keyed = drop_redeliveries(stream, retention).select(last_field("value", delimiter).alias("key"))
+    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+
+
 def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention: str = "1 hour",
                         trigger: dict | None = None, delimiter: str = DELIMITER):
     """Count distinct records per key and publish changed totals per micro-batch.
@@ -63,8 +70,7 @@ def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention:
     Writes ``<out>/changelog/seq=<batch>`` (key, total) and
     ``<out>/skipped/seq=<batch>`` (running count of records without a key).
     """
-    keyed = drop_redeliveries(stream, retention).select(last_field("value", delimiter).alias("key"))
-    totals = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+    totals = running_counts(stream, retention, delimiter)
     changelog = per_batch_changelog(f"{out}/changelog", ["key", "total"])
     skipped = per_batch_changelog(f"{out}/skipped", [F.col("total").alias("skipped")])
 
@@ -138,10 +144,8 @@ def window_updates(partials: DataFrame, size: str = "1 minute", retention: str =
 
 
 def start_window_changelog(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    writer = (updates.writeStream.outputMode("update")
-                     .foreachBatch(per_batch_changelog(out, ["window_start", "window_end", "key", "total"]))
-                     .option("checkpointLocation", checkpoint))
-    return run(writer, trigger)
+    """Publish tier-2 window updates as a per-batch changelog."""
+    return changelog_sink(updates, out, checkpoint, ["window_start", "window_end", "key", "total"], trigger)
 
 
 def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", retention: str = "1 day",

@@ -191,3 +191,16 @@ def test_quarantine_writes_side_table_and_counts(spark, sf, tmp_path):
     assert counts == {r.reason: r["count"] for r in rows.groupBy("reason").count().collect()}
     good, _ = rec.split_malformed(read_table(spark, sf, "raw_records"), str(tmp_path / "q2"))
     assert good.count() + rows.count() == read_table(spark, sf, "raw_records").count()
+
+
+def test_topic_sink_wire_round_trip(spark, tmp_path):
+    from keytally.functions import wire
+    from keytally.sources.topics import topic_sink
+
+    parts = spark.createDataFrame([(0, 0, at(0.1), "a", 3), (0, 1, at(30.1), "é", -1)], schemas.PARTIALS)
+    topic_sink(parts, str(tmp_path / "t"), layout="long")
+    back = spark.read.parquet(str(tmp_path / "t"))
+    got = sorted((r.partition, r.offset, r.timestamp, r.k, r.n) for r in back.select(
+        "partition", "offset", "timestamp", wire.utf8_text("key").alias("k"), wire.bytes_to_long("value").alias("n")
+    ).collect())
+    assert got == [(0, 0, at(0.1), "a", 3), (0, 1, at(30.1), "é", -1)]
