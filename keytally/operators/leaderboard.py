@@ -55,6 +55,21 @@ class Lookback:
         upper = c <= F.lit(self.end) if self.include_current else c < F.lit(self.end)
         return (c >= F.lit(self.start)) & upper
 
+    def dates(self, extra_us: int = 0) -> tuple[dt.date, dt.date]:
+        """UTC dates from the range start to its end (plus ``extra_us``), for partition pruning."""
+        return self.start.date(), datetime_of(self.end_us + extra_us).date()
+
+
+def prune_dates(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Restrict a table stored partitioned by ``dt`` to the dates that can hold the range.
+
+    Spark does not derive a ``dt`` predicate from one on a time column, so
+    it is added explicitly; tables without ``dt`` are returned unchanged.
+    """
+    if "dt" not in df.columns:
+        return df
+    return df.where(F.col("dt").between(F.lit(first), F.lit(last)))
+
 
 def order_by_total(df: DataFrame, limit: int | None = None, col: str = "total") -> DataFrame:
     """Rows by ``col`` descending, then key ascending; the first ``limit`` if given."""
@@ -63,8 +78,12 @@ def order_by_total(df: DataFrame, limit: int | None = None, col: str = "total")
 
 
 def lookback_filter(log: DataFrame, lb: Lookback) -> DataFrame:
-    """Changelog rows whose window is in range; no compaction."""
-    return log.where(lb.contains(F.col("window_start")))
+    """Changelog rows whose window is in range; no compaction.
+
+    On a changelog stored partitioned by ``dt`` (the date of window_start)
+    only the dates of the range are read.
+    """
+    return prune_dates(log, *lb.dates()).where(lb.contains(F.col("window_start")))
 
 
 def lookback_leaderboard(log: DataFrame, lb: Lookback, limit: int | None = None) -> DataFrame:
@@ -154,7 +173,7 @@ def hourly_leaderboard_series(compacted: DataFrame, start, stop, k: int = 10, n:
 
 
 __all__ = [
-    "Lookback", "order_by_total", "lookback_filter", "lookback_leaderboard", "alltime_leaderboard",
+    "Lookback", "prune_dates", "order_by_total", "lookback_filter", "lookback_leaderboard", "alltime_leaderboard",
     "per_window_top_keys", "daily_top_keys", "leaderboard_movers", "hourly_leaderboard_series",
     "floor_time", "shift_micros",
 ]

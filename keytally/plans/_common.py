@@ -12,6 +12,7 @@ from keytally.sources.topics import read_table
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Topic table ``name`` under ``root``; a ``dt`` partition column is kept if the table has one."""
     use_utc(spark)
     return read_table(spark, root, name)
 

@@ -41,7 +41,7 @@ def lookback_filter(spark: SparkSession, root: str, as_of=None, n: int = 60, uni
     """Window changelog rows whose window is in the lookback range, uncompacted."""
     log = _window_log(spark, root)
     rng = lb.Lookback.of(_as_of(log, "window_start", as_of), n, unit, include_current)
-    return lb.lookback_filter(log, rng)
+    return lb.lookback_filter(log, rng).select("seq", "window_start", "window_end", "key", "total")
 
 
 def latest_per_window(spark: SparkSession, root: str) -> DataFrame:
@@ -101,13 +101,18 @@ def _minute_in_range(rng: lb.Lookback, ts: str = "ts"):
     return pre & rng.contains(floor_time(ts, MINUTE_US))
 
 
+def in_lookback(df: DataFrame, rng: lb.Lookback, ts: str = "ts") -> DataFrame:
+    """Records whose one-minute window is in range, reading only the dates that can hold them."""
+    return lb.prune_dates(df, *rng.dates(MINUTE_US)).where(_minute_in_range(rng, ts))
+
+
 def raw_lookback_leaderboard(spark: SparkSession, root: str, as_of=None, n: int = 60, unit: str = "1 minute",
                              include_current: bool = True, limit: int | None = None,
                              delimiter: str = DELIMITER) -> DataFrame:
     """Busiest clients over the lookback range, counted straight from the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(_as_of(raw, "ts", as_of), n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
+    recs = (in_lookback(raw, rng).where(names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
                .distinct())
     return lb.order_by_total(recs.groupBy("key").agg(F.count(F.lit(1)).alias("total")), limit)
@@ -119,7 +124,7 @@ def partials_lookback_leaderboard(spark: SparkSession, root: str, as_of=None, n:
     """Busiest clients over the lookback range, from the published partial counts."""
     parts = table(spark, root, "partials")
     rng = lb.Lookback.of(_as_of(parts, "ts", as_of), n, unit, include_current)
-    recs = unique_records(parts.where(_minute_in_range(rng)), "key", "n")
+    recs = unique_records(in_lookback(parts, rng), "key", "n")
     return lb.order_by_total(recs.groupBy("key").agg(F.sum("n").alias("total")), limit)
 
 
@@ -128,7 +133,7 @@ def lookback_distinct_keys(spark: SparkSession, root: str, as_of=None, n: int =
     """Exact distinct clients and keyed records in the lookback range of the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(_as_of(raw, "ts", as_of), n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
+    recs = (in_lookback(raw, rng).where(names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
                .distinct())
     per_key = recs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))

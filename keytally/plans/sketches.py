@@ -10,7 +10,7 @@ from keytally.operators import leaderboard as lb
 from keytally.operators import rollup, sketches
 from keytally.operators.records import keyed_records
 from keytally.plans._common import latest, table
-from keytally.plans.leaderboards import _minute_in_range
+from keytally.plans.leaderboards import in_lookback
 
 
 def approx_distinct_keys_per_window(spark: SparkSession, root: str, size: str = "1 minute",
@@ -33,7 +33,7 @@ def approx_lookback_top_k(spark: SparkSession, root: str, as_of=None, n: int = 6
     """Approximate k busiest clients of the lookback range, from the ingest topic."""
     raw = table(spark, root, "raw_records")
     rng = lb.Lookback.of(latest(raw, "ts") if as_of is None else as_of, n, unit, include_current)
-    recs = (raw.where(_minute_in_range(rng) & names_client("value", delimiter))
+    recs = (in_lookback(raw, rng).where(names_client("value", delimiter))
                .select("partition", "offset", last_field("value", delimiter).alias("key"))
                .distinct())
     return sketches.approx_top_k(recs, k, eps)
