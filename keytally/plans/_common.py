@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.functions.timefmt import datetime_of
 from keytally.session import use_utc
 from keytally.sources.topics import read_table
 
@@ -18,15 +19,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def latest(df: DataFrame, col: str) -> dt.datetime | None:
-    """The largest value of a timestamp column (one scalar to the driver)."""
-    value = df.agg(F.max(col)).first()[0]
-    if value is not None and value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
+    """The largest value of a timestamp column as a UTC datetime (one scalar to the driver).
+
+    Taken as epoch microseconds, so the driver's local time zone plays no part.
+    """
+    value = df.agg(F.max(F.unix_micros(col))).first()[0]
+    return None if value is None else datetime_of(value)
 
 
 def earliest(df: DataFrame, col: str) -> dt.datetime | None:
-    value = df.agg(F.min(col)).first()[0]
-    if value is not None and value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
+    """The smallest value of a timestamp column as a UTC datetime."""
+    value = df.agg(F.min(F.unix_micros(col))).first()[0]
+    return None if value is None else datetime_of(value)
