@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from keytally.functions.timefmt import (
     datetime_of,
     floor_micros,
-    floor_time,
     micros_of,
     parse_duration,
-    shift_micros,
     utc_date,
 )
 from keytally.operators.changelog import latest_count_per_key, latest_per_window
@@ -175,5 +173,4 @@ def hourly_leaderboard_series(compacted: DataFrame, start, stop, k: int = 10, n:
 __all__ = [
     "Lookback", "prune_dates", "order_by_total", "lookback_filter", "lookback_leaderboard", "alltime_leaderboard",
     "per_window_top_keys", "daily_top_keys", "leaderboard_movers", "hourly_leaderboard_series",
-    "floor_time", "shift_micros",
 ]

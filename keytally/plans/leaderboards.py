@@ -15,7 +15,7 @@ from keytally.operators import changelog as cl
 from keytally.operators import leaderboard as lb
 from keytally.operators.records import unique_records
 from keytally.plans._common import earliest, latest, table
-from keytally.plans._sql import KEYED_RECORDS, floor_ms, key_of, utc_day
+from keytally.plans._sql import KEYED_RECORDS, utc_day
 
 MINUTE_US = 60_000_000
 

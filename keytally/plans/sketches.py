@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import leaderboard as lb

@@ -27,7 +27,7 @@ from keytally.plans import state_tables as state_plans
 from keytally.plans import topic_health as topic_health_plans
 from keytally.plans._common import latest
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, plus_ms, utc_day
-from keytally.plans.state_tables import COUNT_STATE, WINDOW_STATE, _window_part, upsert
+from keytally.plans.state_tables import WINDOW_STATE, _window_part, upsert
 from keytally.sources import tables as vt
 from keytally.sources.topics import read_table, table_path
 from keytally.streaming.common import (
@@ -348,7 +348,7 @@ __all__ = [
     "alltime_count_job", "alltime_totals", "bucket_ingest_job", "cascade_job", "closed_buckets",
     "raw_archive_job", "start_alltime_count", "stream_dedup", "stream_hot_key_alert",
     "stream_late_record_split", "stream_leaderboard_refresh", "stream_window_compaction",
-    "window_ingest_job", "window_updates", "COUNT_STATE",
+    "window_ingest_job", "window_updates", "running_counts",
 ]
 
 
