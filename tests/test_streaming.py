@@ -158,3 +158,59 @@ def test_compaction_stream_over_many_batches(spark, data_root):
     got = jobs.stream_window_compaction(spark, staged, max_files_per_trigger=1)
     want = cl.latest_per_window(read_table(spark, staged, "window_log"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_bucket_ingest_over_many_batches_never_overcounts(spark, staged_raw):
+    got = {(r.ts, r.key): r.n for r in jobs.bucket_ingest_job(spark, staged_raw, max_files_per_trigger=1).collect()}
+    exact = {(r.ts, r.key): r.n for r in rollup.bucket_count(
+        keyed_records(read_table(spark, staged_raw, "raw_records"), "ts")).collect()}
+    assert got and set(got) <= set(exact)
+    assert all(n <= exact[k] for k, n in got.items())
+
+
+def test_archive_restart_writes_no_record_twice(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    raw = read_table(spark, src, "raw_records")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.where(F.col("offset") < 200).write.parquet(table_path(landing, "raw_records"))
+    jobs.raw_archive_job(spark, landing, checkpoint=f"{state}/ck", output=f"{state}/out")
+    # the next part repeats some records of the first as redeliveries
+    raw.where(F.col("offset") >= 190).write.mode("append").parquet(table_path(landing, "raw_records"))
+    out = jobs.raw_archive_job(spark, landing, checkpoint=f"{state}/ck", output=f"{state}/out")
+    assert out.count() == out.select("partition", "offset").distinct().count() == raw.select(
+        "partition", "offset").distinct().count()
+
+
+def test_leaderboard_refresh_resumes_from_saved_state(spark, data_root):
+    from keytally.operators import leaderboard as lb
+
+    src = f"{data_root}/sf0.001"
+    log = read_table(spark, src, "window_log")
+    as_of = log.agg(F.max("window_start")).first()[0]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    mid = log.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    log.where(F.col("seq") <= mid).write.parquet(table_path(landing, "window_log"))
+    jobs.stream_leaderboard_refresh(spark, landing, as_of=as_of, n=600, checkpoint=f"{state}/ck",
+                                    output=f"{state}/out")
+    log.where(F.col("seq") > mid).write.mode("append").parquet(table_path(landing, "window_log"))
+    got = jobs.stream_leaderboard_refresh(spark, landing, as_of=as_of, n=600, checkpoint=f"{state}/ck",
+                                          output=f"{state}/out")
+    want = lb.lookback_leaderboard(log, lb.Lookback.of(as_of, 600))
+    assert got.collect() == want.collect() and len(want.collect()) > 0
+
+
+def test_upsert_reapplied_batch_changes_nothing(spark, sf):
+    from keytally.plans import state_tables as st
+    from keytally.sources import tables as vt
+
+    log = read_table(spark, sf, "window_log")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    st.compact_window_log(log.where(F.col("seq") <= 60000), target)
+    updates = log.where(F.col("seq") > 60000)
+    once = sorted(st.upsert(updates, target, ["window_start", "key"], st.WINDOW_STATE, st._window_part()).collect())
+    twice = sorted(st.upsert(updates, target, ["window_start", "key"], st.WINDOW_STATE, st._window_part()).collect())
+    assert once == twice == sorted(cl.latest_per_window(log).select(*st.WINDOW_STATE.fieldNames()).collect())
+    version, parts = vt.current_version(spark, target)
+    assert version == 3 and parts
