@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def latest_update(log: DataFrame, keys: list[str], values: list[str], order: str = "seq") -> DataFrame:
+    """Compact any changelog: per ``keys``, the ``values`` of the update with the highest ``order``."""
+    return (log.groupBy(*keys)
+               .agg(*[F.max_by(v, order).alias(v) for v in values], F.max(order).alias(order)))
+
+
 def latest_per_window(log: DataFrame) -> DataFrame:
     """Last update per (window_start, key) of a window changelog."""
-    return (log.groupBy("window_start", "key")
-               .agg(F.max_by("window_end", "seq").alias("window_end"),
-                    F.max_by("total", "seq").alias("total"),
-                    F.max("seq").alias("seq"))
-               .select("window_start", "window_end", "key", "total", "seq"))
+    return (latest_update(log, ["window_start", "key"], ["window_end", "total"])
+            .select("window_start", "window_end", "key", "total", "seq"))
 
 
 def latest_count_per_key(log: DataFrame) -> DataFrame:
     """Last update per key of the all-time count changelog."""
-    return (log.groupBy("key")
-               .agg(F.max_by("total", "seq").alias("total"), F.max("seq").alias("seq")))
+    return latest_update(log, ["key"], ["total"])
 
 
 def sum_across_windows(compacted: DataFrame) -> DataFrame:
@@ -40,9 +42,7 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     """
     cols = [c for c in current.columns if c not in keys and c != "seq"]
     both = current.unionByName(updates.select(*current.columns))
-    return (both.groupBy(*keys)
-                .agg(*[F.max_by(c, "seq").alias(c) for c in cols], F.max("seq").alias("seq"))
-                .select(*current.columns))
+    return latest_update(both, keys, cols).select(*current.columns)
 
 
 def window_revisions(log: DataFrame) -> DataFrame:
