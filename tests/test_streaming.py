@@ -214,3 +214,20 @@ def test_upsert_reapplied_batch_changes_nothing(spark, sf):
     assert once == twice == sorted(cl.latest_per_window(log).select(*st.WINDOW_STATE.fieldNames()).collect())
     version, parts = vt.current_version(spark, target)
     assert version == 3 and parts
+
+
+def test_replayed_batch_changes_no_total(spark, staged_raw):
+    import os
+
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{state}/ck",
+                                   output=f"{state}/out")
+    before = sorted(first.collect())
+    commits = sorted(int(n) for n in os.listdir(f"{state}/ck/commits") if n.isdigit())
+    # as if the query had stopped after publishing its last batch but before committing it
+    os.remove(f"{state}/ck/commits/{commits[-1]}")
+    if os.path.exists(f"{state}/ck/commits/.{commits[-1]}.crc"):
+        os.remove(f"{state}/ck/commits/.{commits[-1]}.crc")
+    again = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{state}/ck",
+                                   output=f"{state}/out")
+    assert sorted(again.collect()) == before == sorted(_batch_counts(spark, staged_raw).collect())
