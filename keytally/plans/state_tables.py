@@ -55,8 +55,8 @@ def upsert(updates: DataFrame, target: str, keys: list[str], schema, part_col) -
     updates = updates.select(*schema.fieldNames())
     touched = [r[0] for r in updates.select(part_col.alias("_p")).distinct().collect()]
     current = vt.read_versioned(spark, target, schema, partitions=touched)
-    latest = cl.latest_per_window(updates) if keys == ["window_start", "key"] else \
-        cl.latest_count_per_key(updates).select(*schema.fieldNames())
+    values = [c for c in schema.fieldNames() if c not in keys and c != "seq"]
+    latest = cl.latest_update(updates, keys, values).select(*schema.fieldNames())
     merged = cl.merge_latest(current, latest, keys)
     vt.replace_partitions(merged, target, part_col, touched)
     return vt.read_versioned(spark, target, schema)

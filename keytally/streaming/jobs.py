@@ -93,6 +93,13 @@ def alltime_totals(spark: SparkSession, out: str) -> DataFrame:
     return cl.latest_count_per_key(log).select("key", "total")
 
 
+def skipped_total(spark: SparkSession, out: str) -> int:
+    """Records so far that named no client, from the latest skipped-count update (0 if none)."""
+    log = read_changelog(spark, f"{out}/skipped", SKIPPED_CHANGELOG)
+    value = log.agg(F.max_by("skipped", "seq")).first()[0]
+    return 0 if value is None else int(value)
+
+
 def alltime_count_job(spark: SparkSession, root: str, retention: str = "1 hour",
                       max_files_per_trigger: int | None = None, checkpoint: str | None = None,
                       output: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -345,7 +352,7 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
 
 
 __all__ = [
-    "alltime_count_job", "alltime_totals", "bucket_ingest_job", "cascade_job", "closed_buckets",
+    "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "closed_buckets",
     "raw_archive_job", "start_alltime_count", "stream_dedup", "stream_hot_key_alert",
     "stream_late_record_split", "stream_leaderboard_refresh", "stream_window_compaction",
     "window_ingest_job", "window_updates", "running_counts",

@@ -67,9 +67,16 @@ def _batch_counts(spark, root):
 
 
 def test_alltime_count_over_many_batches(spark, staged_raw):
-    got = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1)
+    from keytally.functions.keys import names_client
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{out}/ck",
+                                 output=f"{out}/out")
     want = _batch_counts(spark, staged_raw)
     assert sorted(got.collect()) == sorted(want.collect())
+    raw = read_table(spark, staged_raw, "raw_records")
+    keyless = raw.where(~names_client("value")).select("partition", "offset").distinct().count()
+    assert jobs.skipped_total(spark, f"{out}/out") == keyless > 0
 
 
 def test_alltime_count_resumes_without_double_counting(spark, data_root):
