@@ -238,3 +238,20 @@ def test_replayed_batch_changes_no_total(spark, staged_raw):
     again = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{state}/ck",
                                    output=f"{state}/out")
     assert sorted(again.collect()) == before == sorted(_batch_counts(spark, staged_raw).collect())
+
+
+def test_late_split_over_many_batches_equals_batch(spark, staged_raw):
+    from keytally.operators import lateness
+
+    got = jobs.stream_late_record_split(spark, staged_raw, max_files_per_trigger=1)
+    want = lateness.late_record_split(read_table(spark, staged_raw, "raw_records"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.where("is_late").count() > 0
+
+
+def test_hot_key_alert_over_many_batches_never_overcounts(spark, staged_raw):
+    got = {(r.window_start, r.key): r["count"]
+           for r in jobs.stream_hot_key_alert(spark, staged_raw, threshold=2, max_files_per_trigger=1).collect()}
+    exact = {(r.window_start, r.key): r["count"] for r in rollup.window_count(
+        keyed_records(read_table(spark, staged_raw, "raw_records"), "ts")).collect()}
+    assert got and all(2 <= c <= exact[k] for k, c in got.items())
