@@ -204,3 +204,21 @@ def test_topic_sink_wire_round_trip(spark, tmp_path):
         "partition", "offset", "timestamp", wire.utf8_text("key").alias("k"), wire.bytes_to_long("value").alias("n")
     ).collect())
     assert got == [(0, 0, at(0.1), "a", 3), (0, 1, at(30.1), "é", -1)]
+
+
+def test_compaction_write_is_idempotent_and_versioned(spark, sf, tmp_path):
+    from keytally.plans import state_tables as st
+    from keytally.sources import tables as vt
+    from keytally.sources.topics import read_table
+
+    target = str(tmp_path / "state")
+    log = read_table(spark, sf, "window_log")
+    first = sorted(st.compact_window_log(log, target).collect())
+    version, parts = vt.current_version(spark, target)
+    second = sorted(st.compact_window_log(log, target).collect())
+    assert first == second == sorted(cl.latest_per_window(log).collect())
+    assert vt.current_version(spark, target)[0] == version + 1
+    # the folders of the earlier version stay readable for a reader that started before
+    old = spark.read.parquet(*[f"{target}/{p}" for p in parts.values()])
+    assert sorted(old.select(*st.WINDOW_STATE.fieldNames()).collect()) == first
+    assert all(p.startswith("20") for p in parts)
