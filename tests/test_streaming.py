@@ -36,6 +36,19 @@ def test_stream_matches_reference_sql(spark, sf, duck, name):
     assert_same_rows(job(spark, sf), duck, sql)
 
 
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    from tests.conftest import duck_for
+
+    return duck_for(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_matches_reference_sql_on_odd_rows(spark, data_root, odd_duck, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, f"{data_root}/odd"), odd_duck, sql)
+
+
 def test_hot_key_alert_low_threshold(spark, sf, duck):
     got = jobs.stream_hot_key_alert(spark, sf, threshold=3)
     assert got.count() > 0
