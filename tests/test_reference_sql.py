@@ -62,6 +62,7 @@ CASES = {
     "partials_reconcile": (reconcile.partials_reconcile, reconcile.PARTIALS_RECONCILE_SQL, False),
     "window_log_reconcile": (reconcile.window_log_reconcile, reconcile.WINDOW_LOG_RECONCILE_SQL, False),
     "count_log_reconcile": (reconcile.count_log_reconcile, reconcile.COUNT_LOG_RECONCILE_SQL, False),
+    "partials_coverage_by_day": (reconcile.partials_coverage_by_day, reconcile.PARTIALS_COVERAGE_BY_DAY_SQL, False),
     "window_log_compaction_write": (state_tables.window_log_compaction_write,
                                     state_tables.WINDOW_LOG_COMPACTION_WRITE_SQL, False),
     "window_state_upsert": (state_tables.window_state_upsert, state_tables.WINDOW_STATE_UPSERT_SQL, False),
