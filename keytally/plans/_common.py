@@ -18,16 +18,25 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _edge_partition(df: DataFrame, pick) -> DataFrame:
+    """On a table partitioned by ``dt`` (the UTC date of its time column), only the newest or
+    oldest date partition can hold the extreme time, so only it is scanned."""
+    if "dt" not in df.columns:
+        return df
+    edge = df.agg(pick("dt")).first()[0]
+    return df if edge is None else df.where(F.col("dt") == F.lit(edge))
+
+
 def latest(df: DataFrame, col: str) -> dt.datetime | None:
     """The largest value of a timestamp column as a UTC datetime (one scalar to the driver).
 
     Taken as epoch microseconds, so the driver's local time zone plays no part.
     """
-    value = df.agg(F.max(F.unix_micros(col))).first()[0]
+    value = _edge_partition(df, F.max).agg(F.max(F.unix_micros(col))).first()[0]
     return None if value is None else datetime_of(value)
 
 
 def earliest(df: DataFrame, col: str) -> dt.datetime | None:
     """The smallest value of a timestamp column as a UTC datetime."""
-    value = df.agg(F.min(F.unix_micros(col))).first()[0]
+    value = _edge_partition(df, F.min).agg(F.min(F.unix_micros(col))).first()[0]
     return None if value is None else datetime_of(value)
