@@ -32,12 +32,13 @@ def drop_redeliveries(stream: DataFrame, retention: str = "1 hour", time_col: st
 
 
 class Folders:
-    """Checkpoint and output folders of one job run."""
+    """Checkpoint and output folders of one job run, and the name of its streaming query."""
 
     def __init__(self, spark: SparkSession, job: str, checkpoint: str | None = None, output: str | None = None):
-        base = None if checkpoint and output else run_folder(spark, job)
+        base = run_folder(spark, job)
         self.checkpoint = checkpoint or f"{base}/checkpoint"
         self.output = output or f"{base}/output"
+        self.name = f"{job}-{base.rsplit('/', 1)[-1][:12]}"
 
 
 def per_batch_changelog(location: str, columns: list[str]):
@@ -52,8 +53,14 @@ def per_batch_changelog(location: str, columns: list[str]):
     return write
 
 
-def run(writer, trigger: dict | None) -> StreamingQuery | None:
-    """Start a configured writer; with the default trigger, wait until all input is processed."""
+def run(writer, trigger: dict | None, name: str | None = None) -> StreamingQuery | None:
+    """Start a configured writer; with the default trigger, wait until all input is processed.
+
+    With another trigger the query keeps running and is returned; ``name``
+    makes it findable among ``spark.streams.active``.
+    """
+    if name:
+        writer = writer.queryName(name)
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -73,7 +80,7 @@ def read_changelog(spark: SparkSession, location: str, schema: T.StructType) ->
 
 
 def changelog_sink(agg: DataFrame, location: str, checkpoint: str, columns: list[str] | None = None,
-                   trigger: dict | None = None):
+                   trigger: dict | None = None, name: str | None = None):
     """Publish the changed rows of a streaming aggregate as a changelog, one folder per batch.
 
     Each micro-batch's updated rows replace ``<location>/seq=<batch>``, so a
@@ -82,4 +89,4 @@ def changelog_sink(agg: DataFrame, location: str, checkpoint: str, columns: list
     cols = columns or agg.columns
     writer = (agg.writeStream.outputMode("update").foreachBatch(per_batch_changelog(location, cols))
                  .option("checkpointLocation", checkpoint))
-    return run(writer, trigger)
+    return run(writer, trigger, name)

@@ -64,7 +64,7 @@ def running_counts(stream: DataFrame, retention: str = "1 hour", delimiter: str
 
 
 def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention: str = "1 hour",
-                        trigger: dict | None = None, delimiter: str = DELIMITER):
+                        trigger: dict | None = None, delimiter: str = DELIMITER, name: str | None = None):
     """Count distinct records per key and publish changed totals per micro-batch.
 
     Writes ``<out>/changelog/seq=<batch>`` (key, total) and
@@ -84,7 +84,7 @@ def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention:
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
                     .option("checkpointLocation", checkpoint))
-    return run(writer, trigger)
+    return run(writer, trigger, name)
 
 
 def alltime_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -106,7 +106,7 @@ def alltime_count_job(spark: SparkSession, root: str, retention: str = "1 hour",
     """Stream the ingest topic into an all-time count changelog; return the compacted totals."""
     folders = Folders(spark, "alltime_count", checkpoint, output)
     start_alltime_count(_raw_stream(spark, root, max_files_per_trigger), folders.output,
-                        folders.checkpoint, retention, trigger)
+                        folders.checkpoint, retention, trigger, name=folders.name)
     return alltime_totals(spark, folders.output)
 
 
@@ -132,7 +132,7 @@ def bucket_ingest_job(spark: SparkSession, root: str, delay: str = "0 seconds",
     buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), size, delay)
     writer = (buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
                      .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger)
+    run(writer, trigger, folders.name)
     return spark.read.schema(TIER1_OUT).parquet(folders.output).select("ts", "key", "n")
 
 
@@ -150,9 +150,10 @@ def window_updates(partials: DataFrame, size: str = "1 minute", retention: str =
                        "key", "total")
 
 
-def start_window_changelog(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def start_window_changelog(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                           name: str | None = None):
     """Publish tier-2 window updates as a per-batch changelog."""
-    return changelog_sink(updates, out, checkpoint, ["window_start", "window_end", "key", "total"], trigger)
+    return changelog_sink(updates, out, checkpoint, ["window_start", "window_end", "key", "total"], trigger, name)
 
 
 def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", retention: str = "1 day",
@@ -161,7 +162,8 @@ def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", re
     """Stream tier 2 from the partials into a window changelog; return it compacted."""
     folders = Folders(spark, "window_ingest", checkpoint, output)
     stream = topic_stream(spark, table_path(root, "partials"), schemas.PARTIALS, max_files_per_trigger)
-    start_window_changelog(window_updates(stream, size, retention), folders.output, folders.checkpoint, trigger)
+    start_window_changelog(window_updates(stream, size, retention), folders.output, folders.checkpoint, trigger,
+                           folders.name)
     log = read_changelog(spark, folders.output, WINDOW_CHANGELOG)
     return cl.latest_per_window(log).select("window_start", "window_end", "key", "total")
 
@@ -202,7 +204,7 @@ def raw_archive_job(spark: SparkSession, root: str, retention: str = "1 hour",
     out = records.select("partition", "offset", "ts", "key", "value", utc_date("ts").alias("dt"))
     writer = (out.writeStream.outputMode("append").format("parquet").partitionBy("dt")
                  .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger)
+    run(writer, trigger, folders.name)
     schema = T.StructType(schemas.RAW_RECORDS.fields + [T.StructField("dt", T.DateType())])
     return spark.read.schema(schema).parquet(folders.output).select(*schema.fieldNames())
 
@@ -216,7 +218,7 @@ def stream_dedup(spark: SparkSession, root: str, retention: str = "1 hour",
     writer = (records.select("partition", "offset", "ts", "key", "value")
                      .writeStream.outputMode("append").format("parquet")
                      .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger)
+    run(writer, trigger, folders.name)
     return spark.read.schema(schemas.RAW_RECORDS).parquet(folders.output)
 
 
@@ -238,7 +240,7 @@ def stream_hot_key_alert(spark: SparkSession, root: str, threshold: int = 100, d
                    .select(F.col("window.start").alias("window_start"), "key", "count"))
     writer = (alerts.writeStream.outputMode("append").format("parquet")
                     .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger)
+    run(writer, trigger, folders.name)
     return spark.read.schema("window_start timestamp, key string, count bigint").parquet(folders.output)
 
 
@@ -254,7 +256,7 @@ def stream_window_compaction(spark: SparkSession, root: str, max_files_per_trigg
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, folders.output, ["window_start", "key"], WINDOW_STATE, _window_part())
 
-    run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", folders.checkpoint), trigger)
+    run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", folders.checkpoint), trigger, folders.name)
     return vt.read_versioned(spark, folders.output, WINDOW_STATE)
 
 
@@ -280,7 +282,8 @@ def stream_leaderboard_refresh(spark: SparkSession, root: str, as_of=None, n: in
         totals = compacted.groupBy("key").agg(F.sum("total").alias("total"))
         vt.replace_table(totals, board, F.lit("all"))
 
-    run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint), trigger)
+    run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint), trigger,
+        folders.name)
     table = vt.read_versioned(spark, board, T.StructType([T.StructField("key", T.StringType()),
                                                           T.StructField("total", T.LongType())]))
     return lb.order_by_total(table)
@@ -346,7 +349,7 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
             batch.unpersist()
 
     run(flagged.writeStream.outputMode("append").foreachBatch(publish)
-               .option("checkpointLocation", folders.checkpoint), trigger)
+               .option("checkpointLocation", folders.checkpoint), trigger, folders.name)
     schema = T.StructType([T.StructField("seq", T.LongType())] + FLAGGED.fields)
     return read_changelog(spark, f"{folders.output}/flagged", schema).drop("seq")
 

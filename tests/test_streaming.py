@@ -268,3 +268,18 @@ def test_hot_key_alert_over_many_batches_never_overcounts(spark, staged_raw):
     exact = {(r.window_start, r.key): r["count"] for r in rollup.window_count(
         keyed_records(read_table(spark, staged_raw, "raw_records"), "ts")).collect()}
     assert got and all(2 <= c <= exact[k] for k, c in got.items())
+
+
+def test_counter_keeps_running_with_a_trigger(spark, staged_raw):
+    from keytally.streaming.common import topic_stream
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = topic_stream(spark, table_path(staged_raw, "raw_records"), schemas.RAW_RECORDS, 1)
+    query = jobs.start_alltime_count(stream, f"{out}/out", f"{out}/ck", trigger={"processingTime": "1 second"},
+                                     name="counter-under-test")
+    try:
+        assert query.isActive and query.name == "counter-under-test"
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(jobs.alltime_totals(spark, f"{out}/out").collect()) == sorted(_batch_counts(spark, staged_raw).collect())
