@@ -9,16 +9,15 @@ watermark on ``ts``, as their closing rule requires.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keytally import schemas
 from keytally.functions.keys import DELIMITER, last_field
 from keytally.functions.timefmt import parse_duration, shift_micros, utc_date
 from keytally.operators import changelog as cl
+from keytally.operators import lateness as late
 from keytally.operators import leaderboard as lb
 from keytally.operators.rollup import STAMP_OFFSET_US, check_window_size
 from keytally.plans import ingest as ingest_plans
@@ -39,10 +38,6 @@ from keytally.streaming.common import (
     run,
     topic_stream,
 )
-from keytally.session import ship_by_value
-
-ship_by_value(__name__)
-
 COUNT_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                                 T.StructField("total", T.LongType())])
 SKIPPED_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("skipped", T.LongType())])
@@ -293,63 +288,74 @@ def stream_leaderboard_refresh(spark: SparkSession, root: str, as_of=None, n: in
 
 FLAGGED = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                         T.StructField("ts", T.TimestampType()), T.StructField("is_late", T.BooleanType())])
-_LATE_STATE = T.StructType([T.StructField("max_ts_us", T.LongType()), T.StructField("max_offset", T.LongType())])
+_LATE_STATE = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("max_ts", T.TimestampType()),
+                            T.StructField("max_offset", T.LongType())])
 
 
-def _flag_partition(size_us: int):
-    """Per topic partition: flag records older than the newest bucket seen before them.
+def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The per-partition state written by the newest batch before ``batch_id`` (empty if none)."""
+    from keytally.sources import fs
+
+    done = [int(n[len("seq="):]) for n in fs.list_names(spark, folder) if n.startswith("seq=")]
+    earlier = [b for b in done if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], _LATE_STATE)
+    return spark.read.schema(_LATE_STATE).parquet(f"{folder}/seq={max(earlier)}")
 
-    State carries the partition's largest ts and offset across micro-batches;
-    within a batch the rows are put in offset order. An offset at or below
-    the largest one already seen is a redelivery and is skipped.
-    """
 
-    def flag(key, batches, state):
-        max_ts, max_off = state.get if state.exists else (None, -1)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates("offset").sort_values("offset")
-        pdf = pdf[pdf["offset"] > max_off]
-        if len(pdf):
-            ts_us = pdf["ts"].values.astype("datetime64[us]").astype("int64")
-            running = pd.Series(ts_us).cummax().shift(1)
-            if max_ts is not None:
-                running = running.fillna(max_ts).clip(lower=max_ts)
-            prev_bucket = running // size_us
-            late = (pd.Series(ts_us) // size_us < prev_bucket).fillna(False).astype(bool)
-            new_max = int(ts_us.max()) if max_ts is None else max(int(ts_us.max()), max_ts)
-            state.update((new_max, int(pdf["offset"].max())))
-            yield pd.DataFrame({"partition": pdf["partition"].values, "offset": pdf["offset"].values,
-                                "ts": pdf["ts"].values, "is_late": late.values})
-
-    return flag
+def flag_batch(batch: DataFrame, state: DataFrame, size_us: int, chunk: int = late.DEFAULT_CHUNK):
+    """Flag one micro-batch of records against the per-partition state of the batches before it.
+
+    Returns (flagged records, new state). Offsets at or below a partition's
+    largest offset already seen are redeliveries and are skipped; within the
+    batch the chunked partition history gives each record its predecessors,
+    and the state's largest ts carries in from earlier batches.
+    """
+    fresh = (batch.join(state.select("partition", "max_offset"), "partition", "left")
+                  .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+                  .select("partition", "offset", "ts"))
+    hist = late.partition_history(fresh, chunk=chunk)
+    carried = (hist.join(state.select("partition", "max_ts"), "partition", "left")
+                   .withColumn("prev_max_ts", F.greatest("prev_max_ts", "max_ts")))
+    flagged = carried.select("partition", "offset", "ts", late.late_flag(size_us).alias("is_late"))
+    seen = fresh.groupBy("partition").agg(F.max("ts").alias("max_ts"), F.max("offset").alias("max_offset"))
+    new_state = (state.unionByName(seen).groupBy("partition")
+                      .agg(F.max("max_ts").alias("max_ts"), F.max("max_offset").alias("max_offset")))
+    return flagged, new_state
 
 
 def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 seconds",
                              max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                             output: str | None = None, trigger: dict | None = None) -> DataFrame:
+                             output: str | None = None, trigger: dict | None = None,
+                             chunk: int = late.DEFAULT_CHUNK) -> DataFrame:
     """Flag late ingest records as they stream in; late ones also go to a side table.
 
-    Writes ``<out>/flagged`` (every record once, with is_late) and
-    ``<out>/late`` per micro-batch, and returns the flagged table.
+    Writes ``<out>/flagged`` (every record once, with is_late), ``<out>/late``
+    and the per-partition state ``<out>/state`` per micro-batch, and returns
+    the flagged table. Each batch is flagged with built-in operators over
+    chunks of offsets, so no task holds a whole topic partition; a replayed
+    batch reads the state written before it and rewrites its own folders.
     """
     folders = Folders(spark, "late_split", checkpoint, output)
     size_us = parse_duration(size)
     stream = _raw_stream(spark, root, max_files_per_trigger).select("partition", "offset", "ts")
-    flagged = stream.groupBy("partition").applyInPandasWithState(
-        _flag_partition(size_us), FLAGGED, _LATE_STATE, "append", GroupStateTimeout.NoTimeout)
     write_all = per_batch_changelog(f"{folders.output}/flagged", ["partition", "offset", "ts", "is_late"])
     write_late = per_batch_changelog(f"{folders.output}/late", ["partition", "offset", "ts"])
+    write_state = per_batch_changelog(f"{folders.output}/state", ["partition", "max_ts", "max_offset"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        state = _state_before(spark, f"{folders.output}/state", batch_id)
+        flagged, new_state = flag_batch(batch, state, size_us, chunk)
+        flagged = flagged.persist()
         try:
-            write_all(batch, batch_id)
-            write_late(batch.where(F.col("is_late")), batch_id)
+            write_all(flagged, batch_id)
+            write_late(flagged.where(F.col("is_late")), batch_id)
+            write_state(new_state, batch_id)
         finally:
-            batch.unpersist()
+            flagged.unpersist()
 
-    run(flagged.writeStream.outputMode("append").foreachBatch(publish)
-               .option("checkpointLocation", folders.checkpoint), trigger, folders.name)
+    run(stream.writeStream.outputMode("append").foreachBatch(publish)
+              .option("checkpointLocation", folders.checkpoint), trigger, folders.name)
     schema = T.StructType([T.StructField("seq", T.LongType())] + FLAGGED.fields)
     return read_changelog(spark, f"{folders.output}/flagged", schema).drop("seq")
 
@@ -357,7 +363,7 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
 __all__ = [
     "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "closed_buckets",
     "raw_archive_job", "start_alltime_count", "stream_dedup", "stream_hot_key_alert",
-    "stream_late_record_split", "stream_leaderboard_refresh", "stream_window_compaction",
+    "stream_late_record_split", "flag_batch", "stream_leaderboard_refresh", "stream_window_compaction",
     "window_ingest_job", "window_updates", "running_counts",
 ]
 
