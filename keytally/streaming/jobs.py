@@ -296,6 +296,8 @@ def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """The per-partition state written by the newest batch before ``batch_id`` (empty if none)."""
     from keytally.sources import fs
 
+    if batch_id > 0 and fs.exists(spark, f"{folder}/seq={batch_id - 1}"):
+        return spark.read.schema(_LATE_STATE).parquet(f"{folder}/seq={batch_id - 1}")
     done = [int(n[len("seq="):]) for n in fs.list_names(spark, folder) if n.startswith("seq=")]
     earlier = [b for b in done if b < batch_id]
     if not earlier:
@@ -350,7 +352,7 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
         try:
             write_all(flagged, batch_id)
             write_late(flagged.where(F.col("is_late")), batch_id)
-            write_state(new_state, batch_id)
+            write_state(new_state.coalesce(1), batch_id)
         finally:
             flagged.unpersist()
 
