@@ -308,39 +308,42 @@ def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
 def flag_batch(batch: DataFrame, state: DataFrame, size_us: int, chunk: int = late.DEFAULT_CHUNK):
     """Flag one micro-batch of records against the per-partition state of the batches before it.
 
-    Returns (flagged records, new state). Offsets at or below a partition's
-    largest offset already seen are redeliveries and are skipped; within the
-    batch the chunked partition history gives each record its predecessors,
-    and the state's largest ts carries in from earlier batches.
+    Returns (flagged records, new state). Within the batch the chunked
+    partition history gives each record its predecessors in offset order,
+    and the state's largest ts carries in what arrived in earlier batches:
+    a record is late when its bucket is older than the newest bucket that
+    arrived before it.
     """
-    fresh = (batch.join(state.select("partition", "max_offset"), "partition", "left")
-                  .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-                  .select("partition", "offset", "ts"))
-    hist = late.partition_history(fresh, chunk=chunk)
+    hist = late.partition_history(batch.select("partition", "offset", "ts"), chunk=chunk)
     carried = (hist.join(state.select("partition", "max_ts"), "partition", "left")
                    .withColumn("prev_max_ts", F.greatest("prev_max_ts", "max_ts")))
     flagged = carried.select("partition", "offset", "ts", late.late_flag(size_us).alias("is_late"))
-    seen = fresh.groupBy("partition").agg(F.max("ts").alias("max_ts"), F.max("offset").alias("max_offset"))
+    seen = batch.groupBy("partition").agg(F.max("ts").alias("max_ts"), F.max("offset").alias("max_offset"))
     new_state = (state.unionByName(seen).groupBy("partition")
                       .agg(F.max("max_ts").alias("max_ts"), F.max("max_offset").alias("max_offset")))
     return flagged, new_state
 
 
 def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 seconds",
-                             max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                             output: str | None = None, trigger: dict | None = None,
-                             chunk: int = late.DEFAULT_CHUNK) -> DataFrame:
+                             retention: str = "1 hour", max_files_per_trigger: int | None = None,
+                             checkpoint: str | None = None, output: str | None = None,
+                             trigger: dict | None = None, chunk: int = late.DEFAULT_CHUNK) -> DataFrame:
     """Flag late ingest records as they stream in; late ones also go to a side table.
 
-    Writes ``<out>/flagged`` (every record once, with is_late), ``<out>/late``
-    and the per-partition state ``<out>/state`` per micro-batch, and returns
-    the flagged table. Each batch is flagged with built-in operators over
-    chunks of offsets, so no task holds a whole topic partition; a replayed
-    batch reads the state written before it and rewrites its own folders.
+    Copies are dropped within ``retention`` of arrival, as in the other
+    streams, and every record is kept. Lateness follows arrival: offset
+    order within a micro-batch, batch order across them, which is the batch
+    rule whenever a partition's offsets arrive in order. Writes
+    ``<out>/flagged`` (every record once, with is_late), ``<out>/late`` and
+    the per-partition state ``<out>/state`` per micro-batch, and returns the
+    flagged table. Each batch is flagged with built-in operators over chunks
+    of offsets, so no task holds a whole topic partition; a replayed batch
+    reads the state written before it and rewrites its own folders.
     """
     folders = Folders(spark, "late_split", checkpoint, output)
     size_us = parse_duration(size)
-    stream = _raw_stream(spark, root, max_files_per_trigger).select("partition", "offset", "ts")
+    records = drop_redeliveries(_raw_stream(spark, root, max_files_per_trigger), retention)
+    stream = records.select("partition", "offset", "ts")
     write_all = per_batch_changelog(f"{folders.output}/flagged", ["partition", "offset", "ts", "is_late"])
     write_late = per_batch_changelog(f"{folders.output}/late", ["partition", "offset", "ts"])
     write_state = per_batch_changelog(f"{folders.output}/state", ["partition", "max_ts", "max_offset"])
