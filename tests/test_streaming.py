@@ -283,3 +283,21 @@ def test_counter_keeps_running_with_a_trigger(spark, staged_raw):
     finally:
         query.stop()
     assert sorted(jobs.alltime_totals(spark, f"{out}/out").collect()) == sorted(_batch_counts(spark, staged_raw).collect())
+
+
+def test_restarts_publish_no_bucket_or_alert_twice(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    raw = read_table(spark, src, "raw_records")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    mid = raw.agg(F.expr("percentile(offset, 0.5)")).first()[0]
+    raw.where(F.col("offset") <= mid).write.parquet(table_path(landing, "raw_records"))
+    for _ in range(2):
+        jobs.bucket_ingest_job(spark, landing, checkpoint=f"{state}/b/ck", output=f"{state}/b/out")
+        jobs.stream_hot_key_alert(spark, landing, threshold=1, checkpoint=f"{state}/a/ck", output=f"{state}/a/out")
+        raw.where(F.col("offset") > mid).write.mode("append").parquet(table_path(landing, "raw_records"))
+    buckets = jobs.bucket_ingest_job(spark, landing, checkpoint=f"{state}/b/ck", output=f"{state}/b/out")
+    alerts = jobs.stream_hot_key_alert(spark, landing, threshold=1, checkpoint=f"{state}/a/ck",
+                                       output=f"{state}/a/out")
+    assert buckets.count() == buckets.select("ts", "key").distinct().count() > 0
+    assert alerts.count() == alerts.select("window_start", "key").distinct().count() > 0
