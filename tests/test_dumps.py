@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from keytally.functions import wire
@@ -105,3 +107,19 @@ def test_corrupt_reasons_cover_dump(spark, sf, duck):
     assert reasons <= {"null_key", "tombstone", "invalid_utf8", "bad_long", "short_window_key"}
     assert duck_rows(duck, "SELECT count(*) FROM topic_dump WHERE value IS NULL")[0][0] == \
         dumps.corrupt_record_report(spark, sf).where("reason = 'tombstone'").count()
+
+
+def test_topic_decode_by_layout(spark, sf):
+    from keytally.sources import dump
+    from keytally.sources.topics import read_table
+
+    raw = read_table(spark, sf, "topic_dump")
+    assert sorted(dump.topic_decode(raw, "long", "counts").collect()) == sorted(
+        dump.decode_counts(raw, ("counts",)).collect())
+    assert sorted(dump.topic_decode(raw, "windowed", "windows").collect()) == sorted(
+        dump.decode_windows(raw).collect())
+    lines = dump.topic_decode(raw, "string", "lines")
+    assert lines.columns == ["partition", "offset", "timestamp", "key", "value", "valid"]
+    assert lines.count() == raw.where("topic = 'lines'").count()
+    with pytest.raises(ValueError):
+        dump.topic_decode(raw, "avro", "lines")

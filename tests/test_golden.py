@@ -222,3 +222,19 @@ def test_compaction_write_is_idempotent_and_versioned(spark, sf, tmp_path):
     old = spark.read.parquet(*[f"{target}/{p}" for p in parts.values()])
     assert sorted(old.select(*st.WINDOW_STATE.fieldNames()).collect()) == first
     assert all(p.startswith("20") for p in parts)
+
+
+def test_generated_stream(spark, tmp_path):
+    from keytally.sources.generate import generate_stream
+
+    stream = generate_stream(spark, rows_per_second=50, seed=1, partitions=2)
+    query = (stream.writeStream.format("memory").queryName("generated_under_test")
+                   .option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="1 second").start())
+    try:
+        # a rate source never runs dry, so let it run a few triggers and stop it
+        query.awaitTermination(5)
+    finally:
+        query.stop()
+    rows = spark.sql("SELECT * FROM generated_under_test").collect()
+    assert rows and {r.partition for r in rows} <= {0, 1}
+    assert all(len(r.value) == 3 and r.value[1] == "|" for r in rows)
