@@ -167,3 +167,15 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of ``documents`` that share at least 90 % of their 3-word shingles."""
     return similar_groups(spark.read.parquet(f"{root}/documents.parquet"), n=3, similarity=0.9)
+
+
+def one_of_each(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` without near copies: of each group the row with the smallest id stays.
+
+    Of rows with equal ids one stays. Rows with a null id all stay, having no place in a group.
+    """
+    groups = similar_groups(docs, n, similarity, id_col, text_col)
+    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -121,6 +121,13 @@ def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
                        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the secrets of every text replaced; all rows stay."""
+    found = findings_by_path(docs, scan_unseen(docs, text_col=text_col), text_col, keep=tuple(docs.columns))
+    clean = redact(F.col(text_col), F.col("findings"))
+    return found.withColumn(text_col, F.when(F.size("findings") > 0, clean).otherwise(F.col(text_col))).select(docs.columns)
+
+
 def _listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
