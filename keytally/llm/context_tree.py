@@ -22,8 +22,8 @@ from keytally.llm.common import written
 from keytally.llm.rolling import word_hashes
 
 DEPTH = 5
-BLOCK_BYTES = 24 << 20
-_SLICE_BYTES = 2 << 20
+BLOCK_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 20
 _HALF = np.log(0.5)
 # Ends a text, and is the context of its first byte; normalised texts have no line ends.
 _END = b"\n"
