@@ -9,8 +9,9 @@ first n-grams of the order, of which similar sets share one.
 
 Verification: the overlap of a pair is counted in each fragment separately and summed.
 
-Equal sets are one class, which takes part once. Where very many classes meet, all are compared with
-a few of them first, and links merge them; only classes still apart meet again, with twice as many.
+Equal sets are one class, which takes part once. Where many classes meet, all are compared with a few
+of them first. What that leaves apart is compared in blocks, inside tasks that return only the links
+needed to connect it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ from keytally.llm.rolling import Spans, mixed, word_hashes
 _SIZE_STEP = 1.25
 # Fragments in which overlaps are counted.
 _PARTS = 4
-# Classes of one meeting that all others are compared with in the first round.
+# Classes of one meeting that all others are compared with first.
 _CENTRES = 4
+# Documents in a block of a family, and n-grams whose overlaps are counted at a time.
+_FAMILY_BLOCK = 1000
+_SLICE = 1024
 
 
 def ngrams(text: str | None, n: int) -> np.ndarray:
@@ -113,6 +118,48 @@ def _similar(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame
     return counted.where(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
 
 
+def _within_families(met: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """Links that join what is similar among documents (id, key) that meet, directly or through others.
+
+    A family is dealt into blocks of bounded size. A task holds two blocks, sums up the overlaps of
+    their documents over slices of the n-gram order, and returns one link for each document at most.
+    """
+    heads = met.groupBy("key").agg(F.min("id").alias("a"))
+    families = components(met.join(heads, "key").select("a", F.col("id").alias("b"))).withColumnRenamed("component", "family")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / _FAMILY_BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = families.join(sizes, "family").withColumn("block", block).withColumn("other", other).select(
+        "id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    percent = round(similarity * 100)
+
+    def link(group: pa.Table) -> pa.Table:
+        ids, doc = np.unique(np.repeat(group.column("id").to_numpy(), pc.list_value_length(group.column("grams"))),
+                             return_inverse=True)
+        grams = np.concatenate([chunk.flatten().to_numpy() for chunk in group.column("grams").chunks])
+        size, n = np.bincount(doc), len(ids)
+        _, gram, count = np.unique(grams, return_inverse=True, return_counts=True)
+        shared = count > 1  # others add to no overlap
+        column = (np.cumsum(shared) - 1)[gram]
+        both = np.zeros((n, n), np.float32)
+        for at in range(0, int(shared.sum()), _SLICE):
+            here = shared[gram] & (column >= at) & (column < at + _SLICE)
+            has = np.zeros((n, _SLICE), np.float32)
+            has[doc[here], column[here] - at] = 1
+            both += has @ has.T
+        both = both.astype(np.int64)
+        linked = 100 * both >= percent * (size[:, None] + size - both)
+        np.fill_diagonal(linked, True)
+        least = np.arange(n)
+        while True:
+            lower = np.array([least[row].min() for row in linked])
+            if np.array_equal(lower, least):
+                return pa.table({"a": ids[least], "b": ids})
+            least = lower
+
+    return dealt.join(parts, "id").groupBy("family", "low", "high").applyInArrow(link, "a long, b long").where("a <> b")
+
+
 def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """(id_col, n_shingles, component_id) for every row of ``docs``.
@@ -137,28 +184,23 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     met = written(met.join(fame, "id"), "ngram_join")
     copies = known.join(classes, ["print", "size"]).where("id <> first")
     links = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "ngram_join")
-    at, centres, group = 0, _CENTRES, met.withColumn("group", F.col("id"))
-    while True:
-        # Whoever shares a group with all others of a meeting needs no more comparisons there.
-        apart = (F.min("group") < F.max("group")) & (F.count("*") > at + 1)
-        group = group.join(group.groupBy("key").agg(apart.alias("apart")).where("apart").select("key"), "key")
-        order = Window.partitionBy("key").orderBy(F.desc("fame"), "id")
-        ranked = written(group.withColumn("rank", F.row_number().over(order)), "ngram_join")
-        if ranked.isEmpty():
-            break
-        centre = ranked.where(F.col("rank").between(at + 1, at + centres)).select(
-            "key", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "group", "rank")))
-        fits = F.least("size_a", "size") * 100 >= round(similarity * 100) * F.greatest("size_a", "size")
-        ends = F.array_sort(F.array(F.struct("id", "size"), F.struct(F.col("id_a").alias("id"), F.col("size_a").alias("size"))))
-        pairs = (ranked.join(centre, "key").where("rank > rank_a and group <> group_a").where(fits)
-                 .select(ends.alias("e")).distinct()
-                 .select(*(F.col("e")[i][c].alias(name) for i, c, name in (
-                     (0, "id", "a"), (1, "id", "b"), (0, "size", "size_a"), (1, "size", "size_b")))))
-        links = written(links.union(_similar(pairs, parts, similarity)), "ngram_join")
-        joined = written(components(links), "ngram_join")
-        at, centres = at + centres, 2 * centres
-        group = (ranked.drop("rank", "group").join(joined.withColumnRenamed("component", "group"), "id", "left")
-                 .withColumn("group", F.coalesce("group", "id")))
+    order = Window.partitionBy("key").orderBy(F.desc("fame"), "id")
+    ranked = written(met.withColumn("rank", F.row_number().over(order)), "ngram_join")
+    centre = ranked.where(F.col("rank") <= _CENTRES).select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "rank")))
+    fits = F.least("size_a", "size") * 100 >= round(similarity * 100) * F.greatest("size_a", "size")
+    ends = F.array_sort(F.array(F.struct("id", "size"), F.struct(F.col("id_a").alias("id"), F.col("size_a").alias("size"))))
+    pairs = (ranked.join(centre, "key").where("rank > rank_a").where(fits).select(ends.alias("e")).distinct()
+             .select(*(F.col("e")[i][c].alias(name) for i, c, name in (
+                 (0, "id", "a"), (1, "id", "b"), (0, "size", "size_a"), (1, "size", "size_b")))))
+    links = written(links.union(_similar(pairs, parts, similarity)), "ngram_join")
+
+    # Meetings that are larger than the centres could cover, and not in one group yet.
+    joined = written(components(links), "ngram_join").withColumnRenamed("component", "group")
+    group = ranked.select("id", "key").join(joined, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    apart = (F.min("group") < F.max("group")) & (F.count("*") > _CENTRES + 1)
+    still = written(group.join(group.groupBy("key").agg(apart.alias("apart")).where("apart"), "key").select("id", "key"), "ngram_join")
+    if not still.isEmpty():
+        links = written(links.union(_within_families(still, parts, similarity)), "ngram_join")
     joined = components(links)
     return sets.join(joined, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
