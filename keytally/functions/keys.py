@@ -53,6 +53,9 @@ def malformed_reason(value: str | Column = "value", delimiter: str = DELIMITER)
 
 
 def normal_form(key: str | Column = "key") -> Column:
-    """Spelling-insensitive form of a key: surrounding blanks and tabs removed, lower-cased."""
-    k = _col(key)
+    """Spelling-insensitive form of a key: surrounding blanks and tabs removed, lower-cased.
+
+    Each character is lower-cased by itself, so a sigma doesn't depend on where it stands.
+    """
+    k = F.translate(_col(key), "\u03a3\u0130", "\u03c3i")
     return F.lower(F.regexp_replace(k, "^[ \\t]+|[ \\t]+$", ""))

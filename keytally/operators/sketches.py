@@ -89,8 +89,11 @@ def heavy_hitters(keyed: DataFrame, phi: float = 0.01, eps: float = 0.001) -> Da
 
 
 def approx_top_k(keyed: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
-    """The k keys with the highest Misra-Gries estimates (est_total within eps * M)."""
-    estimates, _ = heavy_hitter_summary(keyed, eps)
+    """The k keys with the highest Misra-Gries estimates (est_total within eps * M).
+
+    Each task keeps at least k counters, so k keys are returned if there are so many.
+    """
+    estimates, _ = heavy_hitter_summary(keyed, min(eps, 1.0 / max(k, 1)))
     return (estimates.orderBy(F.col("est").desc(), F.col("key").asc()).limit(k)
                      .select("key", F.col("est").cast("long").alias("est_total")))
 

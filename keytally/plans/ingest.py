@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ def malformed_line_quarantine(spark: SparkSession, root: str, quarantine: str |
                               delimiter: str = DELIMITER) -> DataFrame:
     """Divert ingest rows whose line names no client to a quarantine table; return that table.
 
-    Writes ``<quarantine>/rows`` (the diverted rows with their reason,
-    partitioned by reason) and ``<quarantine>/counts`` (rows per reason);
-    :func:`keytally.operators.records.split_malformed` also hands back the
-    rows that pass on unchanged.
+    Each run writes a folder of its own below ``quarantine``, with ``rows`` (the
+    diverted rows with their reason, partitioned by reason), ``counts`` (rows per
+    reason) and ``passed`` (all other rows, unchanged), and returns its own rows.
     """
-    folder = quarantine or run_folder(spark, "quarantine")
-    _, counts = rec.split_malformed(table(spark, root, "raw_records"), f"{folder}/rows", delimiter)
-    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    folder = f"{quarantine}/run={uuid.uuid4().hex}" if quarantine else run_folder(spark, "quarantine")
+    good, counts = rec.split_malformed(table(spark, root, "raw_records"), f"{folder}/rows", delimiter)
+    counts.write.parquet(f"{folder}/counts")
+    good.write.parquet(f"{folder}/passed")
     schema = "partition int, offset bigint, ts timestamp, key string, value string, reason string"
     return spark.read.schema(schema).parquet(f"{folder}/rows")
 

@@ -26,6 +26,10 @@ from keytally.functions.wire import (
 LAYOUTS = ("string", "long", "windowed")
 
 
+# 0001-01-01 to 9999-12-31, in epoch milliseconds.
+_TIME_RANGE_MS = (-62_135_596_800_000, 253_402_214_400_000)
+
+
 def decode_lines(dump: DataFrame) -> DataFrame:
     """Typed text records of the ``lines`` topic, with ``valid`` for the value's UTF-8."""
     return (dump.where(F.col("topic") == "lines")
@@ -42,9 +46,13 @@ def decode_counts(dump: DataFrame, topics=("partials", "counts")) -> DataFrame:
 
 
 def decode_windows(dump: DataFrame, size: str = "1 minute", topic: str = "windows") -> DataFrame:
-    """Typed rows of the windowed changelog topic: client, window bounds and total."""
+    """Typed rows of the windowed changelog topic: client, window bounds and total.
+
+    A key whose last eight bytes are no time from year 1 to 9999 has null bounds.
+    """
     size_us = parse_duration(size)
-    start = F.timestamp_millis(window_key_start_ms("key"))
+    millis = window_key_start_ms("key")
+    start = F.when(millis.between(*_TIME_RANGE_MS), F.timestamp_millis(millis))
     return (dump.where(F.col("topic") == topic)
                 .select("partition", "offset", "timestamp",
                         utf8_text(window_key_client("key")).alias("key"),

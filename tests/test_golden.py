@@ -187,7 +187,7 @@ def test_quarantine_writes_side_table_and_counts(spark, sf, tmp_path):
 
     folder = str(tmp_path / "q")
     rows = ingest.malformed_line_quarantine(spark, sf, quarantine=folder)
-    counts = {r.reason: r.rows for r in spark.read.parquet(f"{folder}/counts").collect()}
+    counts = {r.reason: r.rows for r in spark.read.parquet(f"{folder}/run=*/counts").collect()}
     assert counts == {r.reason: r["count"] for r in rows.groupBy("reason").count().collect()}
     good, _ = rec.split_malformed(read_table(spark, sf, "raw_records"), str(tmp_path / "q2"))
     assert good.count() + rows.count() == read_table(spark, sf, "raw_records").count()
