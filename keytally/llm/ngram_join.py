@@ -171,18 +171,18 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     """
     sets = written(_sets(docs, id_col, text_col, n, similarity), "ngram_join")
     known = sets.where("print is not null and id is not null")
-    classes = known.groupBy("print", "size").agg(F.min("id").alias("first"))
-    firsts = classes.select(F.col("first").alias("id"), "size")
-    heads = known.select("id", "size", "keys").join(firsts, ["id", "size"]).dropDuplicates(["id"])
-    met = heads.select("id", "size", F.explode("keys").alias("key"))
-    crowds = met.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    met = written(met.join(crowds, "key"), "ngram_join")
+    # One shuffle brings the keys of a class together, one more those who share a key.
+    heads = known.groupBy("print", "size").agg(F.min(F.struct("id", "keys")).alias("head"))
+    crowd = F.count("*").over(Window.partitionBy("key"))
+    met = written(heads.select("head.id", "size", F.explode("head.keys").alias("key"))
+                  .withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
     parts = written(_parts(docs, id_col, text_col, n, met.select("id").distinct()), "ngram_join")
 
     # The document that meets most others comes first: copies were likely made from it.
     fame = met.groupBy("id").agg(F.sum("crowd").alias("fame"))
     met = written(met.join(fame, "id"), "ngram_join")
-    copies = known.join(classes, ["print", "size"]).where("id <> first")
+    classes = known.groupBy("print", "size").agg(F.min("id").alias("first"))
+    copies = known.select("id", "size", "print").join(classes, ["print", "size"]).where("id <> first")
     links = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "ngram_join")
     order = Window.partitionBy("key").orderBy(F.desc("fame"), "id")
     ranked = written(met.withColumn("rank", F.row_number().over(order)), "ngram_join")
