@@ -1,9 +1,8 @@
 """Positions in a topic: seeking by time, consumer-group commits, lag and restarts.
 
-Per-partition tables here (first offsets, current commits) have one row per
-topic partition or (group, partition). They are joined to records with a
-plain equi-join; adaptive execution broadcasts them when their measured size
-is small and falls back to a shuffle join (with skew splitting) otherwise.
+Tables of positions have one row per topic partition. They are computed first
+and, once their row count is known to be small, broadcast to the records, which
+then stay where they are. Beyond that count the join shuffles.
 """
 
 from __future__ import annotations
@@ -14,6 +13,20 @@ from pyspark.sql import functions as F
 from keytally.functions.timefmt import to_utc_datetime
 
 
+# Positions that may be broadcast: some 2 MB.
+_BROADCAST_ROWS = 100_000
+# Offsets counted together when pending records are summed up.
+_CHUNK = 1 << 17
+
+
+def _positions(table: DataFrame) -> DataFrame:
+    """``table`` computed and marked for broadcast if it has few rows, else as it is."""
+    rows = table.limit(_BROADCAST_ROWS + 1).collect()
+    if len(rows) > _BROADCAST_ROWS:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def offsets_for_time(raw: DataFrame, start) -> DataFrame:
     """Per partition, the first offset whose ts is at or after ``start`` (null if none)."""
     start_ts = F.lit(to_utc_datetime(start))
@@ -28,8 +41,9 @@ def replay_from_time(raw: DataFrame, start) -> DataFrame:
     Records are filtered before copies are collapsed, so only the replayed
     range is shuffled.
     """
-    first = offsets_for_time(raw, start).where(F.col("first_offset").isNotNull())
-    return (raw.join(first, "partition", "inner")
+    since = raw.where(F.col("ts") >= F.lit(to_utc_datetime(start)))
+    first = since.groupBy("partition").agg(F.min("offset").alias("first_offset"))
+    return (raw.join(_positions(first), "partition", "inner")
                .where(F.col("offset") >= F.col("first_offset"))
                .select("partition", "offset", "ts", "key", "value")
                .distinct())
@@ -59,20 +73,28 @@ def resume_from_commits(raw: DataFrame, commits: DataFrame, group: str = "bucket
     A partition the group never committed is read from its start.
     """
     cur = current_commits(commits.where(F.col("group_id") == F.lit(group))).drop("group_id")
-    return (raw.join(cur, "partition", "left")
+    return (raw.join(_positions(cur), "partition", "left")
                .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
                .select("partition", "offset", "ts", "key", "value")
                .distinct())
 
 
 def consumer_lag(raw: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per (group, partition): committed position, end of the topic, lag and pending records."""
+    """Per (group, partition): committed position, end of the topic, lag and pending records.
+
+    Distinct offsets are counted per chunk; single ones are looked at only in
+    the chunk that a commit points into.
+    """
     cur = current_commits(commits)
-    offsets = raw.select("partition", "offset").distinct()
-    ends = offsets.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (offsets.join(cur.select("partition", "group_id", "committed_offset"), "partition")
-                      .where(F.col("offset") >= F.col("committed_offset"))
-                      .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("pending")))
+    chunk = F.floor(F.col("offset") / F.lit(_CHUNK)).cast("long")
+    offsets = raw.select("partition", "offset", chunk.alias("_chunk")).distinct()
+    chunks = offsets.groupBy("partition", "_chunk").agg(F.count("offset").alias("_n"), F.max("offset").alias("_last"))
+    ends = chunks.groupBy("partition").agg((F.max("_last") + 1).alias("end_offset"))
+    at = cur.withColumn("_at", F.floor(F.col("committed_offset") / F.lit(_CHUNK)).cast("long"))
+    later = at.join(chunks, "partition").where(F.col("_chunk") > F.col("_at")).select("group_id", "partition", "_n")
+    inside = (at.withColumnRenamed("_at", "_chunk").join(offsets, ["partition", "_chunk"])
+                .where(F.col("offset") >= F.col("committed_offset")).select("group_id", "partition", F.lit(1).alias("_n")))
+    pending = later.unionByName(inside).groupBy("group_id", "partition").agg(F.sum("_n").alias("pending"))
     return (cur.join(ends, "partition", "left")
                .join(pending, ["group_id", "partition"], "left")
                .select("group_id", "partition", "committed_offset",

@@ -21,6 +21,8 @@ from keytally.sources import tables as vt
 WINDOW_STATE = schemas.WINDOW_STATE
 COUNT_STATE = schemas.COUNT_STATE
 COUNT_BUCKETS = 16
+# Times that an upsert starts anew after other writers committed first.
+COMMIT_TRIES = 5
 
 
 def _window_part():
@@ -38,9 +40,10 @@ def compact_window_log(log: DataFrame, target: str) -> DataFrame:
     input again, or the output together with the input, changes nothing.
     """
     spark = log.sparkSession
-    current = vt.read_versioned(spark, target, WINDOW_STATE)
+    base = vt.current_version(spark, target)
+    current = vt.read_versioned(spark, target, WINDOW_STATE, version=base)
     merged = cl.latest_per_window(log.select(*WINDOW_STATE.fieldNames()).unionByName(current))
-    vt.replace_table(merged, target, _window_part())
+    vt.replace_table(merged, target, _window_part(), base)
     return vt.read_versioned(spark, target, WINDOW_STATE)
 
 
@@ -49,16 +52,23 @@ def upsert(updates: DataFrame, target: str, keys: list[str], schema, part_col) -
 
     Only the partitions the updates touch are read and rewritten; the list
     of touched partitions is small (dates or hash buckets), so it is the
-    only thing brought to the driver.
+    only thing brought to the driver. If another writer commits meanwhile, the
+    merge is done again on its version, so neither update is lost.
     """
     spark = updates.sparkSession
     updates = updates.select(*schema.fieldNames())
     touched = [r[0] for r in updates.select(part_col.alias("_p")).distinct().collect()]
-    current = vt.read_versioned(spark, target, schema, partitions=touched)
     values = [c for c in schema.fieldNames() if c not in keys and c != "seq"]
     latest = cl.latest_update(updates, keys, values).select(*schema.fieldNames())
-    merged = cl.merge_latest(current, latest, keys)
-    vt.replace_partitions(merged, target, part_col, touched)
+    for attempt in range(1, COMMIT_TRIES + 1):
+        base = vt.current_version(spark, target)
+        current = vt.read_versioned(spark, target, schema, touched, base)
+        try:
+            vt.replace_partitions(cl.merge_latest(current, latest, keys), target, part_col, touched, base)
+            break
+        except vt.ConcurrentCommit:
+            if attempt == COMMIT_TRIES:
+                raise
     return vt.read_versioned(spark, target, schema)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _jvm_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to ``target``, which must not exist."""
+    fs, p = _jvm_path(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_jvm_path(spark, source)[1], p):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _jvm_path(spark, path)
     stream = fs.open(p)
@@ -49,14 +64,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write ``text`` to ``path`` only if it does not exist yet, atomically.
 
-    The text goes to a hidden temporary name first and is renamed into
+    The text goes to a hidden name of its own first and is renamed into
     place, so readers see the whole file or none. Returns False if the
     name was already taken (another writer committed first).
     """
     fs, p = _jvm_path(spark, path)
     if fs.exists(p):
         return False
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))

@@ -27,6 +27,10 @@ from keytally.sources import fs
 _COMMITS = "_commits"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed since the version that this write builds on."""
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:020d}.json"
 
@@ -42,9 +46,9 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, dict[str, str]
 
 
 def read_versioned(spark: SparkSession, root: str, schema: T.StructType,
-                   partitions: list[str] | None = None) -> DataFrame:
-    """The current content of a versioned table; ``partitions`` limits it to some partitions."""
-    _, parts = current_version(spark, root)
+                   partitions: list[str] | None = None, version: tuple[int, dict[str, str]] | None = None) -> DataFrame:
+    """Content of a versioned table, now or as of a ``version`` read before; ``partitions`` limits it to some."""
+    _, parts = version or current_version(spark, root)
     folders = [f"{root}/{p}" for d, p in sorted(parts.items()) if partitions is None or d in partitions]
     if not folders:
         return spark.createDataFrame([], schema)
@@ -55,7 +59,8 @@ def _write_partitions(df: DataFrame, root: str, part_col: Column) -> tuple[str,
     write_id = uuid.uuid4().hex
     folder = f"data/{write_id}"
     spark = df.sparkSession
-    (df.withColumn("part", part_col.cast("string"))
+    # Rebalancing brings a partition's rows together in few files and splits large ones.
+    (df.withColumn("part", part_col.cast("string")).hint("rebalance", "part")
        .write.mode("errorifexists").partitionBy("part").parquet(f"{root}/{folder}"))
     parts = [n[len("part="):] for n in fs.list_names(spark, f"{root}/{folder}") if n.startswith("part=")]
     return folder, parts
@@ -64,26 +69,32 @@ def _write_partitions(df: DataFrame, root: str, part_col: Column) -> tuple[str,
 def _commit(spark: SparkSession, root: str, version: int, parts: dict[str, str]) -> None:
     body = json.dumps({"version": version, "partitions": parts}, sort_keys=True)
     if not fs.publish_text(spark, f"{root}/{_COMMITS}/{_manifest_name(version)}", body):
-        raise RuntimeError(f"concurrent commit to {root} at version {version}")
+        raise ConcurrentCommit(f"concurrent commit to {root} at version {version}")
 
 
-def replace_table(df: DataFrame, root: str, part_col: Column) -> int:
-    """Atomically replace the whole table with ``df``, partitioned by ``part_col``."""
+def replace_table(df: DataFrame, root: str, part_col: Column,
+                  base: tuple[int, dict[str, str]] | None = None) -> int:
+    """Atomically replace the whole table with ``df``, partitioned by ``part_col``.
+
+    Raises ``ConcurrentCommit`` if the table is newer than ``base``, the version that ``df`` was made from.
+    """
     spark = df.sparkSession
-    version, _ = current_version(spark, root)
+    version, _ = base or current_version(spark, root)
     folder, written = _write_partitions(df, root, part_col)
     _commit(spark, root, version + 1, {p: f"{folder}/part={p}" for p in written})
     return version + 1
 
 
-def replace_partitions(df: DataFrame, root: str, part_col: Column, touched: list[str]) -> int:
+def replace_partitions(df: DataFrame, root: str, part_col: Column, touched: list[str],
+                       base: tuple[int, dict[str, str]]) -> int:
     """Atomically replace the ``touched`` partitions with the rows of ``df``.
 
     ``df`` must hold the complete new content of every touched partition;
-    partitions not touched keep their current folders.
+    partitions not touched keep their folders of ``base``, the version that
+    ``df`` was made from. Raises ``ConcurrentCommit`` if the table is newer.
     """
     spark = df.sparkSession
-    version, parts = current_version(spark, root)
+    version, parts = base
     folder, written = _write_partitions(df, root, part_col)
     gone = set(touched)
     new_parts = {p: f for p, f in parts.items() if p not in gone}

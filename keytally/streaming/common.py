@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keytally.session import run_folder, use_utc
+from keytally.session import run_folder
+from keytally.sources import fs
 from keytally.sources.topics import read_topic
 
-ARRIVAL = "arrival"
-
-
 def topic_stream(spark: SparkSession, location: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a stream, with ``arrival``: the processing time of the micro-batch that read it.
-
-    Arrival time only grows from batch to batch, unlike the records' own
-    event times, so it can expire deduplication state without treating late
-    records as too old. Spark fixes it per batch and reuses it on replay.
-    """
-    use_utc(spark)
-    stream = read_topic(spark, location, schema, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return stream.withColumn(ARRIVAL, F.current_timestamp())
+    """A topic as a stream of typed records."""
+    return read_topic(spark, location, schema, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
-def drop_redeliveries(stream: DataFrame, retention: str = "1 hour", time_col: str = ARRIVAL) -> DataFrame:
-    """Pass each record (partition, offset) once; its state expires ``retention`` after ``time_col``."""
-    return stream.withWatermark(time_col, retention).dropDuplicatesWithinWatermark(["partition", "offset"])
+def state_before(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The state that the newest batch before ``batch_id`` wrote to ``<folder>/seq=<batch>`` (empty if none)."""
+    done = [int(n[len("seq="):]) for n in fs.list_names(spark, folder) if n.startswith("seq=")]
+    earlier = [b for b in done if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/seq={max(earlier)}")
 
 
 class Folders:
@@ -72,8 +66,6 @@ def run(writer, trigger: dict | None, name: str | None = None) -> StreamingQuery
 
 def read_changelog(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """A per-batch changelog folder as a table, ``seq`` taken from the batch folders."""
-    from keytally.sources import fs
-
     if not fs.exists(spark, location):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())

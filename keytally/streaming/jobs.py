@@ -1,10 +1,13 @@
 """Streaming jobs over the topic tables.
 
-Deduplication of at-least-once copies keys on (partition, offset). The
-all-time counter, archive and dedupe jobs expire that state by arrival time
-(when a record's file landed), so they never drop a record for being late
-in event time. The windowed tiers and the alert use an event-time
-watermark on ``ts``, as their closing rule requires.
+A record is one (partition, offset); at-least-once delivery repeats some. The
+all-time counter, the archive, the dedupe job and the lateness split remember
+ranges of seen offsets (see :mod:`keytally.streaming.once`), so a copy is
+recognised however late it comes. The windowed tiers and the alert use an
+event-time watermark on ``ts``, as their closing rule requires.
+
+With the default trigger a job processes all input and returns its table.
+Given another ``trigger`` it keeps running and returns its streaming queries.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from keytally import schemas
 from keytally.functions.keys import DELIMITER, last_field
@@ -27,17 +31,20 @@ from keytally.plans import topic_health as topic_health_plans
 from keytally.plans._common import latest
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, plus_ms, utc_day
 from keytally.plans.state_tables import WINDOW_STATE, _window_part, upsert
+from keytally.sources import fs
 from keytally.sources import tables as vt
 from keytally.sources.topics import read_table, table_path
 from keytally.streaming.common import (
     Folders,
     changelog_sink,
-    drop_redeliveries,
     per_batch_changelog,
     read_changelog,
     run,
+    state_before,
     topic_stream,
 )
+from keytally.streaming.once import publish_unseen, read_unseen, start_unseen
+
 COUNT_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                                 T.StructField("total", T.LongType())])
 SKIPPED_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("skipped", T.LongType())])
@@ -50,22 +57,28 @@ def _raw_stream(spark, root, max_files_per_trigger):
     return topic_stream(spark, table_path(root, "raw_records"), schemas.RAW_RECORDS, max_files_per_trigger)
 
 
+def _running(*queries: StreamingQuery | None) -> list[StreamingQuery]:
+    return [q for q in queries if q is not None]
+
+
 # ---- all-time count -------------------------------------------------------------------------
 
-def running_counts(stream: DataFrame, retention: str = "1 hour", delimiter: str = DELIMITER) -> DataFrame:
-    """Unbounded count of distinct records per key (null key: records naming no client), for update mode."""
-    keyed = drop_redeliveries(stream, retention).select(last_field("value", delimiter).alias("key"))
-    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+def running_counts(records: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """Unbounded count of records per key (null key: records naming no client), for update mode."""
+    return records.select(last_field("value", delimiter).alias("key")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("total"))
 
 
-def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention: str = "1 hour",
-                        trigger: dict | None = None, delimiter: str = DELIMITER, name: str | None = None):
+def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        delimiter: str = DELIMITER, name: str | None = None) -> list[StreamingQuery]:
     """Count distinct records per key and publish changed totals per micro-batch.
 
-    Writes ``<out>/changelog/seq=<batch>`` (key, total) and
+    One query publishes each record once under ``<out>``, another counts what
+    it published into ``<out>/changelog/seq=<batch>`` (key, total) and
     ``<out>/skipped/seq=<batch>`` (running count of records without a key).
+    Returns the running queries; with the default trigger, none are left.
     """
-    totals = running_counts(stream, retention, delimiter)
+    spark = stream.sparkSession
     changelog = per_batch_changelog(f"{out}/changelog", ["key", "total"])
     skipped = per_batch_changelog(f"{out}/skipped", [F.col("total").alias("skipped")])
 
@@ -77,9 +90,12 @@ def start_alltime_count(stream: DataFrame, out: str, checkpoint: str, retention:
         finally:
             batch.unpersist()
 
+    values = stream.select("partition", "offset", "value")
+    first = start_unseen(values, out, f"{checkpoint}/records", None, trigger, name and f"{name}-records")
+    totals = running_counts(read_unseen(spark, out, values.schema, streaming=True), delimiter)
     writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
-                    .option("checkpointLocation", checkpoint))
-    return run(writer, trigger, name)
+                    .option("checkpointLocation", f"{checkpoint}/totals"))
+    return _running(first, run(writer, trigger, name))
 
 
 def alltime_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -95,13 +111,15 @@ def skipped_total(spark: SparkSession, out: str) -> int:
     return 0 if value is None else int(value)
 
 
-def alltime_count_job(spark: SparkSession, root: str, retention: str = "1 hour",
+def alltime_count_job(spark: SparkSession, root: str,
                       max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                      output: str | None = None, trigger: dict | None = None) -> DataFrame:
+                      output: str | None = None, trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Stream the ingest topic into an all-time count changelog; return the compacted totals."""
     folders = Folders(spark, "alltime_count", checkpoint, output)
-    start_alltime_count(_raw_stream(spark, root, max_files_per_trigger), folders.output,
-                        folders.checkpoint, retention, trigger, name=folders.name)
+    running = start_alltime_count(_raw_stream(spark, root, max_files_per_trigger), folders.output,
+                                  folders.checkpoint, trigger, name=folders.name)
+    if running:
+        return running
     return alltime_totals(spark, folders.output)
 
 
@@ -121,13 +139,15 @@ def closed_buckets(stream: DataFrame, size: str = "30 seconds", delay: str = "0
 
 def bucket_ingest_job(spark: SparkSession, root: str, delay: str = "0 seconds", size: str = "30 seconds",
                       max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                      output: str | None = None, trigger: dict | None = None) -> DataFrame:
+                      output: str | None = None, trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Stream tier 1 into a date-partitioned partials table; return the published partials."""
     folders = Folders(spark, "bucket_ingest", checkpoint, output)
     buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), size, delay)
     writer = (buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
                      .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger, folders.name)
+    running = _running(run(writer, trigger, folders.name))
+    if running:
+        return running
     return spark.read.schema(TIER1_OUT).parquet(folders.output).select("ts", "key", "n")
 
 
@@ -153,68 +173,73 @@ def start_window_changelog(updates: DataFrame, out: str, checkpoint: str, trigge
 
 def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", retention: str = "1 day",
                       max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                      output: str | None = None, trigger: dict | None = None) -> DataFrame:
+                      output: str | None = None, trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Stream tier 2 from the partials into a window changelog; return it compacted."""
     folders = Folders(spark, "window_ingest", checkpoint, output)
     stream = topic_stream(spark, table_path(root, "partials"), schemas.PARTIALS, max_files_per_trigger)
-    start_window_changelog(window_updates(stream, size, retention), folders.output, folders.checkpoint, trigger,
-                           folders.name)
+    running = _running(start_window_changelog(window_updates(stream, size, retention), folders.output,
+                                              folders.checkpoint, trigger, folders.name))
+    if running:
+        return running
     log = read_changelog(spark, folders.output, WINDOW_CHANGELOG)
     return cl.latest_per_window(log).select("window_start", "window_end", "key", "total")
 
 
 def cascade_job(spark: SparkSession, root: str, first: str = "30 seconds", second: str = "1 minute",
                 delay: str = "0 seconds", retention: str = "1 day", max_files_per_trigger: int | None = None,
-                folder: str | None = None, as_of=None, n: int = 60, limit: int | None = None) -> DataFrame:
+                folder: str | None = None, as_of=None, n: int = 60, limit: int | None = None,
+                trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Tiers 1 and 2 as two streaming queries joined by the stored partials; then the lookback board.
 
     Tier 1 appends closed buckets to ``<folder>/partials``; tier 2 streams
     that table into ``<folder>/window_log``. The returned leaderboard is
-    asked of the stored changelog as of its newest window (or ``as_of``).
+    asked of the stored changelog as of its newest window (or ``as_of``). With
+    a ``trigger`` both tiers run side by side, and ``cascade_leaderboard``
+    answers from ``folder`` at any time.
     """
     check_window_size(second, first)
     base = folder or Folders(spark, "cascade").output
     partials, log = f"{base}/partials", f"{base}/window_log"
     buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), first, delay)
-    run(buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
-               .option("path", partials).option("checkpointLocation", f"{base}/checkpoints/tier1"), None)
-    tier1 = topic_stream(spark, partials, TIER1_OUT)
-    start_window_changelog(window_updates(tier1, second, retention, dedupe=False), log,
-                           f"{base}/checkpoints/tier2", None)
-    changelog = read_changelog(spark, log, WINDOW_CHANGELOG)
+    tier1 = run(buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
+                       .option("path", partials).option("checkpointLocation", f"{base}/checkpoints/tier1"), trigger)
+    fs.make_folder(spark, partials)
+    closed = topic_stream(spark, partials, T.StructType(TIER1_OUT.fields + [T.StructField("dt", T.DateType())]))
+    tier2 = start_window_changelog(window_updates(closed, second, retention, dedupe=False), log,
+                                   f"{base}/checkpoints/tier2", trigger)
+    return _running(tier1, tier2) or cascade_leaderboard(spark, base, second, as_of, n, limit)
+
+
+def cascade_leaderboard(spark: SparkSession, folder: str, size: str = "1 minute", as_of=None, n: int = 60,
+                        limit: int | None = None) -> DataFrame:
+    """Lookback leaderboard of what a cascade has published under ``folder`` so far."""
+    changelog = read_changelog(spark, f"{folder}/window_log", WINDOW_CHANGELOG)
     as_of = latest(changelog, "window_start") if as_of is None else as_of
     if as_of is None:
         return spark.createDataFrame([], "key string, total bigint")
-    return lb.lookback_leaderboard(changelog, lb.Lookback.of(as_of, n, second), limit)
+    return lb.lookback_leaderboard(changelog, lb.Lookback.of(as_of, n, size), limit)
 
 
 # ---- archive and dedupe ---------------------------------------------------------------------
 
-def raw_archive_job(spark: SparkSession, root: str, retention: str = "1 hour",
-                    max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                    output: str | None = None, trigger: dict | None = None) -> DataFrame:
+def raw_archive_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                    checkpoint: str | None = None, output: str | None = None,
+                    trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Land each distinct ingest record once in an append-only table partitioned by date."""
     folders = Folders(spark, "raw_archive", checkpoint, output)
-    records = drop_redeliveries(_raw_stream(spark, root, max_files_per_trigger), retention)
-    out = records.select("partition", "offset", "ts", "key", "value", utc_date("ts").alias("dt"))
-    writer = (out.writeStream.outputMode("append").format("parquet").partitionBy("dt")
-                 .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger, folders.name)
-    schema = T.StructType(schemas.RAW_RECORDS.fields + [T.StructField("dt", T.DateType())])
-    return spark.read.schema(schema).parquet(folders.output).select(*schema.fieldNames())
-
-
-def stream_dedup(spark: SparkSession, root: str, retention: str = "1 hour",
-                 max_files_per_trigger: int | None = None, checkpoint: str | None = None,
-                 output: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Pass each ingest record on once; copies within ``retention`` of arrival are dropped."""
+    records = _raw_stream(spark, root, max_files_per_trigger).withColumn("dt", utc_date("ts"))
+    running = _running(start_unseen(records, folders.output, folders.checkpoint, "dt", trigger, folders.name))
+    return running or read_unseen(spark, folders.output, records.schema)
+
+
+def stream_dedup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                 checkpoint: str | None = None, output: str | None = None,
+                 trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
+    """Pass each ingest record on once, however long after the first its copies arrive."""
     folders = Folders(spark, "stream_dedup", checkpoint, output)
-    records = drop_redeliveries(_raw_stream(spark, root, max_files_per_trigger), retention)
-    writer = (records.select("partition", "offset", "ts", "key", "value")
-                     .writeStream.outputMode("append").format("parquet")
-                     .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger, folders.name)
-    return spark.read.schema(schemas.RAW_RECORDS).parquet(folders.output)
+    records = _raw_stream(spark, root, max_files_per_trigger)
+    running = _running(start_unseen(records, folders.output, folders.checkpoint, None, trigger, folders.name))
+    return running or read_unseen(spark, folders.output, records.schema)
 
 
 # ---- alerts ---------------------------------------------------------------------------------
@@ -222,7 +247,7 @@ def stream_dedup(spark: SparkSession, root: str, retention: str = "1 hour",
 def stream_hot_key_alert(spark: SparkSession, root: str, threshold: int = 100, delay: str = "0 seconds",
                          size: str = "1 minute", max_files_per_trigger: int | None = None,
                          checkpoint: str | None = None, output: str | None = None,
-                         trigger: dict | None = None) -> DataFrame:
+                         trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Append one alert per (closed window, key) whose line count reaches ``threshold``."""
     folders = Folders(spark, "hot_key_alert", checkpoint, output)
     keyed = (_raw_stream(spark, root, max_files_per_trigger)
@@ -235,7 +260,9 @@ def stream_hot_key_alert(spark: SparkSession, root: str, threshold: int = 100, d
                    .select(F.col("window.start").alias("window_start"), "key", "count"))
     writer = (alerts.writeStream.outputMode("append").format("parquet")
                     .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    run(writer, trigger, folders.name)
+    running = _running(run(writer, trigger, folders.name))
+    if running:
+        return running
     return spark.read.schema("window_start timestamp, key string, count bigint").parquet(folders.output)
 
 
@@ -243,7 +270,7 @@ def stream_hot_key_alert(spark: SparkSession, root: str, threshold: int = 100, d
 
 def stream_window_compaction(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                              checkpoint: str | None = None, output: str | None = None,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Upsert each micro-batch of the window changelog into a stored current-state table."""
     folders = Folders(spark, "window_compaction", checkpoint, output)
     stream = read_table(spark, root, "window_log", streaming=True, max_files_per_trigger=max_files_per_trigger)
@@ -251,14 +278,17 @@ def stream_window_compaction(spark: SparkSession, root: str, max_files_per_trigg
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, folders.output, ["window_start", "key"], WINDOW_STATE, _window_part())
 
-    run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", folders.checkpoint), trigger, folders.name)
+    running = _running(run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", folders.checkpoint),
+                           trigger, folders.name))
+    if running:
+        return running
     return vt.read_versioned(spark, folders.output, WINDOW_STATE)
 
 
 def stream_leaderboard_refresh(spark: SparkSession, root: str, as_of=None, n: int = 60, unit: str = "1 minute",
                                include_current: bool = True, max_files_per_trigger: int | None = None,
                                checkpoint: str | None = None, output: str | None = None,
-                               trigger: dict | None = None) -> DataFrame:
+                               trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Keep a lookback leaderboard table current as window changelog updates stream in.
 
     Each micro-batch upserts its in-range updates into a compacted state of
@@ -277,8 +307,10 @@ def stream_leaderboard_refresh(spark: SparkSession, root: str, as_of=None, n: in
         totals = compacted.groupBy("key").agg(F.sum("total").alias("total"))
         vt.replace_table(totals, board, F.lit("all"))
 
-    run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint), trigger,
-        folders.name)
+    running = _running(run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint),
+                           trigger, folders.name))
+    if running:
+        return running
     table = vt.read_versioned(spark, board, T.StructType([T.StructField("key", T.StringType()),
                                                           T.StructField("total", T.LongType())]))
     return lb.order_by_total(table)
@@ -292,19 +324,6 @@ _LATE_STATE = T.StructType([T.StructField("partition", T.IntegerType()), T.Struc
                             T.StructField("max_offset", T.LongType())])
 
 
-def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """The per-partition state written by the newest batch before ``batch_id`` (empty if none)."""
-    from keytally.sources import fs
-
-    if batch_id > 0 and fs.exists(spark, f"{folder}/seq={batch_id - 1}"):
-        return spark.read.schema(_LATE_STATE).parquet(f"{folder}/seq={batch_id - 1}")
-    done = [int(n[len("seq="):]) for n in fs.list_names(spark, folder) if n.startswith("seq=")]
-    earlier = [b for b in done if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], _LATE_STATE)
-    return spark.read.schema(_LATE_STATE).parquet(f"{folder}/seq={max(earlier)}")
-
-
 def flag_batch(batch: DataFrame, state: DataFrame, size_us: int, chunk: int = late.DEFAULT_CHUNK):
     """Flag one micro-batch of records against the per-partition state of the batches before it.
 
@@ -325,13 +344,12 @@ def flag_batch(batch: DataFrame, state: DataFrame, size_us: int, chunk: int = la
 
 
 def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 seconds",
-                             retention: str = "1 hour", max_files_per_trigger: int | None = None,
+                             max_files_per_trigger: int | None = None,
                              checkpoint: str | None = None, output: str | None = None,
                              trigger: dict | None = None, chunk: int = late.DEFAULT_CHUNK) -> DataFrame:
     """Flag late ingest records as they stream in; late ones also go to a side table.
 
-    Copies are dropped within ``retention`` of arrival, as in the other
-    streams, and every record is kept. Lateness follows arrival: offset
+    Copies are dropped however late they come, and every record is kept. Lateness follows arrival: offset
     order within a micro-batch, batch order across them, which is the batch
     rule whenever a partition's offsets arrive in order. Writes
     ``<out>/flagged`` (every record once, with is_late), ``<out>/late`` and
@@ -342,15 +360,14 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
     """
     folders = Folders(spark, "late_split", checkpoint, output)
     size_us = parse_duration(size)
-    records = drop_redeliveries(_raw_stream(spark, root, max_files_per_trigger), retention)
-    stream = records.select("partition", "offset", "ts")
+    stream = _raw_stream(spark, root, max_files_per_trigger).select("partition", "offset", "ts")
     write_all = per_batch_changelog(f"{folders.output}/flagged", ["partition", "offset", "ts", "is_late"])
     write_late = per_batch_changelog(f"{folders.output}/late", ["partition", "offset", "ts"])
     write_state = per_batch_changelog(f"{folders.output}/state", ["partition", "max_ts", "max_offset"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        state = _state_before(spark, f"{folders.output}/state", batch_id)
-        flagged, new_state = flag_batch(batch, state, size_us, chunk)
+        state = state_before(spark, f"{folders.output}/state", batch_id, _LATE_STATE)
+        flagged, new_state = flag_batch(publish_unseen(batch, batch_id, folders.output), state, size_us, chunk)
         flagged = flagged.persist()
         try:
             write_all(flagged, batch_id)
@@ -359,14 +376,16 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
         finally:
             flagged.unpersist()
 
-    run(stream.writeStream.outputMode("append").foreachBatch(publish)
-              .option("checkpointLocation", folders.checkpoint), trigger, folders.name)
+    running = _running(run(stream.writeStream.foreachBatch(publish).option("checkpointLocation", folders.checkpoint),
+                           trigger, folders.name))
+    if running:
+        return running
     schema = T.StructType([T.StructField("seq", T.LongType())] + FLAGGED.fields)
     return read_changelog(spark, f"{folders.output}/flagged", schema).drop("seq")
 
 
 __all__ = [
-    "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "closed_buckets",
+    "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "cascade_leaderboard", "closed_buckets",
     "raw_archive_job", "start_alltime_count", "stream_dedup", "stream_hot_key_alert",
     "stream_late_record_split", "flag_batch", "stream_leaderboard_refresh", "stream_window_compaction",
     "window_ingest_job", "window_updates", "running_counts",

@@ -13,7 +13,7 @@ from keytally.operators import changelog as cl
 from keytally.operators import rollup
 from keytally.operators.records import keyed_records
 from keytally.sources.topics import read_table, table_path
-from keytally.streaming import jobs
+from keytally.streaming import jobs, once
 from keytally.streaming.common import read_changelog
 from tests.conftest import assert_same_rows
 
@@ -243,11 +243,13 @@ def test_replayed_batch_changes_no_total(spark, staged_raw):
     first = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{state}/ck",
                                    output=f"{state}/out")
     before = sorted(first.collect())
-    commits = sorted(int(n) for n in os.listdir(f"{state}/ck/commits") if n.isdigit())
-    # as if the query had stopped after publishing its last batch but before committing it
-    os.remove(f"{state}/ck/commits/{commits[-1]}")
-    if os.path.exists(f"{state}/ck/commits/.{commits[-1]}.crc"):
-        os.remove(f"{state}/ck/commits/.{commits[-1]}.crc")
+    # as if both queries had stopped after publishing their last batch but before committing it
+    for query in ("records", "totals"):
+        commits = f"{state}/ck/{query}/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{commits}/{name}"):
+                os.remove(f"{commits}/{name}")
     again = jobs.alltime_count_job(spark, staged_raw, max_files_per_trigger=1, checkpoint=f"{state}/ck",
                                    output=f"{state}/out")
     assert sorted(again.collect()) == before == sorted(_batch_counts(spark, staged_raw).collect())
@@ -270,18 +272,26 @@ def test_hot_key_alert_over_many_batches_never_overcounts(spark, staged_raw):
     assert got and all(2 <= c <= exact[k] for k, c in got.items())
 
 
+def test_generated_stream_can_be_counted(spark):
+    from keytally.sources.generate import generate_stream
+
+    assert jobs.running_counts(generate_stream(spark)).isStreaming
+
+
 def test_counter_keeps_running_with_a_trigger(spark, staged_raw):
     from keytally.streaming.common import topic_stream
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = topic_stream(spark, table_path(staged_raw, "raw_records"), schemas.RAW_RECORDS, 1)
-    query = jobs.start_alltime_count(stream, f"{out}/out", f"{out}/ck", trigger={"processingTime": "1 second"},
-                                     name="counter-under-test")
+    queries = jobs.start_alltime_count(stream, f"{out}/out", f"{out}/ck", trigger={"processingTime": "1 second"},
+                                       name="counter-under-test")
     try:
-        assert query.isActive and query.name == "counter-under-test"
-        query.processAllAvailable()
+        assert [q.name for q in queries] == ["counter-under-test-records", "counter-under-test"]
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert sorted(jobs.alltime_totals(spark, f"{out}/out").collect()) == sorted(_batch_counts(spark, staged_raw).collect())
 
 
@@ -301,3 +311,77 @@ def test_restarts_publish_no_bucket_or_alert_twice(spark, data_root):
                                        output=f"{state}/a/out")
     assert buckets.count() == buckets.select("ts", "key").distinct().count() > 0
     assert alerts.count() == alerts.select("window_start", "key").distinct().count() > 0
+
+
+def test_copies_count_once_however_late(spark):
+    # lines of clients a and b; each later run brings new lines and copies of all earlier ones
+    landing, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(p, i, t0 + dt.timedelta(hours=i), None, f"x|{'ab'[i % 2]}") for p in (0, 1) for i in (0, 1, 2, 5, 6, 9)]
+    for upto in (2, 6, 9):
+        part = [r for r in rows if r[1] <= upto]
+        spark.createDataFrame(part, schemas.RAW_RECORDS).write.mode("append").parquet(table_path(landing, "raw_records"))
+        total = jobs.alltime_count_job(spark, landing, checkpoint=f"{state}/n/ck", output=f"{state}/n/out")
+        kept = jobs.raw_archive_job(spark, landing, checkpoint=f"{state}/r/ck", output=f"{state}/r/out")
+        want = {k: sum(r[4][-1] == k for r in part) for k in "ab"}
+        assert {r.key: r.total for r in total.collect()} == want
+        assert sorted((r.partition, r.offset) for r in kept.collect()) == sorted(r[:2] for r in part)
+    seen = spark.read.parquet(f"{state}/n/out/seen/seq=2").collect()
+    assert sorted(tuple(r) for r in seen) == [(p, a, b) for p in (0, 1) for a, b in ((0, 2), (5, 6), (9, 9))]
+
+
+def test_offset_ranges_across_chunks(spark):
+    n = once._CHUNK
+    offsets = [0, 1, n - 1, n, n + 1, 3 * n]
+    ranges = once.merge_ranges(once.offset_ranges(spark.createDataFrame([(0, o) for o in offsets], "partition int, offset long")))
+    assert sorted(tuple(r) for r in ranges.collect()) == [(0, 0, 1), (0, n - 1, n + 1), (0, 3 * n, 3 * n)]
+    again = spark.createDataFrame([(p, o) for p in (0, 1) for o in (*offsets, 2, 2 * n)], "partition int, offset long")
+    fresh = once.unseen(again, ranges).collect()
+    assert sorted(tuple(r) for r in fresh) == [(0, 2), (0, 2 * n), *((1, o) for o in sorted((*offsets, 2, 2 * n)))]
+
+
+def test_cascade_keeps_running_with_a_trigger(spark):
+    # a@0 and c@120 first; b@200 and c@400 close later windows
+    root, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+
+    def land(*lines):
+        rows = [(0, s, t0 + dt.timedelta(seconds=s), None, f"x|{k}") for k, s in lines]
+        spark.createDataFrame(rows, schemas.RAW_RECORDS).coalesce(1).write.mode("append").parquet(table_path(root, "raw_records"))
+
+    land(("a", 0), ("c", 120))
+    queries = jobs.cascade_job(spark, root, folder=folder, trigger={"processingTime": "1 second"})
+    try:
+        boards = []
+        for lines in ((), (("b", 200), ("c", 400))):
+            if lines:
+                land(*lines)
+            for query in queries:
+                query.processAllAvailable()
+            boards.append({r.key: r.total for r in jobs.cascade_leaderboard(spark, folder).collect()})
+    finally:
+        for query in queries:
+            query.stop()
+    assert boards == [{"a": 1}, {"a": 1, "b": 1, "c": 1}]
+
+
+def test_upserts_of_two_writers_both_stay(spark, monkeypatch):
+    from keytally.plans import state_tables as st
+    from keytally.sources import tables as vt
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+
+    def put(key, seq):
+        return st.upsert(spark.createDataFrame([(key, 1, seq)], "key string, total long, seq long"), target, ["key"],
+                         st.COUNT_STATE, F.lit("all"))
+
+    put("a", 1)
+    commit, others = vt.replace_partitions, ["b"]
+
+    def interrupted(*args):
+        if others:
+            put(others.pop(), 2)  # another writer commits between this one's read and commit
+        return commit(*args)
+
+    monkeypatch.setattr(vt, "replace_partitions", interrupted)
+    assert sorted(r.key for r in put("c", 3).collect()) == ["a", "b", "c"]
