@@ -130,7 +130,8 @@ def leaderboard_movers(compacted_log: DataFrame, as_of, n: int = 60, unit: str =
     ws = F.col("window_start")
     in_cur = cur.contains(ws)
     in_prev = (ws >= F.lit(prev_start)) & (ws <= F.lit(datetime_of(cur.start_us - unit_us)))
-    rows = latest_per_window(compacted_log.where(in_cur | in_prev))
+    near = prune_dates(compacted_log, prev_start.date(), cur.end.date())
+    rows = latest_per_window(near.where(in_cur | in_prev))
     totals = rows.groupBy("key").agg(
         F.sum(F.when(in_cur, F.col("total")).otherwise(F.lit(0))).alias("current_total"),
         F.sum(F.when(in_prev, F.col("total")).otherwise(F.lit(0))).alias("previous_total"))

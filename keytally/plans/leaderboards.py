@@ -87,7 +87,9 @@ def hourly_leaderboard_series(spark: SparkSession, root: str, start=None, stop=N
     log = _window_log(spark, root)
     start = earliest(log, "window_start") if start is None else start
     stop = latest(log, "window_start") if stop is None else stop
-    return lb.hourly_leaderboard_series(cl.latest_per_window(log), start, stop, k, n, unit, include_current)
+    first = lb.Lookback.of(start, n + 1, unit)
+    near = lb.prune_dates(log, first.start.date(), lb.Lookback.of(stop, 0, unit).end.date())
+    return lb.hourly_leaderboard_series(cl.latest_per_window(near), start, stop, k, n, unit, include_current)
 
 
 def window_revision_report(spark: SparkSession, root: str) -> DataFrame:
