@@ -4,6 +4,7 @@ Every window of a fixed length has an anchor: the least hash of the short spans
 have equal anchors, and neighbouring windows mostly share one; such a run is a strip. Strips meet by
 anchor, as narrow rows without their text. A strip seen before is a repeat as a whole. Only where
 different strips share an anchor are their contents fetched, and an index decides window by window.
+What it finds for the first copy of a strip holds for all copies that are not later than the first.
 """
 
 from __future__ import annotations
@@ -91,29 +92,31 @@ def _places(docs: DataFrame, kind: Kind) -> DataFrame:
 
 
 def _contents(docs: DataFrame, asked: DataFrame, kind: Kind) -> DataFrame:
-    """The values under each strip that ``asked`` names, to be compared in the strip's group."""
+    """The values under each strip that ``asked`` names, to be compared in the strip's group.
+
+    A crowded strip comes as one row for each window; ``offset`` is the window's place in the strip.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text_id, text, wanted in zip(*(batch.column(i) for i in range(4))):
+            for doc, text, wanted in zip(*(batch.column(i) for i in range(3))):
                 values, rows = kind.values(text.as_py()), []
                 for s in wanted.as_py():
-                    start, n = s["start"], s["n"]
+                    start, n, strip = s["start"], s["n"], (s["anchor"], s["print"], s["n"])
                     if not s["crowded"]:
-                        rows.append((s["anchor"], start, values[start:start + n + kind.window - 1].tobytes()))
+                        rows.append((*strip, s["anchor"], start, 0, values[start:start + n + kind.window - 1].tobytes()))
                         continue
                     own = Spans(values[start:start + n + kind.window - 1]).windows(kind.window).view(np.int64)
-                    rows += [(h, start + i, values[start + i:start + i + kind.window].tobytes())
+                    rows += [(*strip, h, start + i, i, values[start + i:start + i + kind.window].tobytes())
                              for i, h in enumerate(own.tolist())]
-                route, start, content = zip(*rows)
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc.as_py()] * len(rows), pa.int64()), pa.array([text_id.as_py()] * len(rows), pa.int64()),
-                     pa.array(route, pa.int64()), pa.array(start, pa.int64()), pa.array(content, pa.binary())],
-                    ["doc", "text_id", "route", "start", "content"])
+                    [pa.array([doc.as_py()] * len(rows), pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
+                    ["doc", "anchor", "print", "n", "route", "start", "offset", "content"])
 
-    per_doc = asked.groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "n", "anchor", "crowded")).alias("asked"))
-    return (docs.dropDuplicates(["doc", "text_id"]).join(per_doc, ["doc", "text_id"])
-            .select("doc", "text_id", "text", "asked")
-            .mapInArrow(run, "doc long, text_id long, route long, start long, content binary"))
+    per_doc = asked.groupBy("doc", "text_id").agg(
+        F.collect_list(F.struct("start", "n", "anchor", "print", "crowded")).alias("asked"))
+    return (docs.dropDuplicates(["doc", "text_id"]).join(per_doc, ["doc", "text_id"]).select("doc", "text", "asked")
+            .mapInArrow(run, "doc long, anchor long, print long, n int, route long, start long, offset int, content binary"))
 
 
 def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
@@ -135,12 +138,13 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
            .withColumn("again", F.first(place).over(same) < place).withColumn("turn", F.row_number().over(same)))
     by_anchor = Window.partitionBy("anchor")
     apart = (F.min("print").over(by_anchor) < F.max("print").over(by_anchor)) | F.col("inner")
-    met = (met.withColumn("open", (F.col("turn") == 1) & apart)
+    met = (met.withColumn("apart", apart)
            .withColumn("crowded", F.sum((F.col("turn") == 1).cast("int")).over(by_anchor) > _CROWD)
-           .where("again or open").select("doc", "text_id", "anchor", "start", "n", "again", "crowded"))
+           .where("again or apart")
+           .select("doc", "text_id", "anchor", "print", "start", "n", "again", (F.col("turn") == 1).alias("asked"), "crowded"))
     met = written(met, job)
 
-    asked = met.where("not again")
+    asked = met.where("asked")
     groups = 1 + asked.count() // _STRIPS_PER_GROUP
     contents = _contents(rows, asked, kind).withColumn("group", F.pmod(F.hash("route"), F.lit(groups)))
     dtype = kind.values("").dtype
@@ -148,17 +152,20 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
     def decide(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc", "ascending"), ("start", "ascending")])
         values = [np.frombuffer(c.as_py(), dtype) for c in group.column("content")]
-        docs_here, start = group.column("doc").to_numpy(), group.column("start").to_numpy()
+        docs_here = group.column("doc").to_numpy()
         found = []
         for i, repeated in enumerate(compare(values, docs_here)):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
             found += [(i, a, b - a) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
-        row, first, n = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table({"doc": docs_here[row], "text_id": group.column("text_id").to_numpy()[row],
-                         "start": start[row] + first, "n": n.astype(np.int32)})
-
-    decided = contents.groupBy("group").applyInArrow(decide, "doc long, text_id long, start long, n int")
-    repeats = (met.where("again").select("doc", "text_id", "start", "n").union(decided)
+        row, first, length = np.array(found, np.int64).reshape(-1, 3).T
+        strip = {c: group.column(c).to_numpy()[row] for c in ("anchor", "print", "n")}
+        return pa.table(strip | {"first": (group.column("offset").to_numpy()[row] + first).astype(np.int32),
+                                 "length": length.astype(np.int32)})
+
+    decided = contents.groupBy("group").applyInArrow(decide, "anchor long, print long, n int, first int, length int")
+    shared = (met.where("not again").join(decided, ["anchor", "print", "n"])
+              .select("doc", "text_id", (F.col("start") + F.col("first")).alias("start"), F.col("length").alias("n")))
+    repeats = (met.where("again").select("doc", "text_id", "start", "n").union(shared)
                .groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
     return rows.join(repeats, ["doc", "text_id"], "left").select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc"), "text", "repeats")

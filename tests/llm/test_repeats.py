@@ -63,6 +63,22 @@ def test_equal_brute_force(spark, rows, crowd, monkeypatch):
     assert got == plain_words(rows)
 
 
+def test_blocks_repeated_inside_a_document(spark):
+    """The middle of a block, or a periodic text in another phase, also stands in an earlier document."""
+    def run(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    middle, period = run("m", 90), run("q", 7) + " "
+    block = f"{run('a', 30)} {middle} {run('b', 30)} "
+    rows = [(1, f"{run('x', 40)} {middle} {run('y', 40)}"), (2, block * 4), (3, block + run("z", 60)),
+            (4, period * 12), (5, "q3 q4 q5 q6 " + period * 30 + run("v", 20))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in relative_parse.without_repeats(df).collect()}
+    assert got == plain_words(rows)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_levels.without_repeats(df).collect()}
+    assert got == plain_bytes(rows)
+
+
 def test_documents_equal_brute_force(spark, sf):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf}/documents.parquet").collect()]
     want = {d: (*w[:3], hashlib.sha256(w[3]).hexdigest()) for d, w in plain_bytes(docs).items()}
