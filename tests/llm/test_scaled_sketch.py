@@ -20,6 +20,15 @@ def test_containment_of_very_unequal_texts(spark):
     assert row["all"] == 1.0 and abs(row.half - 0.5) < 0.1 and row.like == row.half and row.same
 
 
+def test_short_texts_stay_like_their_edited_copies(spark):
+    """Made-up texts of 40 words whose last third is replaced: 22 of 36 shingles stay."""
+    rows = [(" ".join(f"t{i}w{k}" for k in range(40)), " ".join(f"t{i}{'w' if k < 26 else 'x'}{k}" for k in range(40)))
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    like = [r[0] for r in df.select(s.likeness(s.sketch(F.col("a")), s.sketch(F.col("b")))).collect()]
+    assert min(like) > 0.2 and sum(abs(x - 22 / 36) for x in like) / len(like) < 0.12
+
+
 def test_next_row_by_descending_id(spark, odd_documents, no_documents):
     ids = [3 * i for i in range(500)]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(7)
