@@ -2,9 +2,10 @@
 
 Every window of a fixed length has an anchor: the least hash of the short spans in it. Equal windows
 have equal anchors, and neighbouring windows mostly share one; such a run is a strip. Strips meet by
-anchor, as narrow rows without their text. A strip seen before is a repeat as a whole. Only where
-different strips share an anchor are their contents fetched, and an index decides window by window.
-What it finds for the first copy of a strip holds for all copies that are not later than the first.
+anchor, as narrow rows without their text, and hashes tell which are equal. Where a strip has later
+copies, or different strips share an anchor, contents are fetched, and an index decides window by window.
+It gets the first copy of a strip and the first later one. What it finds for the later one holds for
+all later copies, and what it finds for the first holds for all that are not later.
 """
 
 from __future__ import annotations
@@ -101,22 +102,23 @@ def _contents(docs: DataFrame, asked: DataFrame, kind: Kind) -> DataFrame:
             for doc, text, wanted in zip(*(batch.column(i) for i in range(3))):
                 values, rows = kind.values(text.as_py()), []
                 for s in wanted.as_py():
-                    start, n, strip = s["start"], s["n"], (s["anchor"], s["print"], s["n"])
+                    start, n, strip = s["start"], s["n"], (s["anchor"], s["print"], s["n"], s["again"])
                     if not s["crowded"]:
                         rows.append((*strip, s["anchor"], start, 0, values[start:start + n + kind.window - 1].tobytes()))
                         continue
                     own = Spans(values[start:start + n + kind.window - 1]).windows(kind.window).view(np.int64)
                     rows += [(*strip, h, start + i, i, values[start + i:start + i + kind.window].tobytes())
                              for i, h in enumerate(own.tolist())]
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc.as_py()] * len(rows), pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                    ["doc", "anchor", "print", "n", "route", "start", "offset", "content"])
+                    ["doc", "anchor", "print", "n", "again", "route", "start", "offset", "content"])
 
     per_doc = asked.groupBy("doc", "text_id").agg(
-        F.collect_list(F.struct("start", "n", "anchor", "print", "crowded")).alias("asked"))
+        F.collect_list(F.struct("start", "n", "anchor", "print", "again", "crowded")).alias("asked"))
     return (docs.dropDuplicates(["doc", "text_id"]).join(per_doc, ["doc", "text_id"]).select("doc", "text", "asked")
-            .mapInArrow(run, "doc long, anchor long, print long, n int, route long, start long, offset int, content binary"))
+            .mapInArrow(run, "doc long, anchor long, print long, n int, again boolean, route long, start long, "
+                             "offset int, content binary"))
 
 
 def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
@@ -131,17 +133,19 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_id", F.xxhash64("text")).select("doc", "text_id", "text")
 
-    # One shuffle by anchor serves both windows.
+    # One shuffle by anchor serves all windows.
     same = Window.partitionBy("anchor", "print", "n").orderBy("doc", "start")
     place = F.struct("doc", "start") if kind.within_document else F.struct("doc")
     met = (_places(rows, kind).repartition("anchor")
            .withColumn("again", F.first(place).over(same) < place).withColumn("turn", F.row_number().over(same)))
     by_anchor = Window.partitionBy("anchor")
     apart = (F.min("print").over(by_anchor) < F.max("print").over(by_anchor)) | F.col("inner")
-    met = (met.withColumn("apart", apart)
-           .withColumn("crowded", F.sum((F.col("turn") == 1).cast("int")).over(by_anchor) > _CROWD)
-           .where("again or apart")
-           .select("doc", "text_id", "anchor", "print", "start", "n", "again", (F.col("turn") == 1).alias("asked"), "crowded"))
+    later = F.min(F.when(F.col("again"), F.col("turn"))).over(Window.partitionBy("anchor", "print", "n"))
+    met = (met.withColumn("apart", apart).withColumn("later", later)
+           .withColumn("asked", F.expr("turn = 1 and (apart or later is not null) or turn <=> later"))
+           .withColumn("crowded", F.sum(F.col("asked").cast("int")).over(by_anchor) > _CROWD)
+           .where("again or apart or asked")
+           .select("doc", "text_id", "anchor", "print", "start", "n", "again", "asked", "crowded"))
     met = written(met, job)
 
     asked = met.where("asked")
@@ -158,14 +162,14 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
             found += [(i, a, b - a) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
         row, first, length = np.array(found, np.int64).reshape(-1, 3).T
-        strip = {c: group.column(c).to_numpy()[row] for c in ("anchor", "print", "n")}
+        strip = {c: group.column(c).to_numpy()[row] for c in ("anchor", "print", "n", "again")}
         return pa.table(strip | {"first": (group.column("offset").to_numpy()[row] + first).astype(np.int32),
                                  "length": length.astype(np.int32)})
 
-    decided = contents.groupBy("group").applyInArrow(decide, "anchor long, print long, n int, first int, length int")
-    shared = (met.where("not again").join(decided, ["anchor", "print", "n"])
-              .select("doc", "text_id", (F.col("start") + F.col("first")).alias("start"), F.col("length").alias("n")))
-    repeats = (met.where("again").select("doc", "text_id", "start", "n").union(shared)
+    decided = contents.groupBy("group").applyInArrow(
+        decide, "anchor long, print long, n int, again boolean, first int, length int")
+    repeats = (met.join(decided, ["anchor", "print", "n", "again"])
+               .select("doc", "text_id", (F.col("start") + F.col("first")).alias("start"), F.col("length").alias("n"))
                .groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
     return rows.join(repeats, ["doc", "text_id"], "left").select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc"), "text", "repeats")

@@ -79,6 +79,17 @@ def test_blocks_repeated_inside_a_document(spark):
     assert got == plain_bytes(rows)
 
 
+def test_index_decides_about_exact_copies(spark):
+    """With an index that finds nothing, not even a copied text is a repeat."""
+    text = " ".join(f"w{i}" for i in range(400))
+    df = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string")
+    for kind in (suffix_levels.BYTES, relative_parse.PASSAGES):
+        def blind(strips, docs, window=kind.window):
+            return [np.zeros(len(s) - window + 1, bool) for s in strips]
+
+        assert [r.repeats for r in repeats.with_repeats(df, "doc_id", "text", kind, blind, "blind").collect()] == [None] * 3
+
+
 def test_documents_equal_brute_force(spark, sf):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf}/documents.parquet").collect()]
     want = {d: (*w[:3], hashlib.sha256(w[3]).hexdigest()) for d, w in plain_bytes(docs).items()}
