@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from keytally.session import run_folder
 from keytally.sources import fs
 from keytally.sources.topics import read_topic
 
+
 def topic_stream(spark: SparkSession, location: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a stream of typed records."""
@@ -25,14 +28,44 @@ def state_before(spark: SparkSession, folder: str, batch_id: int, schema: T.Stru
     return spark.read.schema(schema).parquet(f"{folder}/seq={max(earlier)}")
 
 
+_PAIR = "_pair"  # the same text in a checkpoint and in the output that it belongs to
+_OWN = {_PAIR, f".{_PAIR}.crc", "_checkpoint", "output"}
+
+
+def bind(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Tie an output to the checkpoint whose micro-batches it holds, or raise ``ValueError``.
+
+    A new checkpoint numbers its batches from 0 again, and those of an output written before would be taken
+    for replays. A checkpoint that has moved on sends a new output only what changes from then on.
+    """
+    def pair(folder: str) -> str | None:
+        return fs.read_text(spark, f"{folder}/{_PAIR}") if fs.exists(spark, f"{folder}/{_PAIR}") else None
+
+    def used(folder: str) -> bool:
+        return not _OWN.issuperset(fs.list_names(spark, folder))
+
+    ours, theirs = pair(checkpoint), pair(output)
+    if theirs is None and used(checkpoint) == used(output):
+        ours = ours or uuid.uuid4().hex
+        fs.publish_text(spark, f"{checkpoint}/{_PAIR}", ours)
+        fs.publish_text(spark, f"{output}/{_PAIR}", ours)
+        theirs = pair(output)
+    if ours != theirs:
+        raise ValueError(f"{output} was not written with the checkpoint {checkpoint}; give both their former partners")
+
+
 class Folders:
-    """Checkpoint and output folders of one job run, and the name of its streaming query."""
+    """Checkpoint and output folders of one job run, and the name of its streaming query.
+
+    Given one of them, the other lies in it, so that a later run with the same argument continues.
+    """
 
     def __init__(self, spark: SparkSession, job: str, checkpoint: str | None = None, output: str | None = None):
         base = run_folder(spark, job)
-        self.checkpoint = checkpoint or f"{base}/checkpoint"
-        self.output = output or f"{base}/output"
+        self.output = output or f"{checkpoint or base}/output"
+        self.checkpoint = checkpoint or f"{self.output}/_checkpoint"
         self.name = f"{job}-{base.rsplit('/', 1)[-1][:12]}"
+        bind(spark, self.checkpoint, self.output)
 
 
 def per_batch_changelog(location: str, columns: list[str]):

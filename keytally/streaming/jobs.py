@@ -8,6 +8,8 @@ event-time watermark on ``ts``, as their closing rule requires.
 
 With the default trigger a job processes all input and returns its table.
 Given another ``trigger`` it keeps running and returns its streaming queries.
+Called again with the same ``output``, a job takes in what is new since its
+last run: the checkpoint lies in the output folder unless one is given.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from keytally.plans import topic_health as topic_health_plans
 from keytally.plans._common import latest
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, plus_ms, utc_day
 from keytally.plans.state_tables import WINDOW_STATE, _window_part, upsert
+from keytally.session import run_folder
 from keytally.sources import fs
 from keytally.sources import tables as vt
 from keytally.sources.topics import read_table, table_path
@@ -198,7 +201,7 @@ def cascade_job(spark: SparkSession, root: str, first: str = "30 seconds", secon
     answers from ``folder`` at any time.
     """
     check_window_size(second, first)
-    base = folder or Folders(spark, "cascade").output
+    base = folder or run_folder(spark, "cascade")
     partials, log = f"{base}/partials", f"{base}/window_log"
     buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), first, delay)
     tier1 = run(buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
@@ -304,7 +307,7 @@ def stream_leaderboard_refresh(spark: SparkSession, root: str, as_of=None, n: in
     def refresh(batch: DataFrame, batch_id: int) -> None:
         compacted = upsert(lb.lookback_filter(batch, rng), state, ["window_start", "key"], WINDOW_STATE,
                            _window_part())
-        totals = compacted.groupBy("key").agg(F.sum("total").alias("total"))
+        totals = lb.lookback_filter(compacted, rng).groupBy("key").agg(F.sum("total").alias("total"))
         vt.replace_table(totals, board, F.lit("all"))
 
     running = _running(run(stream.writeStream.foreachBatch(refresh).option("checkpointLocation", folders.checkpoint),

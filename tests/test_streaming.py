@@ -385,3 +385,47 @@ def test_upserts_of_two_writers_both_stay(spark, monkeypatch):
 
     monkeypatch.setattr(vt, "replace_partitions", interrupted)
     assert sorted(r.key for r in put("c", 3).collect()) == ["a", "b", "c"]
+
+
+def _lines(spark, root, *records):
+    """Land lines (offset, seconds, client) of one topic partition as a new file."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(0, o, t0 + dt.timedelta(seconds=s), None, f"x|{k}") for o, s, k in records]
+    spark.createDataFrame(rows, schemas.RAW_RECORDS).coalesce(1).write.mode("append").parquet(table_path(root, "raw_records"))
+
+
+def test_a_second_run_into_the_same_output_takes_in_what_is_new(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    jobs_of_lines = {"alltime": jobs.alltime_count_job, "buckets": jobs.bucket_ingest_job, "archive": jobs.raw_archive_job,
+                     "dedup": jobs.stream_dedup, "late": jobs.stream_late_record_split,
+                     "alerts": lambda *a, **k: jobs.stream_hot_key_alert(*a, threshold=1, **k)}
+    for first in (0, 10):
+        _lines(spark, root, *[(o, 60 * o, "ab"[o % 2]) for o in range(first, first + 10)])
+        got = {name: job(spark, root, output=f"{out}/{name}") for name, job in jobs_of_lines.items()}
+    assert {r.key: r.total for r in got["alltime"].collect()} == {"a": 10, "b": 10}
+    for name in ("archive", "dedup", "late"):
+        assert sorted(r.offset for r in got[name].collect()) == list(range(20))
+    # the newest record's bucket and window stay open
+    assert got["buckets"].count() == got["buckets"].select("ts").distinct().count() == 19
+    assert got["alerts"].count() == got["alerts"].select("window_start").distinct().count() == 19
+
+
+def test_a_second_run_of_the_window_changelog_keeps_the_newest_totals(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+    for upto in (3, 4):
+        for o in range(upto - 3 if upto == 3 else 3, upto):
+            spark.createDataFrame([(0, o, t0, "a", 10)], schemas.PARTIALS).write.mode("append").parquet(table_path(root, "partials"))
+        got = jobs.window_ingest_job(spark, root, max_files_per_trigger=1, output=f"{out}/log")
+        assert [r.total for r in got.collect()] == [10 * upto]
+
+
+def test_an_output_accepts_no_other_checkpoint(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _lines(spark, root, (0, 0, "a"))
+    assert jobs.stream_dedup(spark, root, checkpoint=f"{out}/ck").count() == 1
+    _lines(spark, root, (1, 1, "a"))
+    assert jobs.stream_dedup(spark, root, checkpoint=f"{out}/ck").count() == 2  # its output lies with it
+    for checkpoint, output in (("new", "ck/output"), ("ck", "new")):
+        with pytest.raises(ValueError, match="checkpoint"):
+            jobs.stream_dedup(spark, root, checkpoint=f"{out}/{checkpoint}", output=f"{out}/{output}")
