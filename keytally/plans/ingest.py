@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import records as rec
 from keytally.operators import rollup
+from keytally.operators import visits
 from keytally.operators.lateness import DEFAULT_CHUNK, late_record_split as _late_split
 from keytally.plans._common import table
 from keytally.session import run_folder
@@ -122,6 +123,11 @@ def on_time_bucket_count(spark: SparkSession, root: str, chunk: int = DEFAULT_CH
     return rollup.bucket_count(kept, "30 seconds")
 
 
+def client_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    """Each client's records grouped into visits that ``gap`` of silence separates."""
+    return visits.client_visits(_keyed(spark, root, "ts"), gap)
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 
 KEY_BY_LAST_FIELD_SQL = f"""SELECT "partition", "offset", ts, {key_of()} AS key, value
@@ -190,3 +196,9 @@ SELECT {plus_ms(floor_ms("ts", 30000), 100)} AS ts, {key_of()} AS key, count(*)
 WHERE {key_of()} IS NOT NULL
   AND NOT coalesce(epoch_ms(ts) // 30000 < epoch_ms(prev_max) // 30000, false)
 GROUP BY ALL"""
+
+CLIENT_SESSIONS_SQL = f"""WITH r AS (SELECT key, ts, ts - lag(ts) OVER (PARTITION BY key ORDER BY ts) AS silence
+  FROM ({KEYED_RECORDS})),
+v AS (SELECT key, ts, count(*) FILTER (WHERE silence IS NULL OR silence > INTERVAL 30 MINUTE)
+  OVER (PARTITION BY key ORDER BY ts) AS visit FROM r)
+SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS records FROM v GROUP BY key, visit"""

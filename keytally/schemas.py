@@ -48,6 +48,17 @@ OFFSET_COMMITS = T.StructType([
     T.StructField("commit_ts", T.TimestampType()),
 ])
 
+# The window changelog as the broker stored it, with the time each update was published.
+WINDOW_TOPIC = T.StructType([
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("publish_ts", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("total", T.LongType()),
+])
+
 BY_NAME = {
     "raw_records": RAW_RECORDS,
     "partials": PARTIALS,
@@ -55,6 +66,7 @@ BY_NAME = {
     "count_log": COUNT_LOG,
     "topic_dump": TOPIC_DUMP,
     "offset_commits": OFFSET_COMMITS,
+    "window_topic": WINDOW_TOPIC,
 }
 
 # Compacted current state of the changelogs: one row per key, with the winning seq.

@@ -15,7 +15,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["raw_records", "partials", "window_log", "count_log", "topic_dump", "offset_commits"]
+TABLES = ["raw_records", "partials", "window_log", "count_log", "topic_dump", "offset_commits", "window_topic"]
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keytally.plans import dumps, ingest, leaderboards, reconcile, state_tables, topic_health
+from keytally.plans import dumps, ingest, leaderboards, publishing, reconcile, state_tables, topic_health
 from tests.conftest import assert_same_rows, duck_for
 
 # (job, reference SQL, whether row order is part of the result)
@@ -26,6 +26,10 @@ CASES = {
     "hot_key_share": (ingest.hot_key_share, ingest.HOT_KEY_SHARE_SQL, False),
     "key_variant_report": (ingest.key_variant_report, ingest.KEY_VARIANT_REPORT_SQL, False),
     "on_time_bucket_count": (ingest.on_time_bucket_count, ingest.ON_TIME_BUCKET_COUNT_SQL, False),
+    "client_sessions": (ingest.client_sessions, ingest.CLIENT_SESSIONS_SQL, False),
+    "leaderboard_settling_report": (publishing.leaderboard_settling_report,
+                                    publishing.LEADERBOARD_SETTLING_REPORT_SQL, False),
+    "tier_delay_report": (publishing.tier_delay_report, publishing.TIER_DELAY_REPORT_SQL, False),
     "lookback_leaderboard": (leaderboards.lookback_leaderboard, leaderboards.LOOKBACK_LEADERBOARD_SQL, True),
     "lookback_filter": (leaderboards.lookback_filter, leaderboards.LOOKBACK_FILTER_SQL, False),
     "latest_per_window": (leaderboards.latest_per_window, leaderboards.LATEST_PER_WINDOW_SQL, False),
