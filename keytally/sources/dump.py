@@ -105,10 +105,27 @@ def dump_partition_summary(dump: DataFrame) -> DataFrame:
                     "tombstones", "min_ts", "max_ts"))
 
 
+def encode_records(df: DataFrame, layout: str, key: str = "key", value: str = "n", time_col: str = "ts",
+                   window: str = "window_start") -> DataFrame:
+    """Wire form (key, value, timestamp) of records under ``layout``, with their position if they have one.
+
+    Each record keeps its own event time. 'windowed' takes the start of the window from ``window``.
+    """
+    forms = {
+        "string": lambda: (F.encode(F.col(key), "UTF-8"), F.encode(F.col(value), "UTF-8")),
+        "long": lambda: (F.encode(F.col(key), "UTF-8"), long_to_bytes(value)),
+        "windowed": lambda: (window_key_bytes(key, window), long_to_bytes(value)),
+    }
+    if layout not in forms:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+    key_bytes, value_bytes = forms[layout]()
+    return df.select(*[c for c in ("partition", "offset") if c in df.columns], F.col(time_col).alias("timestamp"),
+                     key_bytes.alias("key"), value_bytes.alias("value"))
+
+
 def encode_string_long(df: DataFrame, key: str = "key", value: str = "n", time_col: str = "ts") -> DataFrame:
     """Wire form of string/long records, keeping each record's own event time."""
-    return df.select("partition", "offset", F.col(time_col).alias("timestamp"),
-                     F.encode(F.col(key), "UTF-8").alias("key"), long_to_bytes(value).alias("value"))
+    return encode_records(df, "long", key, value, time_col)
 
 
 def encode_window_changelog(log: DataFrame) -> DataFrame:

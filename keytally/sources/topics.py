@@ -8,13 +8,16 @@ filter, since a file stream source watches folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keytally import schemas
 from keytally.functions.timefmt import utc_date
+from keytally.functions.wire import bytes_to_long, long_to_bytes
 from keytally.session import use_utc
 from keytally.sources import fs
+from keytally.sources.dump import encode_records
 
 
 def table_path(root: str, name: str) -> str:
@@ -71,17 +74,45 @@ def topic_sink(df: DataFrame, location: str, layout: str | None = None, key: str
                time_col: str = "ts") -> None:
     """Append records to a topic location with their own event time, optionally in wire form.
 
-    ``layout='long'`` writes the string/long wire layout (key bytes, 8-byte
-    value) with ``timestamp`` and ``dt`` from ``time_col``; without a layout
-    the typed columns are written as they are.
+    With ``layout`` 'string', 'long' or 'windowed' keys and values are written as that layout's bytes, with
+    ``timestamp`` and ``dt`` from ``time_col``; without one the typed columns are written as they are.
     """
     if layout is None:
         append_topic(df, location, time_col)
-        return
-    if layout != "long":
-        raise ValueError("layout must be None or 'long'")
-    from keytally.sources.dump import encode_string_long
-
-    wire = encode_string_long(df, key, value, time_col)
-    (wire.withColumn("dt", utc_date("timestamp"))
-         .write.mode("append").partitionBy("dt").parquet(location))
+    else:
+        append_topic(encode_records(df, layout, key, value, time_col), location, "timestamp")
+
+
+def in_topic_order(records: DataFrame) -> DataFrame:
+    """Each record once, in ranges of (partition, offset) that follow each other, each sorted.
+
+    Written as files, the ranges keep the order of every topic partition, and one that holds most records
+    is spread over many tasks. Copies of a record meet in its range, so one shuffle does both.
+    """
+    return (records.repartitionByRange("partition", "offset").distinct()
+                   .sortWithinPartitions("partition", "offset"))
+
+
+def kafka_rows(wire: DataFrame) -> DataFrame:
+    """Records in wire form (timestamp, key, value) as rows for Spark's Kafka sink.
+
+    The sink can't set a record's time, so the event time travels in the header ``event_time``, as epoch
+    milliseconds in 8 bytes. :func:`event_time` reads it.
+    """
+    header = F.struct(F.lit("event_time").alias("key"), long_to_bytes(F.unix_millis("timestamp")).alias("value"))
+    return wire.select("key", "value", F.array(header).alias("headers"))
+
+
+def event_time(headers: str = "headers") -> Column:
+    """Event time from the headers of a Kafka record read with ``includeHeaders``; null if there is none."""
+    found = F.filter(F.col(headers), lambda h: h["key"] == "event_time")
+    return F.timestamp_millis(bytes_to_long(F.get(found, 0)["value"]))
+
+
+def write_kafka(wire: DataFrame, servers: str, topic: str) -> None:
+    """Publish records in wire form to a Kafka topic; needs the Kafka connector and is untested without one.
+
+    Records of one key go to one topic partition. Tasks publish side by side, so only records of one task
+    keep their order.
+    """
+    (kafka_rows(wire).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())

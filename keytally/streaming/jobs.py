@@ -129,13 +129,13 @@ def alltime_count_job(spark: SparkSession, root: str,
 # ---- tier 1: closed buckets -----------------------------------------------------------------
 
 def closed_buckets(stream: DataFrame, size: str = "30 seconds", delay: str = "0 seconds",
-                   delimiter: str = DELIMITER) -> DataFrame:
+                   delimiter: str = DELIMITER, dedupe: bool = True) -> DataFrame:
     """Tier 1 on a stream: per (bucket, key) counts, emitted once the watermark passes the bucket."""
     keyed = (stream.select("partition", "offset", "ts", last_field("value", delimiter).alias("key"))
-                   .withWatermark("ts", delay)
-                   .dropDuplicatesWithinWatermark(["partition", "offset"])
-                   .where(F.col("key").isNotNull()))
-    counts = keyed.groupBy(F.window("ts", size), "key").agg(F.count(F.lit(1)).alias("n"))
+                   .withWatermark("ts", delay))
+    if dedupe:
+        keyed = keyed.dropDuplicatesWithinWatermark(["partition", "offset"])
+    counts = keyed.where(F.col("key").isNotNull()).groupBy(F.window("ts", size), "key").agg(F.count(F.lit(1)).alias("n"))
     stamp = shift_micros(F.col("window.start"), STAMP_OFFSET_US)
     return counts.select(stamp.alias("ts"), "key", "n", utc_date(stamp).alias("dt"))
 
