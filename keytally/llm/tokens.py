@@ -28,6 +28,13 @@ class ByteBpe:
         self._any, self._single = (
             tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             for name, pattern in (("any", SPLIT), ("single", _SPLIT_SINGLE_SPACES)))
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self._lengths[rank] = len(token)
+
+    def lengths(self) -> np.ndarray:
+        """Number of bytes of each id's token."""
+        return self._lengths
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text, four bytes each."""
