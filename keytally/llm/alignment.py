@@ -11,7 +11,6 @@ ids once, whatever the number of its documents, so little is shuffled; the count
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -29,38 +28,21 @@ from keytally.llm.tokens import ByteBpe
 BLOCK_PAIRS = 1_000_000
 # Groups with more links are expanded over their distinct ids only.
 _LARGE = 1 << 16
-_CACHED_WORDS = 200_000
-_WORD = re.compile(" +[^ ]*")
 _SIDE = 32  # bits of a pair's code that hold the second id
 
 
 class PieceBpe:
-    """Encodes texts with a sentencepiece BPE model that cuts words at spaces.
-
-    No piece reaches from a word into the next one's leading spaces, so words are encoded one by one and
-    those seen before are looked up.
-    """
+    """Encodes texts with a sentencepiece BPE model, which puts a space before a text."""
 
     def __init__(self, path: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = map(self._model.id_to_piece, range(self._model.get_piece_size()))
         self.bytes = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
                       for i, piece in enumerate(pieces)]
-        # The model puts a space before what it is given, but gives nothing for an empty text.
-        self._first = {" ": [self._model.piece_to_id("▁")]}
-        self._seen = dict(self._first)
 
     def encode(self, text: str) -> list[int]:
-        """Ids of the whole text with a space before it."""
-        ids: list[int] = []
-        for word in _WORD.findall(f" {text}"):
-            found = self._seen.get(word)
-            if found is None:
-                if len(self._seen) >= _CACHED_WORDS:
-                    self._seen = dict(self._first)
-                found = self._seen[word] = self._model.encode(word[1:], num_threads=1)
-            ids += found
-        return ids
+        """Ids of the whole text."""
+        return self._model.encode(text, num_threads=1)
 
 
 def groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
