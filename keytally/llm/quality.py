@@ -19,17 +19,35 @@ from pyspark.sql import functions as F
 # Rated documents that the model is fitted on, at most; those with the smallest hashes are taken.
 SAMPLE_DOCUMENTS = 6000
 # Documents are selected from this chance of being clean and good; low, so that few good ones are lost.
-SELECT_FROM = 0.3
+SELECT_FROM = 0.4
 # Hashes stay that occur this many standard deviations more or less often in some grades.
 SIGNIFICANT = 4.0
 
 
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,;:'-")
+
+
+def _share(name: bytes, part: int, whole: int) -> int:
+    """Trait for a share of the text, in steps of a tenth; shares under a twentieth are none."""
+    return crc32(b"%s=%d" % (name, min(9, 10 * part // whole) + 1 if 20 * part >= whole else 0))
+
+
 def features(text: str | None) -> set[int]:
-    """Hashed traits of the words of a whole text: the word, how it starts, how it ends, and capitals."""
-    found = set()
-    for word in set((text or "").encode().split()):
+    """Hashed traits of a whole text.
+
+    Of each word: itself, how it starts, how it ends, and capitals. Of all words: which share has unusual
+    marks, is in capitals, or repeats the word before.
+    """
+    found, raw = set(), (text or "").encode()
+    every = raw.split()
+    for word in set(every):
         plain = word.lower().strip(b".,;:")
         found.update((crc32(plain), crc32(b"<" + plain[:5]), crc32(word[-3:] + b">"), int(word.isupper())))
+    if every:
+        marked = len(raw) - len(raw.translate(None, _MARKS))
+        found.update((_share(b"marks", min(marked, len(every)), len(every)),
+                      _share(b"capitals", sum(map(bytes.isupper, every)), len(every)),
+                      _share(b"again", sum(map(bytes.__eq__, every, every[1:])), len(every))))
     return found
 
 

@@ -39,6 +39,17 @@ def test_documents_are_separated(spark, data_root):
     assert row.clean > 0.98 and row.other < 0.1
 
 
+def test_unseen_documents_are_separated(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", quality.rating(F.col("quality"), F.col("toxic")).alias("grade"))
+    rated = spark.read.parquet(f"{root}/documents.parquet").join(labels.where("grade is not null"), "doc_id")
+    half = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2
+    graded = quality.grade(rated.where(half == 0), quality.fit(rated.where(half == 1), 3))
+    chosen = (F.col("tails")[1] >= quality.SELECT_FROM).cast("int")
+    row = graded.agg(F.avg(F.when(F.col("grade") == 2, chosen)).alias("clean"), F.avg(F.when(F.col("grade") < 2, chosen)).alias("other")).first()
+    assert row.clean > 0.98 and row.other < 0.1
+
+
 def test_odd_rows(odd_documents, no_documents):
     model = quality.fit(no_documents.withColumn("grade", F.lit(1)), 3)
     assert quality.grade(odd_documents, model).count() == odd_documents.count()
