@@ -23,6 +23,10 @@ from keytally.llm.tokens import ByteBpe
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
+# What the vocabulary's tokenizer gives an id of its own wherever it stands in a text.
+SPECIAL = {"<|endoftext|>": 50256}
+# Documents packed together at most, so that many short ones take no more memory than few long ones.
+_CHUNK_DOCUMENTS = 4096
 
 
 def balanced_windows(lengths: list[int], windows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +106,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end = ByteBpe(vocabulary), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        bpe, end = ByteBpe(vocabulary, SPECIAL), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         names, waiting, held = ["doc", "start", "ids", "doc_tokens", "sequence_id", "offset"], [], 0
 
@@ -121,7 +125,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
                 ids = bpe.encode(text.as_py() or "") + end
                 waiting.append((doc, ids))
                 held += len(ids) // 4
-                if held >= chunk_tokens:
+                if held >= chunk_tokens or len(waiting) >= _CHUNK_DOCUMENTS:
                     yield flush()
         if waiting:
             yield flush()

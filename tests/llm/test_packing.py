@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keytally.llm import packing
 from keytally.llm.tokens import ByteBpe
@@ -31,14 +32,13 @@ def test_window_count_rises_when_a_window_overflows():
 def test_encoding_equals_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
-    whole.encode_special_tokens = True
-    bpe = ByteBpe(VOCABULARY)
-    for text in ["", "a  b", "It's\n\n 12ab  ", "é ü 漢字\tx", "plain words here.", "x<|endoftext|>y", " \n"]:
+    bpe = ByteBpe(VOCABULARY, packing.SPECIAL)
+    for text in ["", "a  b", "It's\n\n 12ab  ", "é ü 漢字\tx", "plain words here.", "x  <|endoftext|> y", "<|endoftext|>" * 2, " \n"]:
         assert np.frombuffer(bpe.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def check_sequences(docs, pieces):
-    bpe, by_doc, by_sequence = ByteBpe(VOCABULARY), defaultdict(list), defaultdict(list)
+    bpe, by_doc, by_sequence = ByteBpe(VOCABULARY, packing.SPECIAL), defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
         by_sequence[p.sequence_id].append((p.offset, len(p.ids) // 4))
@@ -78,3 +78,18 @@ def test_digest_matches_the_ids(odd_documents):
     bpe = ByteBpe(VOCABULARY)
     row = packing.piece_digests(odd_documents, VOCABULARY).where("doc_id = 5").first()
     assert row.ids_crc32 == zlib.crc32(bpe.encode("one") + bytes(4)) and row.length == row.doc_tokens
+
+
+def test_many_empty_texts_take_little_memory(spark):
+    import resource
+
+    import pyarrow as pa
+
+    def peak(batches):
+        yield pa.RecordBatch.from_pydict({"n": [sum(b.num_rows for b in batches)], "mb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024]})
+
+    empty = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text")).coalesce(1)
+    packed = packing.pack(empty, VOCABULARY).select("sequence_id", "offset")
+    assert packed.select("sequence_id").distinct().count() == 25 * 4 - 2  # 24 chunks of 4096 tokens and one of 1696
+    row = packed.mapInArrow(peak, "n long, mb long").first()
+    assert row.n == 100_000 and row.mb < 500
