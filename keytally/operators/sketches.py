@@ -1,10 +1,8 @@
 """Bounded-memory summaries with stated error.
 
-* Distinct keys per window: a bottom-k sketch (the k smallest 64-bit key
-  hashes). Fewer than k distinct hashes means the count is exact; otherwise
-  (k - 1) / u_k estimates it, with relative standard error about 1/sqrt(k).
-  ``row_number() <= k`` lets Spark keep at most k hashes per window in each
-  task before the shuffle.
+* Distinct keys: Spark's HyperLogLog sketches of 2**log_size registers, with a
+  relative standard error of about 1/sqrt(2**log_size). Up to some hundred keys
+  are counted exactly. Sketches of any periods can be united.
 * Heavy hitters: Misra-Gries summaries of at most ``ceil(1/eps)`` counters
   per task, merged by a grouped sum. Each estimate undercounts by at most
   eps * N and never overcounts.
@@ -16,7 +14,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.timefmt import floor_time, parse_duration
@@ -24,23 +22,37 @@ from keytally.session import ship_by_value
 
 ship_by_value(__name__)
 
-BOTTOM_K = 16384
-_TWO_64 = 18446744073709551616.0
-_TWO_63 = 9223372036854775808.0
-
-
-def approx_distinct_per_window(keyed: DataFrame, size: str = "1 minute", k: int = BOTTOM_K) -> DataFrame:
-    """Per window, distinct keys estimated from the k smallest key hashes (exact below k)."""
-    size_us = parse_duration(size)
-    hashes = (keyed.select(floor_time("ts", size_us).alias("window_start"),
-                           F.xxhash64("key").alias("_h"))
-                   .distinct())
-    w = Window.partitionBy("window_start").orderBy("_h")
-    bottom = hashes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    per_window = bottom.groupBy("window_start").agg(F.count(F.lit(1)).alias("_n"), F.max("_h").alias("_hk"))
-    u_k = (F.col("_hk").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(k - 1) / u_k).cast("long"))
-    return per_window.select("window_start", estimate.cast("long").alias("approx_keys"))
+LOG_SIZE = 14
+HOUR_US = 3_600_000_000
+
+
+def distinct_sketches(keyed: DataFrame, size: str = "1 minute", log_size: int = LOG_SIZE) -> DataFrame:
+    """Per window, a mergeable summary of its keys; copies of a record change nothing."""
+    # Hashes, as a sketch ignores the empty text, which is a key like others.
+    return keyed.groupBy(floor_time("ts", parse_duration(size)).alias("window_start")).agg(
+        F.hll_sketch_agg(F.xxhash64("key"), log_size).alias("sketch"))
+
+
+def approx_distinct_per_window(keyed: DataFrame, size: str = "1 minute", log_size: int = LOG_SIZE) -> DataFrame:
+    """Per window, the estimated number of distinct keys."""
+    return distinct_sketches(keyed, size, log_size).select(
+        "window_start", F.hll_sketch_estimate("sketch").alias("approx_keys"))
+
+
+def distinct_over_lookbacks(hourly: DataFrame, lookbacks=(1, 24, 168)) -> DataFrame:
+    """Distinct keys of the last hours, from hourly sketches (window_start, sketch).
+
+    One row (as_of, hours, approx_keys) per lookback for the end of every hour that has a sketch. Each
+    sketch is sent to the ends whose lookback holds it, and united there, in each task first.
+    """
+    end = F.unix_micros("window_start") + HOUR_US
+    asked = hourly.select(end.alias("end"))
+    spans = F.explode(F.array(*(F.lit(n).cast("long") for n in sorted(set(lookbacks)))))
+    sent = hourly.select("sketch", end.alias("first"), spans.alias("hours")).withColumn(
+        "end", F.explode(F.sequence("first", F.col("first") + (F.col("hours") - 1) * HOUR_US, F.lit(HOUR_US))))
+    return (sent.join(asked, "end", "left_semi").groupBy("end", "hours")
+                .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"))
+                .select(F.timestamp_micros("end").alias("as_of"), "hours", "approx_keys"))
 
 
 def _misra_gries(capacity: int):

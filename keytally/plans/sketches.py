@@ -13,11 +13,11 @@ from keytally.plans.leaderboards import in_lookback
 
 
 def approx_distinct_keys_per_window(spark: SparkSession, root: str, size: str = "1 minute",
-                                    k: int = sketches.BOTTOM_K, delimiter: str = DELIMITER) -> DataFrame:
-    """Approximate distinct clients per window, exact for windows with fewer than k clients."""
+                                    log_size: int = sketches.LOG_SIZE, delimiter: str = DELIMITER) -> DataFrame:
+    """Approximate distinct clients per window, exact for windows with few clients."""
     raw = table(spark, root, "raw_records")
     rows = raw.where(names_client("value", delimiter)).select("ts", last_field("value", delimiter).alias("key"))
-    return sketches.approx_distinct_per_window(rows, size, k)
+    return sketches.approx_distinct_per_window(rows, size, log_size)
 
 
 def approx_heavy_hitters(spark: SparkSession, root: str, phi: float = 0.01, eps: float = 0.001,

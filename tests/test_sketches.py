@@ -25,13 +25,13 @@ def test_approx_distinct_keys_per_window(spark, sf, duck):
 
 
 def test_approx_distinct_estimates_beyond_sketch_size(spark, sf, duck):
-    # A sketch of 64 hashes must estimate, not count, windows with more keys.
+    # A sketch of 64 registers must estimate, not count, windows with more keys.
     from keytally.operators.sketches import approx_distinct_per_window
     from keytally.operators.records import keyed_records
     from keytally.sources.topics import read_table
 
     keyed = keyed_records(read_table(spark, sf, "raw_records"), "ts")
-    got = approx_distinct_per_window(keyed, "1 day", k=64).collect()
+    got = approx_distinct_per_window(keyed, "1 day", log_size=6).collect()
     exact = dict(duck_rows(duck, f"""SELECT {floor_ms("ts", 86400000)}, count(DISTINCT key)
         FROM ({KEYED_RECORDS}) GROUP BY 1"""))
     for w, a in got:
@@ -105,3 +105,41 @@ def test_late_lag_quantiles(spark, sf, duck):
         hi = sum(1 for x in lags if x <= value + 1e-9)
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
     assert got[-1].lag_seconds == lags[-1]
+
+
+def _exact_lookbacks(duck, lookbacks):
+    """Exact distinct clients per (hour's end, lookback)."""
+    return {(h.replace(tzinfo=None), n): e for n in lookbacks for h, e in duck_rows(duck, f"""
+        WITH k AS (SELECT DISTINCT key, {floor_ms("ts", 3600000)} AS hour FROM ({KEYED_RECORDS})),
+        asked AS (SELECT DISTINCT hour + INTERVAL 1 HOUR AS h FROM k)
+        SELECT h, count(DISTINCT key) FROM asked JOIN k ON hour >= h - INTERVAL {n} HOUR AND hour < h GROUP BY h""")}
+
+
+def test_distinct_clients_of_lookbacks(spark, sf, duck):
+    from keytally.streaming.audience import distinct_clients_job
+
+    exact = _exact_lookbacks(duck, (1, 24, 168))
+    got = {(r.as_of, r.hours): r.approx_keys for r in distinct_clients_job(spark, sf).collect()}
+    assert got.keys() == exact.keys()
+    errors = [abs(got[k] - e) / e for k, e in exact.items()]
+    assert max(errors) <= 0.05 and sum(errors) / len(errors) <= 0.02
+
+
+def test_late_lines_reach_their_hour_after_a_restart(spark):
+    import datetime as dt
+    import tempfile
+
+    from keytally import schemas
+    from keytally.sources.topics import table_path
+    from keytally.streaming.audience import distinct_clients_job
+
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+    runs = [[(0, "a"), (10, "a"), (20, ""), (70, "b"), (200, "a")], [(30, "late"), (200, "c"), (0, "a")]]
+    for run in runs:
+        rows = [(0, i, t0 + dt.timedelta(minutes=m), None, k and f"x|{k}") for i, (m, k) in enumerate(run)]
+        spark.createDataFrame(rows, schemas.RAW_RECORDS).write.mode("append").parquet(table_path(root, "raw_records"))
+        got = distinct_clients_job(spark, root, lookbacks=(1, 3), output=f"{out}/hours")
+    # clients by hour: 0 has a, late and the empty one; 1 has b; 3 has a and c
+    assert {((r.as_of - t0).seconds // 3600, r.hours): r.approx_keys for r in got.collect()} == {
+        (1, 1): 3, (2, 1): 1, (4, 1): 2, (1, 3): 3, (2, 3): 4, (4, 3): 3}
