@@ -79,25 +79,23 @@ def _misra_gries(capacity: int):
     return summarize
 
 
-def heavy_hitter_summary(keyed: DataFrame, eps: float = 0.001) -> tuple[DataFrame, DataFrame]:
-    """(estimates per key, one-row total N) from Misra-Gries summaries of each task.
+def heavy_hitter_summary(keyed: DataFrame, eps: float = 0.001) -> DataFrame:
+    """(key, est) from Misra-Gries summaries of each task; the row without a key has the number of records N.
 
     Estimates never exceed the true count and fall short by at most eps * N.
     """
     capacity = math.ceil(1.0 / eps)
     summaries = keyed.select("key").mapInPandas(_misra_gries(capacity), "key string, cnt long")
-    estimates = (summaries.where(F.col("key").isNotNull())
-                          .groupBy("key").agg(F.sum("cnt").alias("est")))
-    total = summaries.where(F.col("key").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"))
-    return estimates, total
+    return summaries.groupBy("key").agg(F.sum("cnt").alias("est"))
 
 
 def heavy_hitters(keyed: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Every key with share >= phi and none below phi - eps, with est_count within eps * N."""
-    estimates, total = heavy_hitter_summary(keyed, eps)
-    n = total.scalar()
-    return (estimates.where(F.col("est") >= F.lit(phi - eps) * n)
-                     .select("key", F.col("est").cast("long").alias("est_count")))
+    summary = heavy_hitter_summary(keyed, eps)
+    # Both conditions look at the sums, so that N and the estimates come from one pass over the records.
+    n = summary.agg(F.max(F.when(F.col("key").isNull(), F.col("est")))).scalar()
+    return (summary.where(F.when(F.col("key").isNotNull(), F.col("est")) >= F.lit(phi - eps) * n)
+                   .select("key", F.col("est").cast("long").alias("est_count")))
 
 
 def approx_top_k(keyed: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
@@ -105,7 +103,7 @@ def approx_top_k(keyed: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame
 
     Each task keeps at least k counters, so k keys are returned if there are so many.
     """
-    estimates, _ = heavy_hitter_summary(keyed, min(eps, 1.0 / max(k, 1)))
+    estimates = heavy_hitter_summary(keyed, min(eps, 1.0 / max(k, 1))).where(F.col("key").isNotNull())
     return (estimates.orderBy(F.col("est").desc(), F.col("key").asc()).limit(k)
                      .select("key", F.col("est").cast("long").alias("est_total")))
 

@@ -89,3 +89,31 @@ def test_repair_of_a_period(spark):
             for start, stop in ((at(0, 1), at(2)), (None, at(2)), (None, None), (None, None))]
     assert [sorted(map(tuple, r)) for r in runs] == [
         [(8, at(1), at(2), "c", 0)], [(9, at(0), at(1), "a", 2)], [(10, at(2), at(3), "b", 1)], []]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_restored_topics(spark, data_root, size):
+    root = f"{data_root}/{size}"
+    assert_same_rows(republish.broker_restore_job(spark, root), duck_for(root), republish.BROKER_RESTORE_JOB_SQL)
+
+
+def test_a_restore_that_stopped_halfway_repeats_no_record(spark, data_root, monkeypatch):
+    root, folder = f"{data_root}/sf0.001", f"{_new_folder()}/topics"
+    move, moved = republish.fs.move_folder, []
+
+    def interrupted(session, source, target):
+        if len(moved) == 2:
+            moved.append("stopped")
+            raise OSError("stopped")
+        moved.append(target)
+        move(session, source, target)
+
+    monkeypatch.setattr(republish.fs, "move_folder", interrupted)
+    with pytest.raises(OSError, match="stopped"):
+        republish.broker_restore_job(spark, root, folder)
+    again = republish.broker_restore_job(spark, root, folder)
+    assert len(moved) == 5
+    assert_same_rows(again, duck_for(root), republish.BROKER_RESTORE_JOB_SQL)
+    # key 'a' and a window start of 2024-01-01 as bytes
+    window = spark.createDataFrame([("a", T0, 1)], "key string, window_start timestamp, n long")
+    assert encode_records(window, "windowed", time_col="window_start").first().key.hex().upper() == "610000018CC251F400"
