@@ -25,6 +25,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def boxed(df: DataFrame, *columns: Column) -> DataFrame:
+    """All columns of ``df`` as one struct ``row``, and ``columns``, whose names can then clash with none."""
+    return df.select(F.struct("*").alias("row"), *columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

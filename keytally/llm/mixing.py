@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.llm.common import WORD, written
+from keytally.llm.common import WORD, boxed, written
 
 # A source has so many blocks, and a block so many parts, at most; the last part used is whole.
 BLOCKS = 4096
@@ -59,12 +59,12 @@ def exponent(shares: DataFrame, target_entropy: float | None = None, max_repeats
 
 
 def _deal(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
-    """Documents with their source, block, part of the block and tokens, under names of their own."""
+    """Rows of ``docs`` with their source, block, part of the block and tokens."""
     who = [F.col(id_col), F.col(text_col)]
-    return docs.withColumns({
-        "_source": F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")),
-        "_block": F.pmod(F.xxhash64(F.lit(seed), *who), F.lit(BLOCKS)).cast("int"),
-        "_part": F.pmod(F.xxhash64(F.lit(seed + 1), *who), F.lit(BLOCKS)).cast("int")})
+    return boxed(docs, F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
+                 F.pmod(F.xxhash64(F.lit(seed), *who), F.lit(BLOCKS)).cast("int").alias("_block"),
+                 F.pmod(F.xxhash64(F.lit(seed + 1), *who), F.lit(BLOCKS)).cast("int").alias("_part"),
+                 token_count(F.col(text_col)).alias("_tokens"))
 
 
 def _place(epoch: Column, seed: int) -> Column:
@@ -83,8 +83,7 @@ def mix(docs: DataFrame, target_entropy: float | None = None, max_repeats: float
     together; an empty table gives no rows. Result columns replace equally named columns of ``docs``.
     """
     dealt = _deal(docs, id_col, text_col, source_col, seed)
-    parts = written(dealt.withColumn("_tokens", token_count(F.col(text_col)))
-                    .groupBy("_source", "_block", "_part").agg(F.sum("_tokens").alias("tokens")), "mixing")
+    parts = written(dealt.groupBy("_source", "_block", "_part").agg(F.sum("_tokens").alias("tokens")), "mixing")
     totals = parts.groupBy("_source").agg(F.sum("tokens").alias("total"))
     whole = totals.agg(F.sum("total")).first()[0] or 0
     shares = written(totals.withColumn("share", F.col("total") / F.lit(float(max(whole, 1)))), "mixing")
@@ -116,7 +115,7 @@ def mix(docs: DataFrame, target_entropy: float | None = None, max_repeats: float
     times = F.col("_whole") + F.coalesce(more, F.lit(False)).cast("int")
     used = (dealt.join(plan, "_source").withColumn("_times", times).where("_times > 0")
             .withColumn("_epoch", F.explode(F.sequence(F.lit(0), (F.col("_times") - 1).cast("int")))))
-    kept = [c for c in docs.columns if c not in ("epoch", "place")]
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("epoch", "place")]
     return used.select(*kept, F.col("_epoch").alias("epoch"), _place(F.col("_epoch").cast("long"), seed).alias("place"))
 
 

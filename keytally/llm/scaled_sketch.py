@@ -64,9 +64,13 @@ def with_next(docs: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
 
     The last row is followed by the first. Null ids come last; rows of one id follow by their hash.
     Rows are cut into ranges of ids. Each range also gets a copy of the row that follows it, so that
-    no task sees more than a range.
+    no task sees more than a range. The new columns replace equally named ones.
     """
     spark = docs.sparkSession
+    # Numbered names clash with none of those used here.
+    name = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    docs, id_col, followed = docs.toDF(*name.values()), name[id_col], [name[c] for c in carry]
+    added = {f"next_{c}": F.col(f"next_{name[c]}") for c in carry}
     ranges = 8 * shuffle_partitions(spark)
     at = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     rows = docs.withColumn("_at", at).withColumn("_x", F.col("_at").cast("double"))
@@ -81,9 +85,9 @@ def with_next(docs: DataFrame, id_col: str, carry: list[str]) -> DataFrame:
     own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy"))
     copy = F.struct(F.col("_before").alias("range"), F.lit(True).alias("copy"))
     rows = rows.withColumn("_to", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, copy))))
-    order = Window.partitionBy("_to.range").orderBy("_to.copy", F.desc("_at"), F.xxhash64(*carry))
-    return (rows.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in carry))
-            .where("not _to.copy").select(*docs.columns, *(f"next_{c}" for c in carry)))
+    order = Window.partitionBy("_to.range").orderBy("_to.copy", F.desc("_at"), F.xxhash64(*followed))
+    return (rows.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in followed)).where("not _to.copy")
+            .select(*(F.col(own).alias(c) for c, own in name.items() if c not in added), *(c.alias(new) for new, c in added.items())))
 
 
 def fingerprint_report(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.llm.common import boxed
+
 
 class Rule(NamedTuple):
     """A pattern whose ``group`` must have at least ``least`` characters; raise ``version`` on a change."""
@@ -122,10 +124,11 @@ def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
 
 
 def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the secrets of every text replaced; all rows stay."""
-    found = findings_by_path(docs, scan_unseen(docs, text_col=text_col), text_col, keep=tuple(docs.columns))
-    clean = redact(F.col(text_col), F.col("findings"))
-    return found.withColumn(text_col, F.when(F.size("findings") > 0, clean).otherwise(F.col(text_col))).select(docs.columns)
+    """``docs`` with the secrets of every text replaced; all rows and other columns stay."""
+    found = findings_by_path(boxed(docs), scan_unseen(docs, text_col=text_col), f"row.{text_col}", keep=("row",))
+    text = F.col("row")[text_col]
+    clean = F.when(F.size("findings") > 0, redact(text, F.col("findings"))).otherwise(text)
+    return found.select(*((clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def _listed(findings: Column) -> Column:

@@ -17,6 +17,23 @@ def odd_documents(spark):
     return spark.createDataFrame(rows, DOCUMENTS + ", key long")
 
 
+# Columns that operators use inside or add to their results.
+TAKEN = ["findings", "blob", "row", "_stop", "_source", "_block", "_part", "_times", "_tokens", "_range", "_before", "_at", "_to",
+         "tails", "expected_grade", "epoch", "place", "print", "size", "component_id"]
+
+
+@pytest.fixture
+def crowded_documents(spark):
+    """Documents with an extra column of every taken name, which holds that name and the document's id."""
+    rows = [(i, f"text number {i} with a few words", "en", "ab"[i % 2], 30, *(f"{name} {i}" for name in TAKEN)) for i in range(6)]
+    return spark.createDataFrame(rows, f"{DOCUMENTS}, " + ", ".join(f"`{name}` string" for name in TAKEN))
+
+
+def extras_kept(df):
+    """Whether every extra column that ``df`` still has holds what it held."""
+    return all(row[name] == f"{name} {row.doc_id}" for row in df.collect() for name in set(TAKEN) & set(df.columns))
+
+
 @pytest.fixture
 def no_documents(spark):
     return spark.createDataFrame([], DOCUMENTS)
