@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.common import boxed
+from keytally.session import run_folder
+from keytally.sources import fs
 
 
 class Rule(NamedTuple):
@@ -135,10 +137,25 @@ def _listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def secret_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per document of ``documents``: findings of each basic kind, a digest of them, and all spans."""
+def scan_into(ledger: str, versions: DataFrame, text_col: str = "text") -> DataFrame:
+    """Scan what the ledger stored in the folder ``ledger`` lacks, append it there, and return the whole ledger.
+
+    A folder that does not exist yet is an empty ledger. A pair that two runs scan at the same time is listed
+    twice, which changes no result.
+    """
+    spark = versions.sparkSession
+    known = spark.read.schema(LEDGER).parquet(ledger) if fs.exists(spark, ledger) else None
+    scan_unseen(versions, known, text_col).write.mode("append").parquet(ledger)
+    return spark.read.schema(LEDGER).parquet(ledger)
+
+
+def secret_report(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Per document of ``documents``: findings of each basic kind, a digest of them, and all spans.
+
+    Given the ``ledger`` folder of earlier runs, only contents and rule versions that are new to it are scanned.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = findings_by_path(docs, scan_unseen(docs))
+    found = findings_by_path(docs, scan_into(ledger or f"{run_folder(spark, 'secrets')}/ledger", docs))
 
     def of(*kinds: str) -> Column:
         return F.filter("findings", lambda f: f["kind"].isin(*kinds))
