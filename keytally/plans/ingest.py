@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import records as rec
 from keytally.operators import rollup
-from keytally.operators import visits
+from keytally.operators import networks, visits
 from keytally.operators.lateness import DEFAULT_CHUNK, late_record_split as _late_split
 from keytally.plans._common import table
 from keytally.session import run_folder
@@ -128,6 +128,11 @@ def client_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") ->
     return visits.client_visits(_keyed(spark, root, "ts"), gap)
 
 
+def busy_network_report(spark: SparkSession, root: str, one_in: int = 100) -> DataFrame:
+    """Networks that send a large share of all lines beyond what their busiest members explain."""
+    return networks.busy_networks(rollup.count_by_key(_keyed(spark, root)), one_in)
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 
 KEY_BY_LAST_FIELD_SQL = f"""SELECT "partition", "offset", ts, {key_of()} AS key, value
@@ -202,3 +207,19 @@ CLIENT_SESSIONS_SQL = f"""WITH r AS (SELECT key, ts, ts - lag(ts) OVER (PARTITIO
 v AS (SELECT key, ts, count(*) FILTER (WHERE silence IS NULL OR silence > INTERVAL 30 MINUTE)
   OVER (PARTITION BY key ORDER BY ts) AS visit FROM r)
 SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS records FROM v GROUP BY key, visit"""
+
+_BYTE = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BUSY = "rest * 100 >= (SELECT sum(records) FROM b4)"
+
+
+def _wider_blocks(numbers: int) -> str:
+    """Blocks with so many numbers, without what the level below has reported."""
+    return f"""b{numbers} AS (SELECT array_to_string(string_split(block, '.')[:{numbers}], '.') AS block,
+  sum(records) AS records, sum(CASE WHEN {_BUSY} THEN 0 ELSE rest END) AS rest FROM b{numbers + 1} GROUP BY 1)"""
+
+
+BUSY_NETWORK_REPORT_SQL = (
+    f"WITH b4 AS (SELECT key AS block, count(*) AS records, count(*) AS rest FROM ({KEYED_RECORDS}) "
+    f"WHERE regexp_full_match(key, '{_BYTE}([.]{_BYTE}){{3}}') GROUP BY key), {', '.join(map(_wider_blocks, (3, 2, 1)))} "
+    + " UNION ALL ".join(f"SELECT block, CAST({8 * n} AS BIGINT) AS bits, CAST(records AS BIGINT) AS records, "
+                         f"CAST(rest AS BIGINT) AS rest FROM b{n} WHERE {_BUSY}" for n in (4, 3, 2, 1)))

@@ -26,6 +26,7 @@ CASES = {
     "hot_key_share": (ingest.hot_key_share, ingest.HOT_KEY_SHARE_SQL, False),
     "key_variant_report": (ingest.key_variant_report, ingest.KEY_VARIANT_REPORT_SQL, False),
     "on_time_bucket_count": (ingest.on_time_bucket_count, ingest.ON_TIME_BUCKET_COUNT_SQL, False),
+    "busy_network_report": (ingest.busy_network_report, ingest.BUSY_NETWORK_REPORT_SQL, False),
     "client_sessions": (ingest.client_sessions, ingest.CLIENT_SESSIONS_SQL, False),
     "leaderboard_settling_report": (publishing.leaderboard_settling_report,
                                     publishing.LEADERBOARD_SETTLING_REPORT_SQL, False),
