@@ -12,16 +12,26 @@ from keytally.session import run_folder
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` as a Parquet table in the cluster's shared folder, read back.
 
-    Later steps then don't repeat the work, survive lost executors, and know the table's size.
+    Later steps then don't repeat the work, survive lost executors, and know the table's size. Once the
+    table is complete, the shuffle files that led to it are removed.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
