@@ -157,7 +157,8 @@ def _scorer(root: np.ndarray):
 
 def _root(tops: DataFrame) -> np.ndarray:
     """The two shortest depths, from at most 256 * 255 sums."""
-    sums = tops.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log"))).toPandas()
+    sums = tops.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log")))
+    sums = written(sums, "context_tree").toPandas()
     zeros, ones, longer = np.zeros((3, 1 << 16))
     for into, c in ((zeros, "zeros"), (ones, "ones"), (longer, "log")):
         into[sums["node"].to_numpy(np.int64)] = sums[c]

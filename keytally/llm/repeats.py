@@ -150,7 +150,9 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
 
     asked = met.where("asked")
     groups = 1 + asked.count() // _STRIPS_PER_GROUP
-    contents = _contents(rows, asked, kind).withColumn("group", F.pmod(F.hash("route"), F.lit(groups)))
+    # Texts are shuffled once: for the strips' contents, and to meet what was found.
+    placed = rows.repartition("doc", "text_id")
+    contents = _contents(placed, asked, kind).withColumn("group", F.pmod(F.hash("route"), F.lit(groups)))
     dtype = kind.values("").dtype
 
     def decide(group: pa.Table) -> pa.Table:
@@ -171,7 +173,7 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
     repeats = (met.join(decided, ["anchor", "print", "n", "again"])
                .select("doc", "text_id", (F.col("start") + F.col("first")).alias("start"), F.col("length").alias("n"))
                .groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
-    return rows.join(repeats, ["doc", "text_id"], "left").select(
+    return placed.join(repeats, ["doc", "text_id"], "left").select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc"), "text", "repeats")
 
 
