@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.session import run_folder
+from keytally.sources import fs
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,8 +24,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
     Later steps then don't repeat the work, survive lost executors, and know the table's size. Once the
     table is complete, the shuffle files that led to it are removed.
     """
+    return _stored(df, run_folder(df.sparkSession, job))
+
+
+@contextmanager
+def passing(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """As :func:`written`, for a table that nothing reads after the ``with`` block, which removes it."""
+    path = run_folder(df.sparkSession, job)
+    try:
+        yield _stored(df, path)
+    finally:
+        fs.remove_folder(df.sparkSession, path)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = run_folder(spark, job)
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:

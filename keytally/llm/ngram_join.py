@@ -7,7 +7,8 @@ some fragment is equal in both, so documents meet only where a whole fragment is
 cut by the size of the set. Sets so sparse that too many fragments are empty also meet under the
 first n-grams of the order, of which similar sets share one.
 
-Verification: the overlap of a pair is counted in each fragment separately and summed.
+Verification: the overlap of a pair is counted in one fragment after the other and summed. A pair leaves
+as soon as the fragments still to come can't make it similar.
 
 Equal sets are one class, which takes part once. Where many classes meet, all are compared with a few
 of them first. What that leaves apart is compared in blocks, inside tasks that return only the links
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.llm.common import written
+from keytally.llm.common import passing, written
 from keytally.llm.components import components
 from keytally.llm.rolling import Spans, mixed, word_hashes
 
@@ -33,6 +34,7 @@ from keytally.llm.rolling import Spans, mixed, word_hashes
 _SIZE_STEP = 1.25
 # Fragments in which overlaps are counted.
 _PARTS = 4
+_GRAMS = [f"grams_{i}" for i in range(_PARTS)]
 # Classes of one meeting that all others are compared with first.
 _CENTRES = 4
 # Documents in a block of a family, and n-grams whose overlaps are counted at a time.
@@ -92,30 +94,38 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: float
 
 
 def _parts(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: DataFrame) -> DataFrame:
-    """Fragments (id, part, grams) of the wanted documents' sets."""
+    """The wanted documents' sets (id, grams_0, grams_1, ...), each fragment in a column of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, part, grams = [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            parts = [[] for _ in range(_PARTS)]
+            for text in batch.column(1):
                 own = ngrams(text.as_py(), n)
                 cuts = np.searchsorted(own, [np.uint64((i << 64) // _PARTS) for i in range(1, _PARTS)])
-                for i, piece in enumerate(np.split(own, cuts)):
-                    ids.append(doc), part.append(i), grams.append(piece.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(part, pa.int32()),
-                                              pa.array(grams, pa.list_(pa.int64()))], ["id", "part", "grams"])
+                for part, piece in zip(parts, np.split(own.view(np.int64), cuts)):
+                    part.append(piece)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(part, pa.list_(pa.int64())) for part in parts)],
+                                             ["id", *_GRAMS])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(run, "id long, part int, grams array<long>")
+    return texts.join(wanted, "id").dropDuplicates(["id"]).mapInArrow(
+        run, ", ".join(["id long", *(f"{grams} array<long>" for grams in _GRAMS)]))
 
 
 def _similar(pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (a, b, size_a, size_b) whose overlaps sum up to the similarity."""
+    """Those of ``pairs`` (a, b, size_a, size_b) whose overlaps sum up to the similarity.
+
+    Each fragment is a step of its own, so that only one fragment of the sets is shuffled at a time.
+    """
     percent = round(similarity * 100)
-    of_a, of_b = (parts.select(F.col("id").alias(x), "part", F.col("grams").alias(f"grams_{x}")) for x in "ab")
-    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    counted = pairs.join(of_a, "a").join(of_b, ["b", "part"]).groupBy("a", "b", "size_a", "size_b").agg(
-        F.sum(overlap).alias("both"))
-    return counted.where(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
+    left = pairs.select("*", F.lit(0).alias("both"), F.col("size_a").alias("left_a"), F.col("size_b").alias("left_b"))
+    for grams in _GRAMS:
+        of_a, of_b = (parts.select(F.col("id").alias(x), F.col(grams).alias(f"grams_{x}")) for x in "ab")
+        counted = left.join(of_a, "a").join(of_b, "b").select(
+            "a", "b", "size_a", "size_b", (F.col("both") + F.size(F.array_intersect("grams_a", "grams_b"))).alias("both"),
+            *((F.col(f"left_{x}") - F.size(f"grams_{x}")).alias(f"left_{x}") for x in "ab"))
+        most = F.col("both") + F.least("left_a", "left_b")
+        left = written(counted.where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)), "ngram_join")
+    return left.select("a", "b")
 
 
 def _within_families(met: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
@@ -157,7 +167,8 @@ def _within_families(met: DataFrame, parts: DataFrame, similarity: float) -> Dat
                 return pa.table({"a": ids[least], "b": ids})
             least = lower
 
-    return dealt.join(parts, "id").groupBy("family", "low", "high").applyInArrow(link, "a long, b long").where("a <> b")
+    sets = parts.select("id", F.concat(*_GRAMS).alias("grams"))
+    return dealt.join(sets, "id").groupBy("family", "low", "high").applyInArrow(link, "a long, b long").where("a <> b")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
@@ -169,21 +180,28 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     nothing. Rows of one id should hold one text; if not, they count as linked. A null id is never
     another's component. Other columns are ignored.
     """
-    sets = written(_sets(docs, id_col, text_col, n, similarity), "ngram_join")
-    known = sets.where("print is not null and id is not null")
-    # One shuffle brings the keys of a class together, one more those who share a key.
-    heads = known.groupBy("print", "size").agg(F.min(F.struct("id", "keys")).alias("head"))
-    crowd = F.count("*").over(Window.partitionBy("key"))
-    met = written(heads.select("head.id", "size", F.explode("head.keys").alias("key"))
-                  .withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
-    parts = written(_parts(docs, id_col, text_col, n, met.select("id").distinct()), "ngram_join")
+    # The keys take far more room than all else, and are not needed once it is known who meets.
+    with passing(_sets(docs, id_col, text_col, n, similarity), "ngram_join") as keyed:
+        sets = written(keyed.drop("keys"), "ngram_join")
+        known = sets.where("print is not null and id is not null")
+        classes = known.groupBy("print", "size").agg(F.min("id").alias("first"))
+        copies = written(known.join(classes, ["print", "size"]).where("id <> first"), "ngram_join")
+        heads = keyed.where("print is not null and id is not null").join(copies, ["id", "print", "size"], "left_anti")
+        crowd = F.count("*").over(Window.partitionBy("key"))
+        met = written(heads.select("id", "size", F.explode("keys").alias("key"))
+                      .withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
+    links = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
+    with passing(_parts(docs, id_col, text_col, n, met.select("id").distinct()), "ngram_join") as parts:
+        joined = components(_links(links, met, parts, similarity))
+    return sets.join(joined, "id", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
 
+def _links(links: DataFrame, met: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """``links`` (a, b) of copies, and such that connect all similar classes, from the keys under which they ``met``."""
     # The document that meets most others comes first: copies were likely made from it.
     fame = met.groupBy("id").agg(F.sum("crowd").alias("fame"))
     met = written(met.join(fame, "id"), "ngram_join")
-    classes = known.groupBy("print", "size").agg(F.min("id").alias("first"))
-    copies = known.select("id", "size", "print").join(classes, ["print", "size"]).where("id <> first")
-    links = written(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "ngram_join")
     order = Window.partitionBy("key").orderBy(F.desc("fame"), "id")
     ranked = written(met.withColumn("rank", F.row_number().over(order)), "ngram_join")
     centre = ranked.where(F.col("rank") <= _CENTRES).select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "rank")))
@@ -201,9 +219,7 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     still = written(group.join(group.groupBy("key").agg(apart.alias("apart")).where("apart"), "key").select("id", "key"), "ngram_join")
     if not still.isEmpty():
         links = written(links.union(_within_families(still, parts, similarity)), "ngram_join")
-    joined = components(links)
-    return sets.join(joined, "id", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return links
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

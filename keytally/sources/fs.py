@@ -45,6 +45,12 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _jvm_path(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _jvm_path(spark, path)
     stream = fs.open(p)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import uuid
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from keytally.llm import ngram_join
+from keytally.llm import common, ngram_join
 from keytally.llm.components import components
 
 
@@ -76,3 +78,13 @@ def test_components_of_long_chains(spark):
     links = [(int(a), int(b)) for a, b in zip(chain, chain[1:])] + [(100, 101), (100, 101), (102, 102)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(60)} | {100: 100, 101: 100, 102: 102}
+
+
+def test_keys_and_sets_are_removed_once_used(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "run_folder", lambda spark, job: f"{tmp_path}/{uuid.uuid4().hex}")
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words[i:])) for i in range(8)]
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    columns = {c for p in tmp_path.rglob("*.parquet") for c in pq.read_schema(p).names}
+    assert {r.component_id for r in got} == {0}
+    assert "print" in columns and not any(c == "keys" or c.startswith("grams") for c in columns)
