@@ -37,6 +37,8 @@ _PARTS = 4
 _GRAMS = [f"grams_{i}" for i in range(_PARTS)]
 # Classes of one meeting that all others are compared with first.
 _CENTRES = 4
+# Classes of one meeting that are compared pair by pair at most; larger meetings are compared in blocks.
+_FEW = 32
 # Documents in a block of a family, and n-grams whose overlaps are counted at a time.
 _FAMILY_BLOCK = 1000
 _SLICE = 1024
@@ -197,6 +199,14 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
+def _pairs(met: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b, size_a, size_b) of those who ``met`` (id, size, id_a, size_a) and whose sizes allow it."""
+    fits = F.least("size_a", "size") * 100 >= round(similarity * 100) * F.greatest("size_a", "size")
+    ends = F.array_sort(F.array(F.struct("id", "size"), F.struct(F.col("id_a").alias("id"), F.col("size_a").alias("size"))))
+    return met.where(fits).select(ends.alias("e")).distinct().select(*(F.col("e")[i][c].alias(name) for i, c, name in (
+        (0, "id", "a"), (1, "id", "b"), (0, "size", "size_a"), (1, "size", "size_b"))))
+
+
 def _links(links: DataFrame, met: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
     """``links`` (a, b) of copies, and such that connect all similar classes, from the keys under which they ``met``."""
     # The document that meets most others comes first: copies were likely made from it.
@@ -205,20 +215,23 @@ def _links(links: DataFrame, met: DataFrame, parts: DataFrame, similarity: float
     order = Window.partitionBy("key").orderBy(F.desc("fame"), "id")
     ranked = written(met.withColumn("rank", F.row_number().over(order)), "ngram_join")
     centre = ranked.where(F.col("rank") <= _CENTRES).select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "rank")))
-    fits = F.least("size_a", "size") * 100 >= round(similarity * 100) * F.greatest("size_a", "size")
-    ends = F.array_sort(F.array(F.struct("id", "size"), F.struct(F.col("id_a").alias("id"), F.col("size_a").alias("size"))))
-    pairs = (ranked.join(centre, "key").where("rank > rank_a").where(fits).select(ends.alias("e")).distinct()
-             .select(*(F.col("e")[i][c].alias(name) for i, c, name in (
-                 (0, "id", "a"), (1, "id", "b"), (0, "size", "size_a"), (1, "size", "size_b")))))
+    pairs = _pairs(ranked.join(centre, "key").where("rank > rank_a"), similarity)
     links = written(links.union(_similar(pairs, parts, similarity)), "ngram_join")
 
     # Meetings that are larger than the centres could cover, and not in one group yet.
     joined = written(components(links), "ngram_join").withColumnRenamed("component", "group")
-    group = ranked.select("id", "key").join(joined, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    group = ranked.join(joined, "id", "left").withColumn("group", F.coalesce("group", "id"))
     apart = (F.min("group") < F.max("group")) & (F.count("*") > _CENTRES + 1)
-    still = written(group.join(group.groupBy("key").agg(apart.alias("apart")).where("apart"), "key").select("id", "key"), "ngram_join")
-    if not still.isEmpty():
-        links = written(links.union(_within_families(still, parts, similarity)), "ngram_join")
+    still = written(group.join(group.groupBy("key").agg(apart.alias("apart")).where("apart"), "key")
+                    .select("id", "size", "key", "crowd", "rank", "group"), "ngram_join")
+    few = still.where(F.col("crowd") <= _FEW)
+    other = few.where(F.col("rank") > _CENTRES).select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "rank", "group")))
+    pairs = written(_pairs(few.join(other, "key").where("rank > rank_a and group <> group_a"), similarity), "ngram_join")
+    if not pairs.isEmpty():
+        links = written(links.union(_similar(pairs, parts, similarity)), "ngram_join")
+    many = still.where(F.col("crowd") > _FEW).select("id", "key")
+    if not many.isEmpty():
+        links = written(links.union(_within_families(many, parts, similarity)), "ngram_join")
     return links
 
 
