@@ -24,10 +24,47 @@ def state_before(spark: SparkSession, folder: str, batch_id: int, schema: T.Stru
     done = [int(n[len("seq="):]) for n in fs.list_names(spark, folder) if n.startswith("seq=")]
     earlier = [b for b in done if b < batch_id]
     if not earlier:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where("false")  # known to be empty, so joins with it are left out
     return spark.read.schema(schema).parquet(f"{folder}/seq={max(earlier)}")
 
 
+class BatchState:
+    """A table that every micro-batch writes anew from the one before, as ``<folder>/seq=<batch>``.
+
+    It takes the place of state in memory where that would grow with the input. A replayed batch starts from
+    the same tables as the first time. Of those written in this run only the last three are kept.
+    """
+
+    def __init__(self, folder: str, schema: T.StructType):
+        self.folder, self.schema = folder, schema
+        self._written: list[str] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table as the batches before ``batch_id`` left it."""
+        return state_before(spark, self.folder, batch_id, self.schema)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the table of ``batch_id`` and return it as stored."""
+        target = f"{self.folder}/seq={batch_id}"
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        self._written.append(target)
+        if len(self._written) > 3:
+            fs.remove_folder(rows.sparkSession, self._written.pop(0))
+        return rows.sparkSession.read.schema(self.schema).parquet(target)
+
+
+def publish_once(rows: DataFrame, batch_id: int, location: str, by: str | None = None) -> None:
+    """Append the rows of a micro-batch as ``<location>/seq=<batch>``; a replay leaves what was published alone.
+
+    They are written aside and renamed into place, so that a stream reading ``location`` takes each file once.
+    """
+    spark, target = rows.sparkSession, f"{location}/seq={batch_id}"
+    if not fs.exists(spark, target):
+        aside = f"{location}/_aside/{batch_id}-{uuid.uuid4().hex}"
+        (rows.write.partitionBy(by) if by else rows.write).parquet(aside)
+        fs.move_folder(spark, aside, target)
+
+
 _PAIR = "_pair"  # the same text in a checkpoint and in the output that it belongs to
 _OWN = {_PAIR, f".{_PAIR}.crc", "_checkpoint", "output"}
 

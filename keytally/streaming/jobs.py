@@ -1,10 +1,9 @@
 """Streaming jobs over the topic tables.
 
 A record is one (partition, offset); at-least-once delivery repeats some. The
-all-time counter, the archive, the dedupe job and the lateness split remember
-ranges of seen offsets (see :mod:`keytally.streaming.once`), so a copy is
-recognised however late it comes. The windowed tiers and the alert use an
-event-time watermark on ``ts``, as their closing rule requires.
+jobs remember ranges of seen offsets (see :mod:`keytally.streaming.once`), so a
+copy is recognised however late it comes. The windowed tiers and the alert keep
+their counts in tables beside the checkpoint, so memory does not limit them.
 
 With the default trigger a job processes all input and returns its table.
 Given another ``trigger`` it keeps running and returns its streaming queries.
@@ -14,14 +13,17 @@ last run: the checkpoint lies in the output folder unless one is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keytally import schemas
 from keytally.functions.keys import DELIMITER, last_field
-from keytally.functions.timefmt import parse_duration, shift_micros, utc_date
+from keytally.functions.timefmt import floor_time, micros_of, parse_duration, shift_micros, utc_date
 from keytally.operators import changelog as cl
 from keytally.operators import lateness as late
 from keytally.operators import leaderboard as lb
@@ -38,15 +40,16 @@ from keytally.sources import fs
 from keytally.sources import tables as vt
 from keytally.sources.topics import read_table, table_path
 from keytally.streaming.common import (
+    BatchState,
     Folders,
-    changelog_sink,
     per_batch_changelog,
+    publish_once,
     read_changelog,
     run,
     state_before,
     topic_stream,
 )
-from keytally.streaming.once import publish_unseen, read_unseen, start_unseen
+from keytally.streaming.once import SEEN, first_seen, publish_unseen, read_unseen, start_unseen
 
 COUNT_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                                 T.StructField("total", T.LongType())])
@@ -54,6 +57,8 @@ SKIPPED_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructFi
 WINDOW_CHANGELOG = schemas.WINDOW_LOG
 TIER1_OUT = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("key", T.StringType()),
                           T.StructField("n", T.LongType())])
+# Partials as a stream finds them: the columns of the folders must be named before there are any.
+STORED_PARTIALS = T.StructType(TIER1_OUT.fields + [T.StructField("seq", T.LongType()), T.StructField("dt", T.DateType())])
 
 
 def _raw_stream(spark, root, max_files_per_trigger):
@@ -128,16 +133,48 @@ def alltime_count_job(spark: SparkSession, root: str,
 
 # ---- tier 1: closed buckets -----------------------------------------------------------------
 
-def closed_buckets(stream: DataFrame, size: str = "30 seconds", delay: str = "0 seconds",
-                   delimiter: str = DELIMITER, dedupe: bool = True) -> DataFrame:
-    """Tier 1 on a stream: per (bucket, key) counts, emitted once the watermark passes the bucket."""
-    keyed = (stream.select("partition", "offset", "ts", last_field("value", delimiter).alias("key"))
-                   .withWatermark("ts", delay))
-    if dedupe:
-        keyed = keyed.dropDuplicatesWithinWatermark(["partition", "offset"])
-    counts = keyed.where(F.col("key").isNotNull()).groupBy(F.window("ts", size), "key").agg(F.count(F.lit(1)).alias("n"))
-    stamp = shift_micros(F.col("window.start"), STAMP_OFFSET_US)
-    return counts.select(stamp.alias("ts"), "key", "n", utc_date(stamp).alias("dt"))
+_OPEN = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("key", T.StringType()),
+                      T.StructField("count", T.LongType()), T.StructField("newest", T.TimestampType())])
+
+
+def start_closed_counts(records: DataFrame, to_rows: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                        size: str = "30 seconds", delay: str = "0 seconds", by: str | None = None,
+                        trigger: dict | None = None, name: str | None = None, delimiter: str = DELIMITER,
+                        dedupe: bool = True) -> StreamingQuery | None:
+    """Count records per (window, key) and publish each count once, when its window has closed.
+
+    A window closes when a record ``delay`` after its end has come; records that come for a closed window are
+    dropped. ``to_rows`` makes the published rows from (window_start, key, count); they are appended to ``out``
+    per micro-batch, partitioned by ``by``. Open counts lie in a table under ``checkpoint``, not in memory.
+    """
+    size_us, delay_us = parse_duration(size), parse_duration(delay)
+    counts, seen = BatchState(f"{checkpoint}/open", _OPEN), BatchState(f"{checkpoint}/seen", SEEN)
+    keyed = records.select("partition", "offset", "ts", last_field("value", delimiter).alias("key"))
+
+    def is_closed(newest: dt.datetime | None) -> Column:
+        # The window of the newest record is open, so the table of counts always holds the newest time.
+        end = F.unix_micros("window_start") + F.lit(size_us + delay_us)
+        return F.lit(False) if newest is None else end <= F.lit(micros_of(newest))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = counts.before(batch.sparkSession, batch_id)
+        fresh = first_seen(batch, batch_id, seen) if dedupe else batch
+        added = fresh.where(F.col("ts").isNotNull()).select(
+            floor_time("ts", size_us).alias("window_start"), "key", F.lit(1).cast("long").alias("count"),
+            F.col("ts").alias("newest"))
+        merged = (before.unionByName(added).where(~is_closed(latest(before, "newest"))).groupBy("window_start", "key")
+                        .agg(F.sum("count").alias("count"), F.max("newest").alias("newest")))
+        stored = counts.replace(merged, batch_id)
+        closed = stored.where(is_closed(latest(stored, "newest")) & F.col("key").isNotNull())
+        publish_once(to_rows(closed.drop("newest")), batch_id, out, by)
+
+    return run(keyed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger, name)
+
+
+def as_partials(counts: DataFrame) -> DataFrame:
+    """Closed bucket counts as partials, stamped at bucket start + 100 ms, with their date."""
+    stamp = shift_micros("window_start", STAMP_OFFSET_US)
+    return counts.select(stamp.alias("ts"), "key", F.col("count").alias("n"), utc_date(stamp).alias("dt"))
 
 
 def bucket_ingest_job(spark: SparkSession, root: str, delay: str = "0 seconds", size: str = "30 seconds",
@@ -145,10 +182,8 @@ def bucket_ingest_job(spark: SparkSession, root: str, delay: str = "0 seconds",
                       output: str | None = None, trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Stream tier 1 into a date-partitioned partials table; return the published partials."""
     folders = Folders(spark, "bucket_ingest", checkpoint, output)
-    buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), size, delay)
-    writer = (buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
-                     .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    running = _running(run(writer, trigger, folders.name))
+    running = _running(start_closed_counts(_raw_stream(spark, root, max_files_per_trigger), as_partials, folders.output,
+                                           folders.checkpoint, size, delay, "dt", trigger, folders.name))
     if running:
         return running
     return spark.read.schema(TIER1_OUT).parquet(folders.output).select("ts", "key", "n")
@@ -156,22 +191,43 @@ def bucket_ingest_job(spark: SparkSession, root: str, delay: str = "0 seconds",
 
 # ---- tier 2: window changelog ---------------------------------------------------------------
 
-def window_updates(partials: DataFrame, size: str = "1 minute", retention: str = "1 day",
-                   dedupe: bool = True) -> DataFrame:
-    """Tier 2 on a stream: per (window, key) sums of partial counts, re-emitted when they change."""
-    check_window_size(size)
-    parts = partials.withWatermark("ts", retention)
-    if dedupe:
-        parts = parts.dropDuplicatesWithinWatermark(["partition", "offset"])
-    sums = parts.groupBy(F.window("ts", size), "key").agg(F.sum("n").alias("total"))
-    return sums.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       "key", "total")
+_TOTALS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("key", T.StringType()),
+                        T.StructField("total", T.LongType()), T.StructField("changed", T.BooleanType())])
+
+
+def window_row(totals: DataFrame, size_us: int) -> DataFrame:
+    """Window totals as rows of the window changelog."""
+    return totals.select("window_start", shift_micros("window_start", size_us).alias("window_end"), "key", "total")
 
 
-def start_window_changelog(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                           name: str | None = None):
-    """Publish tier-2 window updates as a per-batch changelog."""
-    return changelog_sink(updates, out, checkpoint, ["window_start", "window_end", "key", "total"], trigger, name)
+def start_window_changelog(partials: DataFrame, out: str, checkpoint: str, size: str = "1 minute",
+                           retention: str = "1 day", trigger: dict | None = None, name: str | None = None,
+                           dedupe: bool = True, to_rows: Callable[[DataFrame], DataFrame] | None = None,
+                           ) -> StreamingQuery | None:
+    """Tier 2 on a stream: sum partial counts per (window, key) and publish changed totals per micro-batch.
+
+    Totals of windows up to ``retention`` behind the newest lie in a table under ``checkpoint``, not in memory;
+    partials of older windows are dropped. ``to_rows`` makes other rows than those of the window changelog.
+    """
+    size_us, retention_us = check_window_size(size), parse_duration(retention)
+    totals, seen = BatchState(f"{checkpoint}/totals", _TOTALS), BatchState(f"{checkpoint}/seen", SEEN)
+    changelog = per_batch_changelog(out, ["*"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = totals.before(batch.sparkSession, batch_id).withColumn("changed", F.lit(False))
+        fresh = first_seen(batch, batch_id, seen) if dedupe else batch
+        added = fresh.where(F.col("ts").isNotNull()).select(
+            floor_time("ts", size_us).alias("window_start"), "key", F.col("n").alias("total"), F.lit(True).alias("changed"))
+        # A batch is measured against the newest window of the last but one, so neighbouring files may lie far apart.
+        rows, newest = before.unionByName(added), latest(totals.before(batch.sparkSession, batch_id - 1), "window_start")
+        if newest is not None:
+            rows = rows.where(F.unix_micros("window_start") + F.lit(size_us + retention_us) > F.lit(micros_of(newest)))
+        stored = totals.replace(rows.groupBy("window_start", "key").agg(
+            F.sum("total").alias("total"), F.max("changed").alias("changed")), batch_id)
+        updates = window_row(stored.where("changed"), size_us)
+        changelog(to_rows(updates) if to_rows else updates, batch_id)
+
+    return run(partials.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger, name)
 
 
 def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", retention: str = "1 day",
@@ -180,8 +236,8 @@ def window_ingest_job(spark: SparkSession, root: str, size: str = "1 minute", re
     """Stream tier 2 from the partials into a window changelog; return it compacted."""
     folders = Folders(spark, "window_ingest", checkpoint, output)
     stream = topic_stream(spark, table_path(root, "partials"), schemas.PARTIALS, max_files_per_trigger)
-    running = _running(start_window_changelog(window_updates(stream, size, retention), folders.output,
-                                              folders.checkpoint, trigger, folders.name))
+    running = _running(start_window_changelog(stream.select("partition", "offset", "ts", "key", "n"), folders.output,
+                                              folders.checkpoint, size, retention, trigger, folders.name))
     if running:
         return running
     log = read_changelog(spark, folders.output, WINDOW_CHANGELOG)
@@ -203,13 +259,11 @@ def cascade_job(spark: SparkSession, root: str, first: str = "30 seconds", secon
     check_window_size(second, first)
     base = folder or run_folder(spark, "cascade")
     partials, log = f"{base}/partials", f"{base}/window_log"
-    buckets = closed_buckets(_raw_stream(spark, root, max_files_per_trigger), first, delay)
-    tier1 = run(buckets.writeStream.outputMode("append").format("parquet").partitionBy("dt")
-                       .option("path", partials).option("checkpointLocation", f"{base}/checkpoints/tier1"), trigger)
+    tier1 = start_closed_counts(_raw_stream(spark, root, max_files_per_trigger), as_partials, partials,
+                                f"{base}/checkpoints/tier1", first, delay, "dt", trigger)
     fs.make_folder(spark, partials)
-    closed = topic_stream(spark, partials, T.StructType(TIER1_OUT.fields + [T.StructField("dt", T.DateType())]))
-    tier2 = start_window_changelog(window_updates(closed, second, retention, dedupe=False), log,
-                                   f"{base}/checkpoints/tier2", trigger)
+    tier2 = start_window_changelog(topic_stream(spark, partials, STORED_PARTIALS), log, f"{base}/checkpoints/tier2",
+                                   second, retention, trigger, dedupe=False)
     return _running(tier1, tier2) or cascade_leaderboard(spark, base, second, as_of, n, limit)
 
 
@@ -253,20 +307,13 @@ def stream_hot_key_alert(spark: SparkSession, root: str, threshold: int = 100, d
                          trigger: dict | None = None) -> DataFrame | list[StreamingQuery]:
     """Append one alert per (closed window, key) whose line count reaches ``threshold``."""
     folders = Folders(spark, "hot_key_alert", checkpoint, output)
-    keyed = (_raw_stream(spark, root, max_files_per_trigger)
-             .select("partition", "offset", "ts", last_field("value").alias("key"))
-             .withWatermark("ts", delay)
-             .dropDuplicatesWithinWatermark(["partition", "offset"])
-             .where(F.col("key").isNotNull()))
-    alerts = (keyed.groupBy(F.window("ts", size), "key").agg(F.count(F.lit(1)).alias("count"))
-                   .where(F.col("count") >= threshold)
-                   .select(F.col("window.start").alias("window_start"), "key", "count"))
-    writer = (alerts.writeStream.outputMode("append").format("parquet")
-                    .option("path", folders.output).option("checkpointLocation", folders.checkpoint))
-    running = _running(run(writer, trigger, folders.name))
+    running = _running(start_closed_counts(
+        _raw_stream(spark, root, max_files_per_trigger), lambda counts: counts.where(F.col("count") >= threshold),
+        folders.output, folders.checkpoint, size, delay, trigger=trigger, name=folders.name))
     if running:
         return running
-    return spark.read.schema("window_start timestamp, key string, count bigint").parquet(folders.output)
+    return (spark.read.schema("window_start timestamp, key string, count bigint").parquet(folders.output)
+                 .select("window_start", "key", "count"))
 
 
 # ---- changelog state ------------------------------------------------------------------------
@@ -388,10 +435,10 @@ def stream_late_record_split(spark: SparkSession, root: str, size: str = "30 sec
 
 
 __all__ = [
-    "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "cascade_leaderboard", "closed_buckets",
-    "raw_archive_job", "start_alltime_count", "stream_dedup", "stream_hot_key_alert",
+    "alltime_count_job", "alltime_totals", "skipped_total", "bucket_ingest_job", "cascade_job", "cascade_leaderboard",
+    "raw_archive_job", "start_alltime_count", "start_closed_counts", "start_window_changelog", "stream_dedup", "stream_hot_key_alert",
     "stream_late_record_split", "flag_batch", "stream_leaderboard_refresh", "stream_window_compaction",
-    "window_ingest_job", "window_updates", "running_counts",
+    "window_ingest_job", "running_counts",
 ]
 
 

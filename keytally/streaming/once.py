@@ -22,33 +22,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keytally.sources import fs
-from keytally.streaming.common import run, state_before
+from keytally.streaming.common import BatchState, run, state_before
 
 SEEN = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("first", T.LongType()),
                      T.StructField("last", T.LongType())])
 # Offsets are compared with ranges in chunks of so many, which bounds what one key of the join holds.
 _CHUNK = 1 << 20
+# Ranges are first found in smaller pieces, which spreads the sorting evenly over the tasks.
+_PIECE = 1 << 15
 
 
-def _chunk(offset: str):
-    return F.floor(F.col(offset) / F.lit(_CHUNK)).cast("long")
+def _chunk(offset: str, size: int = _CHUNK):
+    return F.floor(F.col(offset) / F.lit(size)).cast("long")
 
 
-def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each record whose offset lies in none of the ``seen`` ranges."""
+def _outside(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Records, copies included, whose offset lies in none of the ``seen`` ranges."""
     pieces = seen.select(F.col("partition").alias("_p"), "first", "last",
                          F.explode(F.sequence(_chunk("first"), _chunk("last"))).alias("_c"))
     known = ((F.col("partition") == F.col("_p")) & (_chunk("offset") == F.col("_c"))
              & F.col("offset").between(F.col("first"), F.col("last")))
-    return records.join(pieces, known, "left_anti").dropDuplicates(["partition", "offset"])
+    return records.join(pieces, known, "left_anti")
+
+
+def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each record whose offset lies in none of the ``seen`` ranges."""
+    return _outside(records, seen).dropDuplicates(["partition", "offset"])
+
+
+def first_seen(batch: DataFrame, batch_id: int, seen: BatchState) -> DataFrame:
+    """The records that micro-batch ``batch_id`` saw first, of which only the ranges of offsets are stored."""
+    before = seen.before(batch.sparkSession, batch_id)
+    seen.replace(merge_ranges(before.unionByName(offset_ranges(batch))).coalesce(1), batch_id)
+    return _outside(batch, before).distinct()
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
-    """Ranges of consecutive offsets of distinct records, cut at chunks."""
+    """Ranges of consecutive offsets of records, cut at pieces; copies change nothing."""
     in_order = Window.partitionBy("partition", "_c").orderBy("offset")
-    return (records.select("partition", "offset", _chunk("offset").alias("_c"))
+    return (records.select("partition", "offset", _chunk("offset", _PIECE).alias("_c"))
                    .where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
-                   .withColumn("_run", F.col("offset") - F.row_number().over(in_order))
+                   .withColumn("_run", F.col("offset") - F.dense_rank().over(in_order))
                    .groupBy("partition", "_c", "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
                    .select("partition", "first", "last"))
 

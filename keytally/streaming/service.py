@@ -26,14 +26,23 @@ from keytally.session import run_folder
 from keytally.sources import fs
 from keytally.sources.dump import encode_records
 from keytally.sources.topics import read_table
-from keytally.streaming.common import changelog_sink, read_changelog, run, topic_stream
-from keytally.streaming.jobs import closed_buckets, running_counts, window_updates
+from keytally.streaming.common import changelog_sink, read_changelog, topic_stream
+from keytally.streaming.jobs import as_partials, running_counts, start_closed_counts, start_window_changelog
 from keytally.streaming.once import read_unseen, start_unseen
 
 WIRE_CHANGELOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.BinaryType()),
                                T.StructField("value", T.BinaryType())])
 _PARTIALS = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("key", T.BinaryType()),
-                          T.StructField("value", T.BinaryType()), T.StructField("dt", T.DateType())])
+                          T.StructField("value", T.BinaryType()), T.StructField("seq", T.LongType()),
+                          T.StructField("dt", T.DateType())])
+
+
+def _wire_partials(counts: DataFrame) -> DataFrame:
+    return encode_records(as_partials(counts), "long").withColumn("dt", F.to_date("timestamp"))
+
+
+def _wire_totals(updates: DataFrame) -> DataFrame:
+    return updates.select(window_key_bytes("key", "window_start").alias("key"), long_to_bytes("total").alias("value"))
 
 
 def start_service(records: DataFrame, folder: str, delay: str = "0 seconds", retention: str = "1 day",
@@ -56,18 +65,15 @@ def start_service(records: DataFrame, folder: str, delay: str = "0 seconds", ret
     alltime = changelog_sink(counts.select(F.encode("key", "UTF-8").alias("key"), long_to_bytes("total").alias("value")),
                              f"{folder}/counts", checkpoint("counts"), trigger=trigger, name=f"{name}-counts")
 
-    buckets = closed_buckets(read_unseen(spark, f"{folder}/lines", lines.schema, streaming=True), delay=delay, dedupe=False)
-    published = encode_records(buckets, "long").withColumn("dt", F.to_date("timestamp"))
-    tier1 = run(published.writeStream.outputMode("append").format("parquet").partitionBy("dt")
-                .option("path", f"{folder}/partials").option("checkpointLocation", checkpoint("partials")),
-                trigger, f"{name}-partials")
+    tier1 = start_closed_counts(read_unseen(spark, f"{folder}/lines", lines.schema, streaming=True), _wire_partials,
+                                f"{folder}/partials", checkpoint("partials"), delay=delay, by="dt", trigger=trigger,
+                                name=f"{name}-partials", dedupe=False)
 
     fs.make_folder(spark, f"{folder}/partials")
     partials = topic_stream(spark, f"{folder}/partials", _PARTIALS).select(
         F.col("timestamp").alias("ts"), utf8_text("key").alias("key"), bytes_to_long("value").alias("n"))
-    totals = window_updates(partials, retention=retention, dedupe=False).select(
-        window_key_bytes("key", "window_start").alias("key"), long_to_bytes("total").alias("value"))
-    tier2 = changelog_sink(totals, f"{folder}/windows", checkpoint("windows"), trigger=trigger, name=f"{name}-windows")
+    tier2 = start_window_changelog(partials, f"{folder}/windows", checkpoint("windows"), retention=retention,
+                                   trigger=trigger, name=f"{name}-windows", dedupe=False, to_rows=_wire_totals)
     return [q for q in (once, alltime, tier1, tier2) if q is not None]
 
 

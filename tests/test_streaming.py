@@ -12,6 +12,7 @@ from keytally import schemas
 from keytally.operators import changelog as cl
 from keytally.operators import rollup
 from keytally.operators.records import keyed_records
+from keytally.sources import fs
 from keytally.sources.topics import read_table, table_path
 from keytally.streaming import jobs, once
 from keytally.streaming.common import read_changelog
@@ -429,3 +430,38 @@ def test_an_output_accepts_no_other_checkpoint(spark):
     for checkpoint, output in (("new", "ck/output"), ("ck", "new")):
         with pytest.raises(ValueError, match="checkpoint"):
             jobs.stream_dedup(spark, root, checkpoint=f"{out}/{checkpoint}", output=f"{out}/{output}")
+
+
+def test_window_counts_lie_in_tables_and_not_in_memory(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+    counts = []
+    for run in range(4):
+        _lines(spark, root, (2 * run, 60 * run, "a"), (2 * run + 1, 60 * run + 10, "a"), (0, 0, "a"))
+        partials = [(0, o, t0 + dt.timedelta(seconds=o % 2), "a", 1) for o in range(run + 1)]
+        spark.createDataFrame(partials, schemas.PARTIALS).write.mode("append").parquet(table_path(root, "partials"))
+        counts.append(sorted(r.n for r in jobs.bucket_ingest_job(spark, root, output=f"{out}/buckets").collect()))
+        totals = jobs.window_ingest_job(spark, root, output=f"{out}/windows").collect()
+        assert [r.total for r in totals] == [run + 1]  # copies of earlier partials add nothing
+    assert counts == [[], [2], [2, 2], [2, 2, 2]]
+    for job in ("buckets", "windows"):
+        assert not fs.exists(spark, f"{out}/{job}/_checkpoint/state")  # Spark's state store
+
+
+def test_tables_of_counts_do_not_pile_up(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for o in range(5):
+        _lines(spark, root, (o, 60 * o, "a"))
+    assert jobs.bucket_ingest_job(spark, root, max_files_per_trigger=1, output=out).count() == 4
+    assert fs.list_names(spark, f"{out}/_checkpoint/open") == ["seq=2", "seq=3", "seq=4"]
+
+
+def test_partials_beyond_the_retention_leave_totals_alone(spark):
+    # one partial of client a now, one a day and an hour later, then a late one for the first window
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2024, 1, 1)
+    for i, hours in enumerate((0, 25, 50, 0)):
+        spark.createDataFrame([(0, i, t0 + dt.timedelta(hours=hours), "a", 2)], schemas.PARTIALS) \
+             .write.mode("append").parquet(table_path(root, "partials"))
+    got = jobs.window_ingest_job(spark, root, max_files_per_trigger=1).collect()
+    assert sorted((r.window_start - t0, r.total) for r in got) == [(dt.timedelta(hours=h), 2) for h in (0, 25, 50)]
