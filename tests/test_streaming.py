@@ -465,3 +465,11 @@ def test_partials_beyond_the_retention_leave_totals_alone(spark):
              .write.mode("append").parquet(table_path(root, "partials"))
     got = jobs.window_ingest_job(spark, root, max_files_per_trigger=1).collect()
     assert sorted((r.window_start - t0, r.total) for r in got) == [(dt.timedelta(hours=h), 2) for h in (0, 25, 50)]
+
+
+def test_cascade_keeps_no_counts_in_memory(spark):
+    root, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _lines(spark, root, (0, 0, "a"), (1, 40, "a"), (2, 90, "b"), (0, 0, "a"))
+    assert [tuple(r) for r in jobs.cascade_job(spark, root, folder=folder).collect()] == [("a", 2)]
+    for tier in ("tier1", "tier2"):
+        assert not fs.exists(spark, f"{folder}/checkpoints/{tier}/state")  # Spark's state store
