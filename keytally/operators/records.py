@@ -16,6 +16,19 @@ from keytally.functions.keys import DELIMITER, last_field, malformed_reason, nam
 from keytally.functions.timefmt import epoch_ms, format_utc
 
 RECORD_ID = ["partition", "offset"]
+# A task that groups so many records holds some 200 MB, however large the topic is.
+ROWS_PER_TASK = 500_000
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """Tasks that a shuffle of ``rows`` needs for ``ROWS_PER_TASK`` each; None if the session's own number will do."""
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def spread(rows: DataFrame, tasks: int | None, *cols: str) -> DataFrame:
+    """Deal rows by ``cols`` over so many tasks; without a number, leave that to the grouping that follows."""
+    return rows.repartition(tasks, *cols) if tasks else rows
 
 
 def unique_records(df: DataFrame, *cols: str) -> DataFrame:
@@ -36,12 +49,15 @@ def key_by_last_field(raw: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
                .select("partition", "offset", "ts", last_field("value", delimiter).alias("key"), "value"))
 
 
-def keyed_records(raw: DataFrame, *cols: str, delimiter: str = DELIMITER) -> DataFrame:
-    """Distinct keyed records: (partition, offset, key, *cols), one row per record with a key."""
+def keyed_records(raw: DataFrame, *cols: str, delimiter: str = DELIMITER, tasks: int | None = None) -> DataFrame:
+    """Distinct keyed records: (partition, offset, key, *cols), one row per record with a key.
+
+    ``tasks`` is how many tasks collapse the copies (see :func:`task_count`).
+    """
     keyed = (raw.where(names_client("value", delimiter))
                 .select(*RECORD_ID, *[c for c in cols if c not in ("key", "value")],
                         last_field("value", delimiter).alias("key")))
-    return keyed.distinct()
+    return spread(keyed, tasks, *RECORD_ID).distinct()
 
 
 def redelivery_dedup(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.keys import normal_form
 from keytally.functions.timefmt import floor_time, parse_duration, shift_micros, utc_date
-from keytally.operators.records import unique_records
+from keytally.operators.records import spread, unique_records
 
 TIER1_US = 30_000_000
 STAMP_OFFSET_US = 100_000
@@ -65,23 +65,27 @@ def window_count(keyed: DataFrame, size: str = "1 minute") -> DataFrame:
                          "key", "count"))
 
 
-def multi_level_rollup(keyed: DataFrame, levels: list[tuple[str, str]] = LEVELS) -> DataFrame:
+def multi_level_rollup(keyed: DataFrame, levels: list[tuple[str, str]] = LEVELS,
+                       tasks: int | None = None) -> DataFrame:
     """Counts per key at several nested grains from one pass over the records.
 
     Records are counted once at the finest grain; each of those counts is
     then sent to its window at every level and summed in one grouped
-    aggregate, so the records are shuffled once.
+    aggregate, so the records are shuffled once. ``tasks`` is how many tasks
+    count at the finest grain; the levels get as many each. No group is large
+    then: a key's lines of one finest window, or its finest windows in a larger one.
     """
     sizes = [(name, parse_duration(size)) for name, size in levels]
     finest = min(s for _, s in sizes)
     if any(s % finest for _, s in sizes):
         raise ValueError("every level must be a multiple of the finest one")
-    base = keyed.groupBy(floor_time("ts", finest).alias("_w"), "key").agg(F.count(F.lit(1)).alias("_n"))
+    lines = spread(keyed.select(floor_time("ts", finest).alias("_w"), "key"), tasks, "_w", "key")
+    base = lines.groupBy("_w", "key").agg(F.count(F.lit(1)).alias("_n"))
     per_level = F.array(*[F.struct(F.lit(name).alias("level"), floor_time("_w", size_us).alias("window_start"))
                           for name, size_us in sizes])
-    exploded = base.select("key", "_n", F.explode(per_level).alias("_l"))
-    return (exploded.groupBy(F.col("_l.level").alias("level"), F.col("_l.window_start").alias("window_start"), "key")
-                    .agg(F.sum("_n").alias("count")))
+    exploded = base.select("key", "_n", F.explode(per_level).alias("_l")).select("_l.*", "key", "_n")
+    group = ["level", "window_start", "key"]
+    return spread(exploded, tasks and tasks * len(sizes), *group).groupBy(*group).agg(F.sum("_n").alias("count"))
 
 
 def distinct_keys_per_window(keyed: DataFrame, size: str = "1 minute") -> DataFrame:

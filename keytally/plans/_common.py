@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.functions.keys import DELIMITER
 from keytally.functions.timefmt import datetime_of
+from keytally.operators.records import keyed_records, task_count
 from keytally.session import use_utc
 from keytally.sources.topics import read_table
 
@@ -18,6 +20,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def keyed_lines(spark: SparkSession, root: str, *cols: str, delimiter: str = DELIMITER) -> DataFrame:
+    """Distinct keyed records of the ingest topic, collapsed by as many tasks as its size needs."""
+    raw = table(spark, root, "raw_records")
+    return keyed_records(raw, *cols, delimiter=delimiter, tasks=task_count(raw))
+
+
 def _edge_partition(df: DataFrame, pick) -> DataFrame:
     """On a table partitioned by ``dt`` (the UTC date of its time column), only the newest or
     oldest date partition can hold the extreme time, so only it is scanned."""

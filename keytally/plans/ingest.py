@@ -12,15 +12,11 @@ from keytally.operators import records as rec
 from keytally.operators import rollup
 from keytally.operators import networks, visits
 from keytally.operators.lateness import DEFAULT_CHUNK, late_record_split as _late_split
-from keytally.plans._common import table
+from keytally.plans._common import keyed_lines, table
 from keytally.session import run_folder
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, key_of, plus_ms, utc_day, utc_text
 
 
-def _keyed(spark, root, *cols, delimiter=DELIMITER):
-    return rec.keyed_records(table(spark, root, "raw_records"), *cols, delimiter=delimiter)
-
-
 def key_by_last_field(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
     """Ingest records with the key replaced by the client of the line's last field."""
     return rec.key_by_last_field(table(spark, root, "raw_records"), delimiter)
@@ -64,12 +60,12 @@ def window_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_key(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
     """All-time number of distinct ingest records per client."""
-    return rollup.count_by_key(_keyed(spark, root, delimiter=delimiter))
+    return rollup.count_by_key(keyed_lines(spark, root, delimiter=delimiter))
 
 
 def bucket_count(spark: SparkSession, root: str, size: str = "30 seconds") -> DataFrame:
     """Tier 1 in batch: records per client per bucket, stamped at bucket start + 100 ms."""
-    return rollup.bucket_count(_keyed(spark, root, "ts"), size)
+    return rollup.bucket_count(keyed_lines(spark, root, "ts"), size)
 
 
 def window_sum(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
@@ -79,22 +75,24 @@ def window_sum(spark: SparkSession, root: str, size: str = "1 minute") -> DataFr
 
 def raw_window_count(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
     """Records per client per window straight from the ingest topic."""
-    return rollup.window_count(_keyed(spark, root, "ts"), size)
+    return rollup.window_count(keyed_lines(spark, root, "ts"), size)
 
 
 def multi_level_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Records per client at 30 s, 1 min, 1 h and 1 day grains."""
-    return rollup.multi_level_rollup(_keyed(spark, root, "ts"))
+    raw = table(spark, root, "raw_records")
+    tasks = rec.task_count(raw)
+    return rollup.multi_level_rollup(rec.keyed_records(raw, "ts", tasks=tasks), tasks=tasks)
 
 
 def distinct_keys_per_window(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
     """Distinct clients and keyed records per window."""
-    return rollup.distinct_keys_per_window(_keyed(spark, root, "ts"), size)
+    return rollup.distinct_keys_per_window(keyed_lines(spark, root, "ts"), size)
 
 
 def key_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per client: first and last time seen, records and partitions."""
-    return rollup.key_first_last_seen(_keyed(spark, root, "ts"))
+    return rollup.key_first_last_seen(keyed_lines(spark, root, "ts"))
 
 
 def new_keys_per_day(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
@@ -106,12 +104,12 @@ def new_keys_per_day(spark: SparkSession, root: str, delimiter: str = DELIMITER)
 
 def hot_key_share(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
     """Clients sending at least ``threshold`` of all distinct keyed records."""
-    return rollup.hot_key_share(_keyed(spark, root), threshold)
+    return rollup.hot_key_share(keyed_lines(spark, root), threshold)
 
 
 def key_variant_report(spark: SparkSession, root: str) -> DataFrame:
     """Clients seen under several spellings that differ only in case or surrounding blanks."""
-    return rollup.key_variants(_keyed(spark, root))
+    return rollup.key_variants(keyed_lines(spark, root))
 
 
 def on_time_bucket_count(spark: SparkSession, root: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -125,12 +123,12 @@ def on_time_bucket_count(spark: SparkSession, root: str, chunk: int = DEFAULT_CH
 
 def client_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
     """Each client's records grouped into visits that ``gap`` of silence separates."""
-    return visits.client_visits(_keyed(spark, root, "ts"), gap)
+    return visits.client_visits(keyed_lines(spark, root, "ts"), gap)
 
 
 def busy_network_report(spark: SparkSession, root: str, one_in: int = 100) -> DataFrame:
     """Networks that send a large share of all lines beyond what their busiest members explain."""
-    return networks.busy_networks(rollup.count_by_key(_keyed(spark, root)), one_in)
+    return networks.busy_networks(rollup.count_by_key(keyed_lines(spark, root)), one_in)
 
 
 # Reference SQL (DuckDB) stating what each job returns.

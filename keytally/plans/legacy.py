@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keytally.functions.keys import DELIMITER
 from keytally.operators import legacy
-from keytally.operators.records import keyed_records
-from keytally.plans._common import latest, table
+from keytally.plans._common import keyed_lines, latest, table
 
 
 def legacy_clock_bucket_count(spark: SparkSession, root: str, interval: str = "30 seconds",
                               chunk: int = legacy.DEFAULT_CHUNK, delimiter: str = DELIMITER) -> DataFrame:
     """Tier-1 partial counts as the legacy per-partition bucket clock emitted them."""
-    keyed = keyed_records(table(spark, root, "raw_records"), "ts", delimiter=delimiter)
+    keyed = keyed_lines(spark, root, "ts", delimiter=delimiter)
     return legacy.legacy_clock_bucket_count(keyed, interval, chunk)
 
 

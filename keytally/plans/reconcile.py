@@ -9,8 +9,8 @@ from keytally.functions.keys import DELIMITER
 from keytally.operators import changelog as cl
 from keytally.operators import rollup
 from keytally.operators.reconcile import disagreements
-from keytally.operators.records import keyed_records, unique_records
-from keytally.plans._common import table
+from keytally.operators.records import unique_records
+from keytally.plans._common import keyed_lines, table
 from keytally.functions.timefmt import utc_date
 from keytally.plans._sql import KEYED_RECORDS, floor_ms, plus_ms, utc_day
 
@@ -19,7 +19,7 @@ def partials_reconcile(spark: SparkSession, root: str, delimiter: str = DELIMITE
     """Published partial counts per (ts, client) against 30 s buckets recomputed from the ingest topic."""
     published = (unique_records(table(spark, root, "partials"), "ts", "key", "n")
                  .groupBy("ts", "key").agg(F.sum("n").alias("published")))
-    recomputed = (rollup.bucket_count(keyed_records(table(spark, root, "raw_records"), "ts", delimiter=delimiter))
+    recomputed = (rollup.bucket_count(keyed_lines(spark, root, "ts", delimiter=delimiter))
                   .withColumnRenamed("n", "recomputed"))
     return disagreements(published, recomputed, ["ts", "key"], "published", "recomputed")
 
@@ -33,7 +33,7 @@ def partials_coverage_by_day(spark: SparkSession, root: str, delimiter: str = DE
     """
     published = (unique_records(table(spark, root, "partials"), "ts", "key", "n")
                  .groupBy("ts", "key").agg(F.sum("n").alias("published")))
-    recomputed = (rollup.bucket_count(keyed_records(table(spark, root, "raw_records"), "ts", delimiter=delimiter))
+    recomputed = (rollup.bucket_count(keyed_lines(spark, root, "ts", delimiter=delimiter))
                   .withColumnRenamed("n", "recomputed"))
     both = published.join(recomputed, ["ts", "key"], "full_outer")
     return (both.groupBy(utc_date("ts").alias("day"))
@@ -56,7 +56,7 @@ def count_log_reconcile(spark: SparkSession, root: str, delimiter: str = DELIMIT
     """Compacted all-time count changelog against counts recomputed from the ingest topic."""
     log_total = (cl.latest_count_per_key(table(spark, root, "count_log"))
                  .select("key", F.col("total").alias("log_total")))
-    raw_total = (rollup.count_by_key(keyed_records(table(spark, root, "raw_records"), delimiter=delimiter))
+    raw_total = (rollup.count_by_key(keyed_lines(spark, root, delimiter=delimiter))
                  .select("key", F.col("count").alias("raw_total")))
     return disagreements(log_total, raw_total, ["key"], "log_total", "raw_total")
 

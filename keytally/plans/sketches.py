@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.functions.keys import DELIMITER, last_field, names_client
 from keytally.operators import leaderboard as lb
 from keytally.operators import rollup, sketches
-from keytally.operators.records import keyed_records
-from keytally.plans._common import latest, table
+from keytally.plans._common import keyed_lines, latest, table
 from keytally.plans.leaderboards import in_lookback
 
 
@@ -23,7 +22,7 @@ def approx_distinct_keys_per_window(spark: SparkSession, root: str, size: str =
 def approx_heavy_hitters(spark: SparkSession, root: str, phi: float = 0.01, eps: float = 0.001,
                          delimiter: str = DELIMITER) -> DataFrame:
     """Clients with at least phi of all lines (none below phi - eps), counts within eps * N."""
-    return sketches.heavy_hitters(keyed_records(table(spark, root, "raw_records"), delimiter=delimiter), phi, eps)
+    return sketches.heavy_hitters(keyed_lines(spark, root, delimiter=delimiter), phi, eps)
 
 
 def approx_lookback_top_k(spark: SparkSession, root: str, as_of=None, n: int = 60, unit: str = "1 minute",
@@ -41,5 +40,5 @@ def approx_lookback_top_k(spark: SparkSession, root: str, as_of=None, n: int = 6
 def client_activity_quantiles(spark: SparkSession, root: str, probabilities=(0.5, 0.9, 0.99, 0.999),
                               delimiter: str = DELIMITER) -> DataFrame:
     """Approximate quantiles of distinct lines per client."""
-    counts = rollup.count_by_key(keyed_records(table(spark, root, "raw_records"), delimiter=delimiter))
+    counts = rollup.count_by_key(keyed_lines(spark, root, delimiter=delimiter))
     return sketches.activity_quantiles(counts, probabilities)
