@@ -27,6 +27,7 @@ from keytally.functions.timefmt import floor_time, micros_of, parse_duration, sh
 from keytally.operators import changelog as cl
 from keytally.operators import lateness as late
 from keytally.operators import leaderboard as lb
+from keytally.operators.records import spread, task_count
 from keytally.operators.rollup import STAMP_OFFSET_US, check_window_size
 from keytally.plans import ingest as ingest_plans
 from keytally.plans import leaderboards as leaderboard_plans
@@ -157,13 +158,14 @@ def start_closed_counts(records: DataFrame, to_rows: Callable[[DataFrame], DataF
         return F.lit(False) if newest is None else end <= F.lit(micros_of(newest))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        before = counts.before(batch.sparkSession, batch_id)
-        fresh = first_seen(batch, batch_id, seen) if dedupe else batch
+        before, tasks = counts.before(batch.sparkSession, batch_id), task_count(batch)
+        fresh = first_seen(batch, batch_id, seen, tasks) if dedupe else batch
         added = fresh.where(F.col("ts").isNotNull()).select(
             floor_time("ts", size_us).alias("window_start"), "key", F.lit(1).cast("long").alias("count"),
             F.col("ts").alias("newest"))
-        merged = (before.unionByName(added).where(~is_closed(latest(before, "newest"))).groupBy("window_start", "key")
-                        .agg(F.sum("count").alias("count"), F.max("newest").alias("newest")))
+        still_open = before.unionByName(added).where(~is_closed(latest(before, "newest")))
+        merged = (spread(still_open, tasks, "window_start", "key").groupBy("window_start", "key")
+                  .agg(F.sum("count").alias("count"), F.max("newest").alias("newest")))
         stored = counts.replace(merged, batch_id)
         closed = stored.where(is_closed(latest(stored, "newest")) & F.col("key").isNotNull())
         publish_once(to_rows(closed.drop("newest")), batch_id, out, by)
@@ -215,14 +217,15 @@ def start_window_changelog(partials: DataFrame, out: str, checkpoint: str, size:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         before = totals.before(batch.sparkSession, batch_id).withColumn("changed", F.lit(False))
-        fresh = first_seen(batch, batch_id, seen) if dedupe else batch
+        tasks = task_count(batch)
+        fresh = first_seen(batch, batch_id, seen, tasks) if dedupe else batch
         added = fresh.where(F.col("ts").isNotNull()).select(
             floor_time("ts", size_us).alias("window_start"), "key", F.col("n").alias("total"), F.lit(True).alias("changed"))
         # A batch is measured against the newest window of the last but one, so neighbouring files may lie far apart.
         rows, newest = before.unionByName(added), latest(totals.before(batch.sparkSession, batch_id - 1), "window_start")
         if newest is not None:
             rows = rows.where(F.unix_micros("window_start") + F.lit(size_us + retention_us) > F.lit(micros_of(newest)))
-        stored = totals.replace(rows.groupBy("window_start", "key").agg(
+        stored = totals.replace(spread(rows, tasks, "window_start", "key").groupBy("window_start", "key").agg(
             F.sum("total").alias("total"), F.max("changed").alias("changed")), batch_id)
         updates = window_row(stored.where("changed"), size_us)
         changelog(to_rows(updates) if to_rows else updates, batch_id)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keytally.operators.records import RECORD_ID, spread
 from keytally.sources import fs
 from keytally.streaming.common import BatchState, run, state_before
 
@@ -50,17 +51,21 @@ def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     return _outside(records, seen).dropDuplicates(["partition", "offset"])
 
 
-def first_seen(batch: DataFrame, batch_id: int, seen: BatchState) -> DataFrame:
-    """The records that micro-batch ``batch_id`` saw first, of which only the ranges of offsets are stored."""
+def first_seen(batch: DataFrame, batch_id: int, seen: BatchState, tasks: int | None = None) -> DataFrame:
+    """The records that micro-batch ``batch_id`` saw first, of which only the ranges of offsets are stored.
+
+    ``tasks`` is how many tasks find the ranges and collapse the copies within the batch.
+    """
     before = seen.before(batch.sparkSession, batch_id)
-    seen.replace(merge_ranges(before.unionByName(offset_ranges(batch))).coalesce(1), batch_id)
-    return _outside(batch, before).distinct()
+    seen.replace(merge_ranges(before.unionByName(offset_ranges(batch, tasks))).coalesce(1), batch_id)
+    return spread(_outside(batch, before), tasks, *RECORD_ID).distinct()
 
 
-def offset_ranges(records: DataFrame) -> DataFrame:
+def offset_ranges(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """Ranges of consecutive offsets of records, cut at pieces; copies change nothing."""
     in_order = Window.partitionBy("partition", "_c").orderBy("offset")
-    return (records.select("partition", "offset", _chunk("offset", _PIECE).alias("_c"))
+    pieces = records.select("partition", "offset", _chunk("offset", _PIECE).alias("_c"))
+    return (spread(pieces, tasks, "partition", "_c")
                    .where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
                    .withColumn("_run", F.col("offset") - F.dense_rank().over(in_order))
                    .groupBy("partition", "_c", "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))

@@ -473,3 +473,16 @@ def test_cascade_keeps_no_counts_in_memory(spark):
     assert [tuple(r) for r in jobs.cascade_job(spark, root, folder=folder).collect()] == [("a", 2)]
     for tier in ("tier1", "tier2"):
         assert not fs.exists(spark, f"{folder}/checkpoints/{tier}/state")  # Spark's state store
+
+
+def test_cascade_tasks_grow_with_the_batch(spark, monkeypatch):
+    from keytally.operators import records
+
+    monkeypatch.setattr(records, "ROWS_PER_TASK", 10)
+    root, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _lines(spark, root, *[(i, i, f"c{i % 50}") for i in range(400)], (0, 0, "c0"))
+    board = jobs.cascade_job(spark, root, folder=folder)
+    assert sum(r.total for r in board.collect()) == 390  # the last bucket is still open
+    for table in ("tier1/open", "tier2/totals"):
+        files = fs.list_names(spark, f"{folder}/checkpoints/{table}/seq=0")
+        assert sum(f.startswith("part-") for f in files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
