@@ -4,8 +4,10 @@ N-grams are ordered by their hashes, and cuts through that order divide every se
 
 Candidates: two sets that are similar enough differ in few n-grams. With more fragments than that,
 some fragment is equal in both, so documents meet only where a whole fragment is equal. Fragments are
-cut by the size of the set. Sets so sparse that too many fragments are empty also meet under the
-first n-grams of the order, of which similar sets share one.
+cut by the size of the set. Similar sets have several equal fragments, and meet under the one that the
+fewest documents have: each document leaves out as many of its most common fragments as it can spare, which
+keeps stock phrases from bringing everybody together. Sets so sparse that too many fragments are empty also
+meet under the first n-grams of the order, of which similar sets share one.
 
 Verification: the overlap of a pair is counted in one fragment after the other and summed. A pair leaves
 as soon as the fragments still to come can't make it similar.
@@ -55,11 +57,15 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
     return np.unique(Spans(words).windows(min(n, len(words))))
 
 
-def meeting_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
-    """Keys of which any two sets of at least this similarity share one."""
+def meeting_keys(grams: np.ndarray, similarity: float) -> list[tuple[np.ndarray, int]]:
+    """Lists of keys, each with a number that can be spared.
+
+    Two sets of at least this similarity share a key of some list, even if each leaves out as many keys
+    of the list as it can spare, as long as both leave out the first ones of the same order.
+    """
     n, found = len(grams), []
     if not n:
-        return grams
+        return found
     own, high = (int(math.log(x + 1e-9, _SIZE_STEP)) for x in (n, n / similarity))
     sparse = False
     # A pair meets in the size class of its larger set.
@@ -70,29 +76,45 @@ def meeting_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         ends = np.append(starts[1:], n)
-        found.append(mixed(Spans(grams).hashes(starts, ends) + part[starts] * np.uint64(2 * size + 1)))
-        sparse |= len(starts) <= differ
+        # Each n-gram that only one set has spoils one fragment at most; so many can be between this and any similar set.
+        spoilt = int((n + min(largest, n / similarity)) * (1 - similarity) / (1 + similarity) + 1e-6)
+        found.append((mixed(Spans(grams).hashes(starts, ends) + part[starts] * np.uint64(2 * size + 1)),
+                      max(0, len(starts) - spoilt - 1)))
+        sparse |= len(starts) <= spoilt
     if sparse:
-        found.append(grams[:n - math.ceil(similarity * n - 1e-9) + 1])
-    return np.unique(np.concatenate(found))
+        found.append((grams[:n - math.ceil(similarity * n - 1e-9) + 1], 0))
+    return found
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: float) -> DataFrame:
-    """Of each document the size of its set, a hash of it, and its meeting keys."""
+    """Of each document the size of its set, a hash of it, and its lists of meeting keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, lists = [], [], []
             for text in batch.column(1):
                 grams = ngrams(text.as_py(), n)
                 sizes.append(len(grams))
                 prints.append(Spans(grams).windows(len(grams))[0].astype(np.int64) if len(grams) else None)
-                keys.append(meeting_keys(grams, similarity).view(np.int64))
+                lists.append([{"spare": spare, "keys": keys.view(np.int64)} for keys, spare in meeting_keys(grams, similarity)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "size", "print", "keys"])
+                 pa.array(lists, pa.list_(pa.struct({"spare": pa.int32(), "keys": pa.list_(pa.int64())})))],
+                ["id", "size", "print", "lists"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "id long, size long, print long, keys array<long>")
+        run, "id long, size long, print long, lists array<struct<spare:int,keys:array<long>>>")
+
+
+def _meetings(heads: DataFrame) -> DataFrame:
+    """(id, size, key, crowd) of the documents that meet others, whose number with them is the crowd."""
+    crowd = F.count("*").over(Window.partitionBy("key"))
+    # The number of a list and what it can spare fit into one column of these many rows.
+    lists = heads.select("id", "size", F.posexplode("lists").alias("at", "list"))
+    keys = lists.select("id", "size", (F.col("list.spare") * 64 + F.col("at")).alias("list"), F.explode("list.keys").alias("key"))
+    shared = written(keys.withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
+    common = F.row_number().over(Window.partitionBy("id", "size", "list").orderBy(F.desc("crowd"), "key"))
+    left = shared.withColumn("common", common).where("common > list div 64")
+    return written(left.select("id", "size", "key").withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
 
 
 def _parts(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: DataFrame) -> DataFrame:
@@ -184,14 +206,12 @@ def similar_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     """
     # The keys take far more room than all else, and are not needed once it is known who meets.
     with passing(_sets(docs, id_col, text_col, n, similarity), "ngram_join") as keyed:
-        sets = written(keyed.drop("keys"), "ngram_join")
+        sets = written(keyed.drop("lists"), "ngram_join")
         known = sets.where("print is not null and id is not null")
         classes = known.groupBy("print", "size").agg(F.min("id").alias("first"))
         copies = written(known.join(classes, ["print", "size"]).where("id <> first"), "ngram_join")
         heads = keyed.where("print is not null and id is not null").join(copies, ["id", "print", "size"], "left_anti")
-        crowd = F.count("*").over(Window.partitionBy("key"))
-        met = written(heads.select("id", "size", F.explode("keys").alias("key"))
-                      .withColumn("crowd", crowd).where("crowd > 1"), "ngram_join")
+        met = _meetings(heads)
     links = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     with passing(_parts(docs, id_col, text_col, n, met.select("id").distinct()), "ngram_join") as parts:
         joined = components(_links(links, met, parts, similarity))

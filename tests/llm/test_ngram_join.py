@@ -60,6 +60,20 @@ def test_groups_equal_brute_force(spark, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain_groups(rows, n, percent)
 
 
+def test_stock_passages_bring_nobody_together(spark, monkeypatch):
+    """Documents that share a passage, but are not similar, are never compared all with all."""
+    def refused(*_):
+        raise AssertionError("compared in blocks")
+
+    monkeypatch.setattr(ngram_join, "_within_families", refused)
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(400))} {passage}" for _ in range(400)]
+    rows = list(enumerate(texts + texts[:3]))
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 400 for i, _ in rows}
+
+
 def test_documents_equal_brute_force(spark, sf):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf}/documents.parquet").collect()]
     got = ngram_join.near_copies(spark, sf).collect()
