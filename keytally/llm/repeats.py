@@ -24,7 +24,7 @@ from keytally.llm.rolling import Spans
 _SLICE = 1 << 20
 # Strips of one anchor beyond this number meet window by window instead, spread over many tasks.
 _CROWD = 20_000
-_STRIPS_PER_GROUP = 20_000
+_STRIPS_PER_GROUP = 4_000
 
 
 class Kind(NamedTuple):
@@ -157,13 +157,16 @@ def with_repeats(docs: DataFrame, id_col: str, text_col: str, kind: Kind,
 
     def decide(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc", "ascending"), ("start", "ascending")])
-        values = [np.frombuffer(c.as_py(), dtype) for c in group.column("content")]
-        docs_here = group.column("doc").to_numpy()
-        found = []
-        for i, repeated in enumerate(compare(values, docs_here)):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-            found += [(i, a, b - a) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
-        row, first, length = np.array(found, np.int64).reshape(-1, 3).T
+        values = [np.frombuffer(c, dtype) for c in group.column("content").to_pylist()]
+        found = compare(values, group.column("doc").to_numpy())
+        repeated, windows = np.concatenate(found), np.array([len(f) for f in found])
+        row = np.repeat(np.arange(len(found)), windows)
+        place = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
+        # A run of repeated windows ends with its strip.
+        goes_on = repeated[1:] & repeated[:-1] & (place[1:] > 0)
+        first = np.flatnonzero(repeated & ~np.append(False, goes_on))
+        length = np.flatnonzero(repeated & ~np.append(goes_on, False)) - first + 1
+        row, first = row[first], place[first]
         strip = {c: group.column(c).to_numpy()[row] for c in ("anchor", "print", "n", "again")}
         return pa.table(strip | {"first": (group.column("offset").to_numpy()[row] + first).astype(np.int32),
                                  "length": length.astype(np.int32)})

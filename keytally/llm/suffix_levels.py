@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.llm import repeats
 
 LENGTH = 100
-_BATCH = 1 << 14
+_BATCH = 1 << 16
 
 
 class SuffixLevels:
@@ -29,9 +29,12 @@ class SuffixLevels:
 
     def add(self, texts: list[np.ndarray]) -> np.ndarray:
         """Index every suffix of at least ``length`` bytes; tells which begin as an earlier one does."""
-        views = [np.lib.stride_tricks.sliding_window_view(t, self.length) for t in texts]
+        windows = np.array([len(t) for t in texts]) - self.length + 1
+        # All texts on end are viewed at once, without what runs from one into the next.
+        starts = np.arange(windows.sum()) + np.repeat(np.arange(len(texts)) * (self.length - 1), windows)
+        views = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), self.length)
         # Whole bytes compare as they are, while a string type would end at a zero byte.
-        suffixes = np.ascontiguousarray(np.concatenate(views)).view(f"V{self.length}").ravel()
+        suffixes = np.ascontiguousarray(views[starts]).view(f"V{self.length}").ravel()
         own, first, place = _distinct(suffixes)
         seen = np.zeros(len(own), bool)
         for _, level in self.levels:

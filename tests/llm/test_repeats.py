@@ -106,6 +106,16 @@ def test_levels_double():
         assert len(index.levels) <= 2 + i.bit_length()
 
 
+def test_texts_are_indexed_together(monkeypatch):
+    """One view serves all texts of a batch, and no suffix runs from one text into the next."""
+    views, view = [], np.lib.stride_tricks.sliding_window_view
+    monkeypatch.setattr(np.lib.stride_tricks, "sliding_window_view", lambda *a: views.append(a) or view(*a))
+    texts = [np.frombuffer(t, np.uint8) for t in (b"abcdef", b"ghij", b"defghi", b"xbcdex")]
+    found = suffix_levels.SuffixLevels(4).add(texts)
+    assert len(views) == 1
+    assert found.tolist() == [False] * 3 + [False] + [False] * 3 + [False, True, False]
+
+
 def test_odd_rows(odd_documents, no_documents):
     for operator in (suffix_levels, relative_parse):
         assert operator.without_repeats(odd_documents).count() == odd_documents.count()
