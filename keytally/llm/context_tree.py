@@ -7,11 +7,13 @@ estimates of all depths.
 
 Counts, the tree and the scores stay distributed: documents lie in blocks, a block sends each of its
 n-grams once, the tree is worked out by context, and every block gets back the n-grams it asked for.
+Blocks are scored in turns, since their answers take far more room on disk than all else.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from keytally.llm.rolling import word_hashes
 
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
+_TURNS = 2
 _SLICE_BYTES = 1 << 20
 _HALF = np.log(0.5)
 # Ends a text, and is the context of its first byte; normalised texts have no line ends.
@@ -184,7 +187,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
+    blocks = 1 + size // BLOCK_BYTES
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     asked = written(texts.groupBy("block").applyInArrow(_ask, "block int, kind int, key long, n long"), "context_tree")
     totals = written(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")), "context_tree")
     known = totals.where("kind = 0 and n > 0").agg(F.count("*").alias("distinct"), F.sum("n").alias("all")).first()
@@ -193,9 +197,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     grams = totals.where("kind = 1").select("key", "n", F.expr("(key >> 8) & 65535").alias("context"))
     root = _root(grams.groupBy("context").applyInArrow(_tops, "node long, zeros double, ones double, log double"))
     values = grams.groupBy("context").applyInArrow(_scorer(root), "key long, value double")
-    answers = values.withColumn("kind", F.lit(1)).unionByName(
-        totals.where("kind = 0").select("key", F.col("n").cast("double").alias("value"), F.lit(0).alias("kind")))
-    told = asked.drop("n").join(answers, ["kind", "key"])
+    answers = written(values.withColumn("kind", F.lit(1)).unionByName(
+        totals.where("kind = 0").select("key", F.col("n").cast("double").alias("value"), F.lit(0).alias("kind"))), "context_tree")
 
     def score(block: pa.Table, told: pa.Table) -> pa.Table:
         kind, keys, values = (told.column(c).to_numpy() for c in ("kind", "key", "value"))
@@ -220,9 +223,14 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 "bits_per_byte": -coded * np.log2(10) / n_bytes}))
         return pa.concat_tables(rows)
 
-    return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-        score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-               "score double, bits_per_byte double").withColumnRenamed("id", id_col)
+    scored = []
+    for turn in range(min(_TURNS, blocks)):
+        now = F.col("block") % _TURNS == turn
+        told = asked.where(now).drop("n").join(answers, ["kind", "key"])
+        scored.append(written(texts.where(now).groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+            score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+                   "score double, bits_per_byte double"), "context_tree"))
+    return reduce(DataFrame.union, scored).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,22 @@ def test_blocks_do_not_matter(spark, sf, monkeypatch):
         assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-9)
 
 
+def test_answers_of_few_blocks_lie_on_disk_at_once(spark, sf, monkeypatch):
+    sizes, written = [], ct.written
+
+    def counted(df, job):
+        table = written(df, job)
+        if "score" in table.columns:
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(ct, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(ct, "written", counted)
+    n = ct.document_scores(spark, sf).count()
+    assert n == sum(sizes) == spark.read.parquet(f"{sf}/documents.parquet").count()
+    assert max(sizes) < 0.7 * n
+
+
 def test_unseen_texts_are_predicted_better_than_by_word_frequencies(spark, data_root):
     scores = ct.document_scores(spark, f"{data_root}/sf0.1").where("held_out")
     row = scores.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
